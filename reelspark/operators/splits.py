@@ -140,15 +140,23 @@ def _rating_order(first: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in first + rest]
 
 
-def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
-    """Each rating with its fold 1..k: contiguous blocks in order of ts, user,
-    movie and rating (nulls first); fold sizes are floor or ceiling of n/k."""
-    grouped = weighted_distinct(ratings.select(*RATING_COLUMNS), RATING_COLUMNS)
-    ranked = exact_rank(grouped, _rating_order(["ts", "user_id", "movie_id", "rating"]))
+def kfold_assign(df: DataFrame, order_columns: list[str], k: int = 5) -> DataFrame:
+    """``df`` plus ``fold`` 1..k: contiguous blocks in order of
+    ``order_columns`` (ascending, nulls first; remaining columns break ties
+    between rows that differ elsewhere), sizes floor or ceiling of n/k."""
+    columns = df.columns
+    rest = [c for c in columns if c not in order_columns]
+    grouped = weighted_distinct(df, columns)
+    ranked = exact_rank(grouped, [F.col(c).asc_nulls_first() for c in order_columns + rest])
     rows = expand_copies(ranked)
     r = F.col(FIRST_RANK) + F.col(COPY_INDEX)
     fold = (F.floor((r - 1) * k / F.col("_n")) + 1).cast("bigint")
-    return rows.select(*RATING_COLUMNS, fold.alias("fold"))
+    return rows.select(*columns, fold.alias("fold"))
+
+
+def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:
+    """Each rating with its fold 1..k in order of ts, user, movie and rating."""
+    return kfold_assign(ratings.select(*RATING_COLUMNS), ["ts", "user_id", "movie_id", "rating"], k)
 
 
 def fold_complement(folds: DataFrame, i: int) -> DataFrame:

@@ -10,6 +10,7 @@ fresh folder inside the cluster's shared checkpoint folder.
 
 from __future__ import annotations
 
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -242,3 +243,116 @@ def featurize_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     state = fitted_state(spark, data_dir)
     valid = requests.validate_requests(tables.requests(spark, data_dir))
     return requests.featurize_requests(valid, state)
+
+
+# ------------------------------------------------------------ training and scoring
+
+def _training(spark: SparkSession, data_dir: str, model_type: str) -> DataFrame:
+    from reelspark.config import new_work_folder
+    from reelspark.plans import training
+
+    work = new_work_folder(spark, "train")
+    prepared = training.prepare_split(*_rmu(spark, data_dir), f"{work}/data")
+    trained = training.fit_and_evaluate(prepared, model_type)
+    return training.metrics_table(spark, trained)
+
+
+def train_logistic_regression(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.config import LOGISTIC_REGRESSION
+
+    return _training(spark, data_dir, LOGISTIC_REGRESSION)
+
+
+def train_random_forest(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.config import RANDOM_FOREST
+
+    return _training(spark, data_dir, RANDOM_FOREST)
+
+
+def train_and_evaluate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.config import new_work_folder
+    from reelspark.plans import training
+
+    work = new_work_folder(spark, "train-and-evaluate")
+    record = training.train_and_evaluate(*_rmu(spark, data_dir), work)
+    return training.run_result(spark, record)
+
+
+def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.config import new_work_folder
+    from reelspark.plans import training
+
+    return training.train_and_compare(*_rmu(spark, data_dir), new_work_folder(spark, "train-and-compare"))
+
+
+def cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.config import new_work_folder
+    from reelspark.plans import training
+
+    return training.cross_validate(*_rmu(spark, data_dir), new_work_folder(spark, "cross-validate"))
+
+
+def save_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train the default model and store it with its encoders; report where."""
+    from reelspark.config import new_work_folder
+    from reelspark.plans import model_store, training
+
+    work = new_work_folder(spark, "save-model")
+    record = training.train_and_evaluate(*_rmu(spark, data_dir), work)
+    model = model_store.load_model(record["model_uri"])
+    return spark.createDataFrame(
+        [(record["run_id"], record["model_type"], record["model_uri"], record["feature_count"],
+          [type(s).__name__ for s in model.stages])],
+        "run_id string, model_type string, model_uri string, feature_count bigint, stages array<string>",
+    )
+
+
+def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, save and reload the default model, then score every valid
+    request with both copies: the scores must be identical."""
+    from reelspark.config import LOGISTIC_REGRESSION, new_work_folder
+    from reelspark.plans import model_store, training
+
+    work = new_work_folder(spark, "load-model")
+    r, m, u = _rmu(spark, data_dir)
+    prepared = training.prepare_split(r, m, u, f"{work}/data")
+    trained = training.fit_and_evaluate(prepared, LOGISTIC_REGRESSION)
+    in_memory = model_store.bundle(trained.state, trained.model)
+    path = model_store.save_model(in_memory, model_store.model_folder(f"{work}/models", LOGISTIC_REGRESSION, "reload-check"))
+    loaded = model_store.load_model(path)
+    valid = requests.validate_requests(tables.requests(spark, data_dir))
+    scored = in_memory.transform(valid).select(
+        "*", vector_to_array("probability")[1].alias("p_saved"))
+    scored = loaded.transform(scored.drop("model_features", "rawPrediction", "probability", "prediction")).select(
+        "p_saved", vector_to_array("probability")[1].alias("p_loaded"))
+    diff = F.abs(F.col("p_saved") - F.col("p_loaded"))
+    return scored.agg(
+        F.lit(path).alias("model_uri"), F.count("*").alias("rows"),
+        F.coalesce(F.max(diff), F.lit(0.0)).alias("max_abs_difference"),
+        F.coalesce(F.sum(F.when(diff != 0, 1).otherwise(0)), F.lit(0)).cast("bigint").alias("mismatches"),
+    )
+
+
+def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and register the default model, then score every request with
+    the latest registered version; rejects are written beside the scores."""
+    from reelspark.config import new_work_folder
+    from reelspark.plans import scoring, training
+
+    work = new_work_folder(spark, "score-batch")
+    training.train_and_evaluate(*_rmu(spark, data_dir), work)
+    model, version = scoring.load_serving_model(spark, f"{work}/runs")
+    return scoring.score_batch(tables.requests(spark, data_dir), model, version, f"{work}/rejects")
+
+
+def score_with_winner(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train both model types, then score every request with the winner."""
+    from reelspark.config import new_work_folder
+    from reelspark.plans import scoring, training
+
+    work = new_work_folder(spark, "score-with-winner")
+    best = training.train_and_compare(*_rmu(spark, data_dir), work).first()
+    if best is None:
+        raise RuntimeError("the experiment has no finished run to serve")
+    model, version = scoring.load_serving_model(spark, f"{work}/runs", run_id=best["best_run_id"])
+    return scoring.score_batch(tables.requests(spark, data_dir), model, version, f"{work}/rejects")
