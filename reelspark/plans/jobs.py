@@ -356,3 +356,56 @@ def score_with_winner(spark: SparkSession, data_dir: str) -> DataFrame:
         raise RuntimeError("the experiment has no finished run to serve")
     model, version = scoring.load_serving_model(spark, f"{work}/runs", run_id=best["best_run_id"])
     return scoring.score_batch(tables.requests(spark, data_dir), model, version, f"{work}/rejects")
+
+
+# ------------------------------------------------------------ ingest and publishing
+
+def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.sources import archive
+
+    return archive.scan_archive(tables.archive_lines(spark, data_dir))
+
+
+def _scan(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
+    from reelspark.sources import archive
+
+    rows, _ = archive.scan_member(tables.archive_lines(spark, data_dir), member)
+    return rows
+
+
+def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scan(spark, data_dir, "u.data")
+
+
+def scan_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scan(spark, data_dir, "u.item")
+
+
+def scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _scan(spark, data_dir, "u.user")
+
+
+def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.config import new_work_folder
+    from reelspark.sources import archive
+
+    return archive.load_dataset(tables.archive_lines(spark, data_dir), new_work_folder(spark, "dataset"))
+
+
+def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.config import new_work_folder
+    from reelspark.sources import publish
+
+    r, m, u = _rmu(spark, data_dir)
+    return publish.publish_tables(spark, {"ratings": r, "movies": m, "users": u},
+                                  new_work_folder(spark, "published"))
+
+
+def list_published(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.config import new_work_folder
+    from reelspark.sources import publish
+
+    prefix = new_work_folder(spark, "published")
+    r, m, u = _rmu(spark, data_dir)
+    publish.publish_tables(spark, {"ratings": r, "movies": m, "users": u}, prefix)
+    return publish.list_published(spark, prefix)
