@@ -409,3 +409,34 @@ def list_published(spark: SparkSession, data_dir: str) -> DataFrame:
     r, m, u = _rmu(spark, data_dir)
     publish.publish_tables(spark, {"ratings": r, "movies": m, "users": u}, prefix)
     return publish.list_published(spark, prefix)
+
+
+# ------------------------------------------------------------ streaming
+
+def score_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a model, then score ``requests.parquet`` as a stream with it."""
+    from reelspark.config import new_work_folder
+    from reelspark.plans import scoring, training
+    from reelspark.streaming import scoring as streaming
+
+    work = new_work_folder(spark, "score-stream")
+    training.train_and_evaluate(*_rmu(spark, data_dir), work)
+    model, version = scoring.load_serving_model(spark, f"{work}/runs")
+    streaming.score_stream(spark, data_dir, model, version, f"{work}/scores", f"{work}/rejects",
+                           f"{work}/checkpoint", file_pattern="requests.parquet")
+    return streaming.read_scores(spark, f"{work}/scores")
+
+
+def score_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a model, then score ``requests.parquet`` as a stream that
+    looks up the latest registered version before every micro-batch."""
+    from reelspark.config import new_work_folder
+    from reelspark.plans import training
+    from reelspark.streaming import scoring as streaming
+
+    work = new_work_folder(spark, "score-stream-refresh")
+    training.train_and_evaluate(*_rmu(spark, data_dir), work)
+    streaming.score_stream_refresh(spark, data_dir, f"{work}/runs", f"{work}/scores",
+                                   f"{work}/rejects", f"{work}/checkpoint",
+                                   file_pattern="requests.parquet")
+    return streaming.read_scores(spark, f"{work}/scores")
