@@ -440,3 +440,11 @@ def score_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
                                    f"{work}/rejects", f"{work}/checkpoint",
                                    file_pattern="requests.parquet")
     return streaming.read_scores(spark, f"{work}/scores")
+
+
+def make_fold_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    from reelspark.config import new_work_folder
+    from reelspark.plans import fold_files
+
+    work = new_work_folder(spark, "fold-files")
+    return fold_files.make_fold_files(tables.ratings(spark, data_dir), f"{work}/splits", f"{work}/tmp")

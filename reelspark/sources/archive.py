@@ -195,3 +195,49 @@ def load_report(spark, output: str, folders: DataFrame) -> DataFrame:
         "archive", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                      for c in ("ratings_rows", "movies_rows", "users_rows", "rejected_lines")]
     )
+
+
+SCAN_ARCHIVE_SQL = """
+WITH a AS (
+  SELECT archive,
+         max(CASE WHEN member = 'rset/u.data' THEN 1 ELSE 0 END) AS h1,
+         max(CASE WHEN member = 'rset/rset/u.data' THEN 1 ELSE 0 END) AS h2,
+         count(DISTINCT CASE WHEN member = 'rset/u.data' THEN line_no END) AS n1,
+         count(DISTINCT CASE WHEN member = 'rset/rset/u.data' THEN line_no END) AS n2
+  FROM archive_lines GROUP BY archive)
+SELECT archive,
+       CASE WHEN h1 = 1 THEN 'rset/' WHEN h2 = 1 THEN 'rset/rset/' END AS folder,
+       (h1 = 1 OR h2 = 1) AS found,
+       CAST(CASE WHEN h1 = 1 THEN n1 WHEN h2 = 1 THEN n2 END AS BIGINT) AS data_lines
+FROM a
+"""
+
+_FOLDER_LINES_SQL = """
+WITH a AS (
+  SELECT archive,
+         CASE WHEN max(CASE WHEN member = 'rset/u.data' THEN 1 ELSE 0 END) = 1 THEN 'rset/'
+              WHEN max(CASE WHEN member = 'rset/rset/u.data' THEN 1 ELSE 0 END) = 1 THEN 'rset/rset/'
+         END AS folder
+  FROM archive_lines GROUP BY archive),
+l AS (
+  SELECT DISTINCT l.archive, l.member, l.line_no, l.line
+  FROM archive_lines l JOIN a ON l.archive = a.archive AND l.member = a.folder || '{member}'),
+t AS (SELECT archive, line_no, regexp_replace(decode(line), '\r$', '') AS s FROM l)
+"""
+
+SCAN_RATINGS_SQL = _FOLDER_LINES_SQL.format(member="u.data") + """,
+p AS (SELECT archive, line_no, string_split(s, chr(9)) AS f FROM t)
+SELECT archive, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS movie_id,
+       CAST(f[3] AS BIGINT) AS rating, CAST(f[4] AS BIGINT) AS ts
+FROM p
+WHERE len(f) = 4 AND regexp_full_match(f[1], '[0-9]+') AND regexp_full_match(f[2], '[0-9]+')
+  AND regexp_full_match(f[3], '[0-9]+') AND regexp_full_match(f[4], '[0-9]+')
+"""
+
+SCAN_USERS_SQL = _FOLDER_LINES_SQL.format(member="u.user") + """,
+p AS (SELECT archive, line_no, string_split(s, '|') AS f FROM t)
+SELECT archive, line_no, CAST(f[1] AS BIGINT) AS user_id, CAST(f[2] AS BIGINT) AS age,
+       nullif(f[3], '') AS gender, nullif(f[4], '') AS occupation, nullif(f[5], '') AS zip
+FROM p
+WHERE len(f) = 5 AND regexp_full_match(f[1], '-?[0-9]+') AND regexp_full_match(f[2], '-?[0-9]+')
+"""
