@@ -217,6 +217,29 @@ def movie_vector_table(movies: DataFrame, state: FeatureState) -> DataFrame:
     )
 
 
+def training_rows(ratings: DataFrame, movies: DataFrame, users: DataFrame,
+                  state: FeatureState) -> DataFrame:
+    """The compact form of the training table: the rating, its label, the
+    movie's vector (filled year and 19 genre indicators) and the rater's raw
+    gender, age and occupation. The one-hot blocks are left to the encoder,
+    so the rows stay short on disk and in memory."""
+    mv = movie_vector_table(movies, state)
+    uv = users.select("user_id", "gender", "age", "occupation")
+    return (
+        ratings.where(F.col("movie_id").isNotNull())
+        .select(*RATING_COLUMNS)
+        .join(mv.select("movie_id", "movie_vector"), "movie_id", "inner")
+        .join(uv, "user_id", "inner")
+        .select(*RATING_COLUMNS, engagement().alias("engagement"), "movie_vector",
+                "gender", "age", "occupation")
+    )
+
+
+def dense_features(state: FeatureState) -> Column:
+    """The full feature array of a compact training row."""
+    return F.concat(F.col("movie_vector"), user_vector(state))
+
+
 def build_training_table(ratings: DataFrame, movies: DataFrame, users: DataFrame,
                          state: FeatureState | None = None) -> tuple[DataFrame, FeatureState]:
     """The labelled feature table and the fitted state it was encoded with.
@@ -225,16 +248,8 @@ def build_training_table(ratings: DataFrame, movies: DataFrame, users: DataFrame
     (median-filled, unscaled), 19 genre indicators and the one-hot blocks.
     """
     state = state or fit_state(ratings, movies, users)
-    mv = movie_vector_table(movies, state)
-    uv = users.select("user_id", user_vector(state).alias("user_vector"))
-    table = (
-        ratings.where(F.col("movie_id").isNotNull())
-        .select(*RATING_COLUMNS)
-        .join(mv.select("movie_id", "movie_vector"), "movie_id", "inner")
-        .join(uv, "user_id", "inner")
-        .select(*RATING_COLUMNS,
-                F.concat("movie_vector", "user_vector").alias("features"),
-                engagement().alias("engagement"))
+    table = training_rows(ratings, movies, users, state).select(
+        *RATING_COLUMNS, dense_features(state).alias("features"), "engagement"
     )
     return table, state
 

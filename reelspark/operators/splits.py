@@ -5,8 +5,8 @@ or arrival order. Identical rows are interchangeable, so they are handled as
 one distinct row with a copy count wherever an exact position matters.
 
 The exact stratified split never ranks the whole table: a keyed hash orders
-rows within each class, a histogram of the hash's top 16 bits (at most 65,536
-buckets per class, whatever the data size) locates the one bucket per class
+rows within each class, small histograms of the hash's bits (4,096 buckets
+per class and level, whatever the data size) locate the one bucket per class
 where the test quota ends, every other row gets its side in a map-only pass,
 and only the rows of those boundary buckets are ranked exactly.
 """
@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from reelspark.config import SEED, TEST_SHARE
@@ -24,7 +24,9 @@ from reelspark.operators.ranking import (
     COPY_INDEX, FIRST_RANK, WEIGHT, exact_rank, expand_copies, weighted_distinct,
 )
 
-BUCKET_BITS = 16
+LEVEL_BITS = 12
+LEVELS = 5
+EXACT_LIMIT = 1_000_000
 
 
 def row_hash(columns: list[str], seed: int) -> Column:
@@ -54,58 +56,98 @@ def class_quotas(counts: dict[int, int], test_share: float) -> dict[int, int]:
     return quotas
 
 
+def _bucket(h: Column, level: int) -> Column:
+    """The ``level``-th group of ``LEVEL_BITS`` bits of ``h``, from the top."""
+    shift = 64 - LEVEL_BITS * (level + 1)
+    return F.shiftrightunsigned(h, shift).bitwiseAND(F.lit((1 << LEVEL_BITS) - 1))
+
+
 def stratified_split(df: DataFrame, label: str = "engagement", test_share: float = TEST_SHARE,
                      seed: int = SEED) -> DataFrame:
     """``df`` plus ``side`` ("test"/"train"): exactly the class quota of each
-    class is test, chosen by a seeded hash of the row."""
+    class is test, chosen by a seeded hash of the row.
+
+    Rows of a class are ordered by the hash (then by content). Histograms of
+    successive 12-bit groups of the hash - one small aggregate per level,
+    each restricted to the bucket where the quota ends - narrow that bucket
+    until it holds at most ``EXACT_LIMIT`` rows; all other rows get their side
+    in one map-only pass, and the rows of the final bucket, reduced to
+    distinct rows with copy counts, are ranked exactly.
+    """
     columns = df.columns
-    keyed = df.withColumn("_h", row_hash(columns, seed)).withColumn("_b", F.shiftright("_h", 64 - BUCKET_BITS))
-    histogram = keyed.groupBy(label, "_b").agg(F.count("*").alias("_c")).collect()
+    keyed = df.withColumn("_h", row_hash(columns, seed))
+    lab, h = F.col(label), F.col("_h")
+
+    first = keyed.groupBy(label, _bucket(h, 0).alias("_b")).agg(F.count("*").alias("_c")).collect()
     counts: dict[int, int] = {}
-    for r in histogram:
+    for r in first:
         counts[r[label]] = counts.get(r[label], 0) + r["_c"]
     small = {c: k for c, k in counts.items() if k < 2}
     if small:
         raise ValueError(f"cannot stratify: classes with fewer than 2 rows: {small}")
     quotas = class_quotas(counts, test_share)
 
-    # Per class: the bucket where the quota ends and the test rows still owed
-    # inside it.
-    boundary: dict[int, tuple[int, int]] = {}
-    lowest, highest = -(2 ** (BUCKET_BITS - 1)), 2 ** (BUCKET_BITS - 1) - 1
+    # Per class still being narrowed: the chosen bucket per level and the
+    # test rows still owed inside the current bucket.
+    prefix: dict[int, list[int]] = {c: [] for c, q in quotas.items() if 0 < q < counts[c]}
+    owed = {c: quotas[c] for c in prefix}
+    histogram = first
+    level = 0
+    while prefix:
+        narrowing = {}
+        for c in prefix:
+            buckets = sorted((r["_b"], r["_c"]) for r in histogram if r[label] == c)
+            before = 0
+            for b, k in buckets:
+                if before + k >= owed[c]:
+                    prefix[c].append(b)
+                    owed[c] -= before
+                    if k > EXACT_LIMIT and level + 1 < LEVELS:
+                        narrowing[c] = True
+                    break
+                before += k
+        if not narrowing:
+            break
+        level += 1
+        inside = F.lit(False)
+        for c in narrowing:
+            cond = lab == F.lit(c)
+            for lv, b in enumerate(prefix[c]):
+                cond = cond & (_bucket(h, lv) == F.lit(b))
+            inside = inside | cond
+        histogram = (keyed.where(inside).groupBy(label, _bucket(h, level).alias("_b"))
+                     .agg(F.count("*").alias("_c")).collect())
+        for c in list(prefix):
+            if c not in narrowing:
+                histogram = [r for r in histogram if r[label] != c]
+
+    side = F.lit(None).cast("string")
     for c, q in quotas.items():
-        buckets = sorted((r["_b"], r["_c"]) for r in histogram if r[label] == c)
         if q == 0:
-            boundary[c] = (lowest - 1, 0)
-            continue
-        before = 0
-        for b, k in buckets:
-            if before + k >= q:
-                boundary[c] = (b, q - before)
-                break
-            before += k
-
-    lab, bucket = F.col(label), F.col("_b")
-    side = F.lit(None).cast("string")
-    for c, (b, _) in boundary.items():
-        side = F.when(lab == F.lit(c), F.when(bucket < b, "test").when(bucket > b, "train")).otherwise(side)
-    if not boundary:
-        side = F.lit("train")
-    decided = keyed.withColumn("side", side)
-    settled = decided.where(F.col("side").isNotNull()).select(*columns, "side")
-
-    in_boundary = decided.where(F.col("side").isNull()).drop("side")
-    if not boundary:
+            decided = F.lit("train")
+        elif q == counts[c]:
+            decided = F.lit("test")
+        else:
+            decided = F.lit(None).cast("string")
+            for lv in reversed(range(len(prefix[c]))):
+                b = F.lit(prefix[c][lv])
+                decided = F.when(_bucket(h, lv) < b, "test").when(_bucket(h, lv) > b, "train").otherwise(decided)
+        side = F.when(lab == F.lit(c), decided).otherwise(side)
+    sided = keyed.withColumn("side", side)
+    settled = sided.where(F.col("side").isNotNull()).select(*columns, "side")
+    if not prefix:
         return settled
-    grouped = weighted_distinct(in_boundary, columns + ["_h"])
-    ranked = exact_rank(grouped, [lab.asc()] + [F.col("_h").asc()] + [F.col(c).asc_nulls_first() for c in columns])
-    starts = {r[label]: r["_start"] for r in ranked.groupBy(label).agg(F.min(FIRST_RANK).alias("_start")).collect()}
-    owed = F.lit(0).cast("bigint")
-    for c, (_, rem) in boundary.items():
-        if c in starts:
-            local = F.col(FIRST_RANK) - F.lit(starts[c])
-            owed = F.when(lab == F.lit(c), F.greatest(F.lit(0), F.least(F.col(WEIGHT), F.lit(rem) - local))).otherwise(owed)
-    exact = expand_copies(ranked.withColumn("_test", owed)).select(
+
+    # The last buckets: distinct rows with copy counts, ranked by hash and
+    # content inside each class (at most EXACT_LIMIT rows per class).
+    boundary = weighted_distinct(sided.where(F.col("side").isNull()).drop("side"), columns + ["_h"])
+    order = Window.partitionBy(label).orderBy(h.asc(), *[F.col(c).asc_nulls_first() for c in columns])
+    earlier = F.coalesce(F.sum(WEIGHT).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    test_copies = F.lit(0).cast("bigint")
+    for c, rem in owed.items():
+        test_copies = F.when(lab == F.lit(c), F.greatest(F.lit(0), F.least(F.col(WEIGHT), F.lit(rem) - earlier))).otherwise(test_copies)
+    ranked = boundary.withColumn("_test", test_copies)
+    exact = expand_copies(ranked).select(
         *columns, F.when(F.col(COPY_INDEX) < F.col("_test"), "test").otherwise("train").alias("side")
     )
     return settled.unionByName(exact)

@@ -317,13 +317,13 @@ def load_model(spark: SparkSession, data_dir: str) -> DataFrame:
     r, m, u = _rmu(spark, data_dir)
     prepared = training.prepare_split(r, m, u, f"{work}/data")
     trained = training.fit_and_evaluate(prepared, LOGISTIC_REGRESSION)
-    in_memory = model_store.bundle(trained.state, trained.model)
+    in_memory = model_store.bundle(trained.encoders, trained.model)
     path = model_store.save_model(in_memory, model_store.model_folder(f"{work}/models", LOGISTIC_REGRESSION, "reload-check"))
     loaded = model_store.load_model(path)
     valid = requests.validate_requests(tables.requests(spark, data_dir))
     scored = in_memory.transform(valid).select(
-        "*", vector_to_array("probability")[1].alias("p_saved"))
-    scored = loaded.transform(scored.drop("model_features", "rawPrediction", "probability", "prediction")).select(
+        *valid.columns, vector_to_array("probability")[1].alias("p_saved"))
+    scored = loaded.transform(scored).select(
         "p_saved", vector_to_array("probability")[1].alias("p_loaded"))
     diff = F.abs(F.col("p_saved") - F.col("p_loaded"))
     return scored.agg(

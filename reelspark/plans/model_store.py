@@ -1,9 +1,20 @@
-"""Saved models: one ``PipelineModel`` of the request encoder and the classifier.
-
-The encoder stage carries the fitted feature state (vocabularies, genre order,
-year mean and scale) as a JSON parameter, so the classifier and its encoders
-are saved, loaded and swapped together. Models are written with Spark ML's
-own writers to any Hadoop-compatible URI, one new folder per run:
+"""Saved models: one ``PipelineModel`` of encoder stages and the classifier.
+
+Stages, in order:
+
+1. ``RequestAttributes`` - a request's year and genre list as the movie
+   vector (year, then 19 genre indicators); training rows already carry it;
+2. ``AttributeEncoder`` - the standardized movie vector and the index of each
+   category value in its fitted vocabulary (unseen values get the extra index);
+3. ``OneHotEncoderModel`` - sparse indicator blocks; ``dropLast`` removes the
+   extra index, so unseen values encode as all zeros;
+4. ``VectorAssembler`` - one sparse feature vector in training order;
+5. the classifier.
+
+The encoder stage carries the fitted feature state (vocabularies, year mean
+and scale) as a JSON parameter, so the classifier and its encoders are saved,
+loaded and swapped together. Models are written with Spark ML's own writers
+to any Hadoop-compatible URI, one new folder per run:
 ``<store>/<model type in lower case>/<YYYYMMDD>/<run id>``.
 """
 
@@ -13,40 +24,91 @@ import datetime as dt
 
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.operators.features import FeatureState, request_features
+from reelspark.config import CATEGORY_COLUMNS
+from reelspark.functions.genres import genre_indicators
+from reelspark.operators.features import FeatureState
 
 MODEL_FEATURES = "model_features"
+MOVIE_VECTOR = "movie_vector"
+
+
+class RequestAttributes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Add ``movie_vector`` (request year, then genre indicators) to requests."""
+
+    @keyword_only
+    def __init__(self):
+        super().__init__()
+
+    def _transform(self, dataset: DataFrame) -> DataFrame:
+        year = F.col("release_year").cast("double")
+        return dataset.withColumn(MOVIE_VECTOR, F.concat(F.array(year), genre_indicators(F.col("genres"))))
+
+
+def category_index(value: Column, vocabulary: list, kind: str) -> Column:
+    """Position of ``value`` in ``vocabulary`` (null matches a null entry);
+    any other value gets ``len(vocabulary)``."""
+    k = len(vocabulary)
+    pairs = [(v, i) for i, v in enumerate(vocabulary) if v is not None]
+    null_position = next((i for i, v in enumerate(vocabulary) if v is None), k)
+    found = F.lit(None).cast("int")
+    if pairs:
+        lookup = F.create_map(*[x for v, i in pairs for x in (F.lit(v).cast(kind), F.lit(i))])
+        found = F.try_element_at(lookup, value)
+    return F.when(value.isNull(), F.lit(null_position)).otherwise(F.coalesce(found, F.lit(k))).cast("double")
 
 
-class RequestEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Encode request attributes (``release_year``, ``genres``, ``gender``,
-    ``age``, ``occupation``) into the model's feature vector."""
+class AttributeEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
+    """Standardize the movie vector's year and index the category values."""
 
     state = Param(Params._dummy(), "state", "fitted feature state as JSON",
                   typeConverter=TypeConverters.toString)
-    outputCol = Param(Params._dummy(), "outputCol", "output vector column",
-                      typeConverter=TypeConverters.toString)
 
     @keyword_only
-    def __init__(self, *, state: str | None = None, outputCol: str = MODEL_FEATURES):
+    def __init__(self, *, state: str | None = None):
         super().__init__()
-        self._setDefault(state="{}", outputCol=MODEL_FEATURES)
-        kwargs = self._input_kwargs
-        self._set(**kwargs)
+        self._setDefault(state="{}")
+        self._set(**self._input_kwargs)
 
     def feature_state(self) -> FeatureState:
         return FeatureState.from_json(self.getOrDefault(self.state))
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         st = self.feature_state()
-        features = request_features(st, F.col("release_year"), F.col("genres"))
-        return dataset.withColumn(self.getOrDefault(self.outputCol), array_to_vector(features))
+        mv = F.col(MOVIE_VECTOR)
+        scaled = F.concat(F.array((mv[0] - F.lit(st.mean)) / F.lit(st.scale)), F.slice(mv, 2, F.size(mv) - 1))
+        out = dataset.withColumn("_movie_vec", array_to_vector(scaled))
+        for column, _ in CATEGORY_COLUMNS:
+            kind = "bigint" if column == "age" else "string"
+            out = out.withColumn(f"_{column}_idx", category_index(F.col(column), st.vocabulary(column), kind))
+        return out
+
+
+def feature_stages(spark: SparkSession, state: FeatureState) -> list:
+    """Encoder, one-hot and assembler stages for ``state``. The one-hot stage
+    is fitted on a tiny generated frame holding every index 0..k per column,
+    so its sizes come from the vocabularies, not from the data."""
+    sizes = [len(state.vocabulary(c)) for c, _ in CATEGORY_COLUMNS]
+    top = max(sizes)
+    indices = spark.range(top + 1).select(
+        *[F.least(F.col("id"), F.lit(k)).cast("double").alias(f"_{c}_idx")
+          for (c, _), k in zip(CATEGORY_COLUMNS, sizes)]
+    )
+    one_hot = OneHotEncoder(
+        inputCols=[f"_{c}_idx" for c, _ in CATEGORY_COLUMNS],
+        outputCols=[f"_{c}_vec" for c, _ in CATEGORY_COLUMNS],
+        dropLast=True, handleInvalid="error",
+    ).fit(indices)
+    assembler = VectorAssembler(
+        inputCols=["_movie_vec"] + [f"_{c}_vec" for c, _ in CATEGORY_COLUMNS], outputCol=MODEL_FEATURES
+    )
+    return [AttributeEncoder(state=state.to_json()), one_hot, assembler]
 
 
 def model_folder(store: str, model_type: str, run_id: str, day: dt.date | None = None) -> str:
@@ -55,9 +117,9 @@ def model_folder(store: str, model_type: str, run_id: str, day: dt.date | None =
     return f"{store.rstrip('/')}/{model_type.lower()}/{day.strftime('%Y%m%d')}/{run_id}"
 
 
-def bundle(state: FeatureState, classifier) -> PipelineModel:
-    """The servable model: encoder stage then classifier stage."""
-    return PipelineModel(stages=[RequestEncoder(state=state.to_json()), classifier])
+def bundle(encoders: list, classifier) -> PipelineModel:
+    """The servable model: request attributes, encoders, then classifier."""
+    return PipelineModel(stages=[RequestAttributes()] + list(encoders) + [classifier])
 
 
 def save_model(model: PipelineModel, path: str) -> str:
@@ -75,4 +137,4 @@ def load_model(path: str) -> PipelineModel:
 
 
 def encoder_state(model: PipelineModel) -> FeatureState:
-    return model.stages[0].feature_state()
+    return next(s for s in model.stages if isinstance(s, AttributeEncoder)).feature_state()

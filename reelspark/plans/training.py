@@ -16,8 +16,9 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,10 +36,12 @@ LABEL = "engagement"
 
 @dataclass
 class PreparedSplit:
-    """A written train/test split of the training table and its fitted state."""
+    """A written train/test split of the compact training rows, the fitted
+    state, and the encoder stages built from it."""
 
-    table: DataFrame  # training table rows with ``side``
+    table: DataFrame  # compact training rows with ``side``
     state: feat.FeatureState  # median and vocabularies; mean/scale of the train side
+    encoders: list  # feature stages of the servable model
 
     @property
     def train(self) -> DataFrame:
@@ -55,6 +58,7 @@ class TrainedModel:
     params: dict
     model: object  # the fitted pyspark.ml classifier
     state: feat.FeatureState
+    encoders: list
     metrics: dict
     n_train: int
     n_test: int
@@ -77,24 +81,29 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def with_scaler(state: feat.FeatureState, train: DataFrame) -> feat.FeatureState:
+    """A copy of ``state`` with the year mean and scale of ``train``."""
+    fitted = feat.FeatureState(**dict(state.__dict__))
+    fitted.mean, fitted.scale = feat.scaler_values(train, model_store.MOVIE_VECTOR)
+    return fitted
+
+
 def prepare_split(ratings: DataFrame, movies: DataFrame, users: DataFrame, work: str,
                   test_share: float = TEST_SHARE, seed: int = SEED) -> PreparedSplit:
-    """Build the training table, split it, write it and fit the train-side scaler."""
-    table, state = feat.build_training_table(ratings, movies, users)
-    table = write_table(table, f"{work}/training-table")
-    split = write_table(splits.stratified_split(table, LABEL, test_share, seed), f"{work}/split")
-    state.mean, state.scale = feat.scaler_values(split.where(F.col("side") == "train"))
-    return PreparedSplit(split, state)
-
-
-def model_input(df: DataFrame, state: feat.FeatureState) -> DataFrame:
-    """Rows with the standardized feature vector and a double label."""
-    f = F.col("features")
-    scaled = F.concat(F.array((f[0] - F.lit(state.mean)) / F.lit(state.scale)), F.slice(f, 2, F.size(f) - 1))
-    return df.select(
-        "*", array_to_vector(scaled).alias(model_store.MODEL_FEATURES),
-        F.col(LABEL).cast("double").alias("label"),
-    )
+    """Build the compact training rows, split them exactly by class, write
+    the split once, and fit the train-side scaler and the encoders."""
+    spark = ratings.sparkSession
+    state = feat.fit_state(ratings, movies, users)
+    rows = write_table(feat.training_rows(ratings, movies, users, state), f"{work}/training-rows")
+    split = write_table(splits.stratified_split(rows, LABEL, test_share, seed), f"{work}/split")
+    state = with_scaler(state, split.where(F.col("side") == "train"))
+    return PreparedSplit(split, state, model_store.feature_stages(spark, state))
+
+
+def model_input(df: DataFrame, encoders: list) -> DataFrame:
+    """Rows with the sparse feature vector and a double label."""
+    encoded = PipelineModel(stages=list(encoders)).transform(df)
+    return encoded.withColumn("label", F.col(LABEL).cast("double"))
 
 
 def make_estimator(model_type: str, params: dict, n_train: int):
@@ -114,9 +123,9 @@ def make_estimator(model_type: str, params: dict, n_train: int):
     )
 
 
-def predictions(model, df: DataFrame, state: feat.FeatureState) -> DataFrame:
+def predictions(model, df: DataFrame, encoders: list) -> DataFrame:
     """Label, class-1 probability and predicted class (probability > 0.5)."""
-    scored = model.transform(model_input(df, state))
+    scored = model.transform(model_input(df, encoders))
     p1 = vector_to_array(F.col("probability"))[1]
     return scored.select(
         F.col(LABEL).alias("label"), p1.alias("probability"),
@@ -126,16 +135,19 @@ def predictions(model, df: DataFrame, state: feat.FeatureState) -> DataFrame:
 
 def fit_and_evaluate(prepared: PreparedSplit, model_type: str, params: dict | None = None) -> TrainedModel:
     resolved = resolve_params(model_type, params)
-    train = model_input(prepared.train, prepared.state).persist(StorageLevel.MEMORY_AND_DISK)
+    train = (model_input(prepared.train, prepared.encoders)
+             .select(model_store.MODEL_FEATURES, "label")
+             .persist(StorageLevel.MEMORY_AND_DISK))
     try:
         n_train = train.count()
         model = make_estimator(model_type, resolved, n_train).fit(train)
     finally:
         train.unpersist()
-    scored = predictions(model, prepared.test, prepared.state)
+    scored = predictions(model, prepared.test, prepared.encoders)
     metrics_row = evaluate(scored).first().asDict()
     n_test = prepared.test.count()
-    return TrainedModel(model_type, resolved, model, prepared.state, metrics_row, n_train, n_test)
+    return TrainedModel(model_type, resolved, model, prepared.state, prepared.encoders,
+                        metrics_row, n_train, n_test)
 
 
 def metrics_table(spark: SparkSession, trained: TrainedModel) -> DataFrame:
@@ -154,7 +166,7 @@ def log_and_save(spark: SparkSession, trained: TrainedModel, store: str, run_tab
     record is what registers the model, so it is written last)."""
     run_id = uuid.uuid4().hex
     path = model_store.model_folder(store, trained.model_type, run_id, started.date())
-    model_store.save_model(model_store.bundle(trained.state, trained.model), path)
+    model_store.save_model(model_store.bundle(trained.encoders, trained.model), path)
     ended = dt.datetime.now(dt.timezone.utc)
     m = trained.metrics
     record = {
@@ -228,23 +240,22 @@ def cross_validate(ratings: DataFrame, movies: DataFrame, users: DataFrame, work
     regression trained outside the fold (year standardized there) and
     evaluated on it."""
     spark = ratings.sparkSession
-    table, state = feat.build_training_table(ratings, movies, users)
-    folds = write_table(
-        splits.kfold_assign(table, ["ts", "user_id", "movie_id", "rating"], k), f"{work}/folds"
-    )
+    state = feat.fit_state(ratings, movies, users)
+    rows = feat.training_rows(ratings, movies, users, state)
+    folds = write_table(splits.kfold_assign(rows, ["ts", "user_id", "movie_id", "rating"], k), f"{work}/folds")
     resolved = resolve_params(LOGISTIC_REGRESSION, params)
-    rows = []
+    results = []
     for i in range(1, k + 1):
-        fold_state = feat.FeatureState(**{**state.__dict__})
-        fold_state.mean, fold_state.scale = feat.scaler_values(folds.where(F.col("fold") != i))
+        fold_state = with_scaler(state, folds.where(F.col("fold") != i))
         prepared = PreparedSplit(
-            folds.withColumn("side", F.when(F.col("fold") == i, "test").otherwise("train")), fold_state
+            folds.withColumn("side", F.when(F.col("fold") == i, "test").otherwise("train")),
+            fold_state, model_store.feature_stages(spark, fold_state),
         )
         trained = fit_and_evaluate(prepared, LOGISTIC_REGRESSION, resolved)
         m = trained.metrics
-        rows.append((i, trained.n_train, trained.n_test, m["accuracy"], m["f1_score"], m["precision"],
-                     m["recall_score"]))
+        results.append((i, trained.n_train, trained.n_test, m["accuracy"], m["f1_score"], m["precision"],
+                        m["recall_score"]))
     return spark.createDataFrame(
-        rows, "fold bigint, n_train bigint, n_test bigint, accuracy double, f1_score double, "
-              "precision double, recall_score double",
+        results, "fold bigint, n_train bigint, n_test bigint, accuracy double, f1_score double, "
+                 "precision double, recall_score double",
     )
