@@ -248,8 +248,16 @@ def build_training_table(ratings: DataFrame, movies: DataFrame, users: DataFrame
     (median-filled, unscaled), 19 genre indicators and the one-hot blocks.
     """
     state = state or fit_state(ratings, movies, users)
-    table = training_rows(ratings, movies, users, state).select(
-        *RATING_COLUMNS, dense_features(state).alias("features"), "engagement"
+    mv = movie_vector_table(movies, state).select("movie_id", "movie_vector")
+    # The one-hot blocks are computed once per users row, before the join.
+    uv = users.select("user_id", user_vector(state).alias("user_vector"))
+    table = (
+        ratings.where(F.col("movie_id").isNotNull())
+        .select(*RATING_COLUMNS)
+        .join(mv, "movie_id", "inner")
+        .join(uv, "user_id", "inner")
+        .select(*RATING_COLUMNS, F.concat("movie_vector", "user_vector").alias("features"),
+                engagement().alias("engagement"))
     )
     return table, state
 

@@ -119,7 +119,8 @@ def make_estimator(model_type: str, params: dict, n_train: int):
         numTrees=int(params.get("n_estimators", 200)), maxDepth=int(params.get("max_depth", 15)),
         minInstancesPerNode=int(params.get("min_samples_leaf", 5)), featureSubsetStrategy="sqrt",
         impurity="gini", bootstrap=True, subsamplingRate=1.0, maxBins=128,
-        seed=int(params.get("random_state", SEED)), cacheNodeIds=True, maxMemoryInMB=1024,
+        seed=int(params.get("random_state", SEED)), cacheNodeIds=True, checkpointInterval=10,
+        maxMemoryInMB=1024,
     )
 
 
@@ -135,9 +136,13 @@ def predictions(model, df: DataFrame, encoders: list) -> DataFrame:
 
 def fit_and_evaluate(prepared: PreparedSplit, model_type: str, params: dict | None = None) -> TrainedModel:
     resolved = resolve_params(model_type, params)
-    train = (model_input(prepared.train, prepared.encoders)
-             .select(model_store.MODEL_FEATURES, "label")
-             .persist(StorageLevel.MEMORY_AND_DISK))
+    train = model_input(prepared.train, prepared.encoders).select(model_store.MODEL_FEATURES, "label")
+    # MLlib runs one task per input partition in every pass; a small written
+    # table may have fewer partitions than the cluster has cores.
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    if train.rdd.getNumPartitions() < cores:
+        train = train.repartition(cores)
+    train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         n_train = train.count()
         model = make_estimator(model_type, resolved, n_train).fit(train)

@@ -49,8 +49,19 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Repartition a scan that yields fewer partitions than the session has
+    cores (a single small file or row group), so that per-row work runs on
+    every core; scans of large tables already have enough splits and pass
+    through untouched."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "ratings")
+    return spread(read_table(spark, data_dir, "ratings"))
 
 
 def movies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,7 +73,7 @@ def users(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "requests")
+    return spread(read_table(spark, data_dir, "requests"))
 
 
 def runs(spark: SparkSession, data_dir: str) -> DataFrame:
