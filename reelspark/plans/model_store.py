@@ -6,10 +6,12 @@ Stages, in order:
    vector (year, then 19 genre indicators); training rows already carry it;
 2. ``AttributeEncoder`` - the standardized movie vector and the index of each
    category value in its fitted vocabulary (unseen values get the extra index);
-3. ``OneHotEncoderModel`` - sparse indicator blocks; ``dropLast`` removes the
+3. ``VectorSizeHint`` - the movie vector's fixed length, so the plan also
+   works on streams;
+4. ``OneHotEncoderModel`` - sparse indicator blocks; ``dropLast`` removes the
    extra index, so unseen values encode as all zeros;
-4. ``VectorAssembler`` - one sparse feature vector in training order;
-5. the classifier.
+5. ``VectorAssembler`` - one sparse feature vector in training order;
+6. the classifier.
 
 The encoder stage carries the fitted feature state (vocabularies, year mean
 and scale) as a JSON parameter, so the classifier and its encoders are saved,
@@ -24,14 +26,14 @@ import datetime as dt
 
 from pyspark import keyword_only
 from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reelspark.config import CATEGORY_COLUMNS
+from reelspark.config import CATEGORY_COLUMNS, GENRE_VOCABULARY
 from reelspark.functions.genres import genre_indicators
 from reelspark.operators.features import FeatureState
 
@@ -108,7 +110,10 @@ def feature_stages(spark: SparkSession, state: FeatureState) -> list:
     assembler = VectorAssembler(
         inputCols=["_movie_vec"] + [f"_{c}_vec" for c, _ in CATEGORY_COLUMNS], outputCol=MODEL_FEATURES
     )
-    return [AttributeEncoder(state=state.to_json()), one_hot, assembler]
+    # The assembler must know the movie vector's length up front: on a stream
+    # it cannot look at a first row to find out.
+    size_hint = VectorSizeHint(inputCol="_movie_vec", size=1 + len(GENRE_VOCABULARY), handleInvalid="error")
+    return [AttributeEncoder(state=state.to_json()), size_hint, one_hot, assembler]
 
 
 def model_folder(store: str, model_type: str, run_id: str, day: dt.date | None = None) -> str:
