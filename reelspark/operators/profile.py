@@ -14,25 +14,29 @@ from pyspark.sql import functions as F
 from reelspark.operators.prepare import movie_years
 
 
-def _distinct(column: str, approx: bool, rsd: float):
+def _distinct(column: str, approx: bool, lg_k: int):
+    """Exact distinct count, or a DataSketches HLL estimate with 2^lg_k
+    buckets (relative standard error about 1.04 / 2^(lg_k/2); small
+    cardinalities are kept as exact coupon lists inside the sketch). The
+    sketch is one binary aggregation buffer, merged once per task."""
     c = F.col(column)
     if approx:
-        return F.approx_count_distinct(c, rsd)
+        return F.hll_sketch_estimate(F.hll_sketch_agg(c, lg_k))
     return F.count_distinct(c)
 
 
 def dataset_profile(ratings: DataFrame, movies: DataFrame, users: DataFrame,
-                    approx: bool = False, rsd: float = 0.005) -> DataFrame:
+                    approx: bool = False, lg_k: int = 14) -> DataFrame:
     """``(stage, rows, distinct_users, distinct_movies)`` for ratings, movies,
     users, joined and training; ``approx`` swaps exact distinct counts for
-    HyperLogLog++ sketches with relative standard deviation ``rsd``."""
+    HLL sketches of 2^lg_k buckets (about 0.8% relative error at 14)."""
     null = F.lit(None).cast("bigint")
 
     def stage(name: str, df: DataFrame, has_users: bool, has_movies: bool) -> DataFrame:
         return df.agg(
             F.lit(name).alias("stage"), F.count("*").cast("bigint").alias("rows"),
-            (_distinct("user_id", approx, rsd).cast("bigint") if has_users else null).alias("distinct_users"),
-            (_distinct("movie_id", approx, rsd).cast("bigint") if has_movies else null).alias("distinct_movies"),
+            (_distinct("user_id", approx, lg_k).cast("bigint") if has_users else null).alias("distinct_users"),
+            (_distinct("movie_id", approx, lg_k).cast("bigint") if has_movies else null).alias("distinct_movies"),
         )
 
     movie_rows = movie_years(movies).groupBy("movie_id").agg(
@@ -48,8 +52,8 @@ def dataset_profile(ratings: DataFrame, movies: DataFrame, users: DataFrame,
     joined = matched.agg(
         F.lit("joined").alias("stage"),
         F.coalesce(F.sum(F.col("_mm") * F.col("_um")), F.lit(0)).cast("bigint").alias("rows"),
-        _distinct("user_id", approx, rsd).cast("bigint").alias("distinct_users"),
-        _distinct("movie_id", approx, rsd).cast("bigint").alias("distinct_movies"),
+        _distinct("user_id", approx, lg_k).cast("bigint").alias("distinct_users"),
+        _distinct("movie_id", approx, lg_k).cast("bigint").alias("distinct_movies"),
         F.coalesce(F.sum(F.col("_mm_year") * F.col("_um")), F.lit(0)).alias("_with_year"),
     )
     # Training keeps every joined row unless no joined row has a year (then
