@@ -53,3 +53,28 @@ def genre_flag_indicators(prefix: str = "") -> Column:
         F.when(F.col(prefix + GENRE_COLUMN_OF[name]) == 1, F.lit(1.0)).otherwise(F.lit(0.0))
         for name in GENRE_VOCABULARY
     ])
+
+
+def genre_bits_from_flags(prefix: str = "") -> Column:
+    """The genre flags equal to 1 packed into one BIGINT, bit i standing for
+    vocabulary genre i: a compact, hashable form of the 19 indicators."""
+    bits = F.lit(0).cast("bigint")
+    for i, name in enumerate(GENRE_VOCABULARY):
+        bits = bits + F.when(F.col(prefix + GENRE_COLUMN_OF[name]) == 1, F.lit(1 << i)).otherwise(F.lit(0))
+    return bits.cast("bigint")
+
+
+def genre_bits_from_tags(tags: Column) -> Column:
+    """Vocabulary genres present in ``tags`` packed into one BIGINT (repeats
+    count once, unknown names and a null list contribute nothing)."""
+    bits = F.lit(0).cast("bigint")
+    for i, name in enumerate(GENRE_VOCABULARY):
+        bits = bits + F.when(F.array_contains(tags, name), F.lit(1 << i)).otherwise(F.lit(0))
+    return bits.cast("bigint")
+
+
+def genre_bits_to_indicators(bits: Column) -> Column:
+    """The 19 0.0/1.0 genre indicators of a packed BIGINT."""
+    return F.array(*[
+        F.shiftright(bits, i).bitwiseAND(F.lit(1)).cast("double") for i in range(len(GENRE_VOCABULARY))
+    ])

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from reelspark.config import CATEGORY_COLUMNS, GENRE_VOCABULARY
 from reelspark.functions.dates import release_year
-from reelspark.functions.genres import genre_flag_indicators, genre_indicators
+from reelspark.functions.genres import genre_bits_from_flags, genre_flag_indicators, genre_indicators
 from reelspark.operators.prepare import RATING_COLUMNS, engagement, joined_rows, movie_years
 
 # Largest vocabulary accepted for one category column; the vocabularies become
@@ -217,29 +217,36 @@ def movie_vector_table(movies: DataFrame, state: FeatureState) -> DataFrame:
     )
 
 
+def movie_table(movies: DataFrame, state: FeatureState) -> DataFrame:
+    """``(movie_id, release_year, genre_bits)`` per movies row: the
+    median-filled year and the packed genre indicators; rows whose year stays
+    null drop."""
+    years = movies.select(
+        "movie_id",
+        F.coalesce(release_year(F.col("release_date")).cast("double"),
+                   F.lit(state.median_year).cast("double")).alias("release_year"),
+        genre_bits_from_flags().alias("genre_bits"),
+    )
+    return years.where(F.col("release_year").isNotNull())
+
+
 def training_rows(ratings: DataFrame, movies: DataFrame, users: DataFrame,
                   state: FeatureState) -> DataFrame:
     """The compact form of the training table: the rating, its label, the
-    movie's vector (filled year and 19 genre indicators) and the rater's raw
-    gender, age and occupation. The one-hot blocks are left to the encoder,
-    so the rows stay short on disk and in memory."""
-    mv = movie_vector_table(movies, state)
+    movie's filled year and packed genres, and the rater's raw gender, age
+    and occupation. Encoding is left to the model's encoder stages, so rows
+    stay a few dozen bytes on disk and in memory."""
     uv = users.select("user_id", "gender", "age", "occupation")
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .select(*RATING_COLUMNS)
-        .join(mv.select("movie_id", "movie_vector"), "movie_id", "inner")
+        .join(movie_table(movies, state), "movie_id", "inner")
         .join(uv, "user_id", "inner")
-        .select(*RATING_COLUMNS, engagement().alias("engagement"), "movie_vector",
+        .select(*RATING_COLUMNS, engagement().alias("engagement"), "release_year", "genre_bits",
                 "gender", "age", "occupation")
     )
 
 
-def dense_features(state: FeatureState) -> Column:
-    """The full feature array of a compact training row."""
-    return F.concat(F.col("movie_vector"), user_vector(state))
-
-
 def build_training_table(ratings: DataFrame, movies: DataFrame, users: DataFrame,
                          state: FeatureState | None = None) -> tuple[DataFrame, FeatureState]:
     """The labelled feature table and the fitted state it was encoded with.
@@ -316,12 +323,10 @@ def fit_scaler(ratings: DataFrame, movies: DataFrame, users: DataFrame,
     )
 
 
-def scaler_values(train: DataFrame, features: str = "features") -> tuple[float, float]:
-    """(mean, scale) of feature 0 over the rows of ``train``; scale is the
-    population deviation, or 1 when it is 0."""
-    row = train.agg(
-        F.avg(F.col(features)[0]).alias("mean"), F.stddev_pop(F.col(features)[0]).alias("sd")
-    ).first()
+def scaler_values(train: DataFrame, year: str = "release_year") -> tuple[float, float]:
+    """(mean, scale) of the year column over the rows of ``train``; scale is
+    the population deviation, or 1 when it is 0."""
+    row = train.agg(F.avg(year).alias("mean"), F.stddev_pop(year).alias("sd")).first()
     mean = row["mean"] if row["mean"] is not None else 0.0
     scale = row["sd"] if row["sd"] else 1.0
     return float(mean), float(scale)

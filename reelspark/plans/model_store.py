@@ -2,10 +2,11 @@
 
 Stages, in order:
 
-1. ``RequestAttributes`` - a request's year and genre list as the movie
-   vector (year, then 19 genre indicators); training rows already carry it;
-2. ``AttributeEncoder`` - the standardized movie vector and the index of each
-   category value in its fitted vocabulary (unseen values get the extra index);
+1. ``RequestAttributes`` - a request's genre list packed as genre bits;
+   training rows already carry them;
+2. ``AttributeEncoder`` - the movie vector (standardized year, then the 19
+   genre indicators) and the index of each category value in its fitted
+   vocabulary (unseen values get the extra index);
 3. ``VectorSizeHint`` - the movie vector's fixed length, so the plan also
    works on streams;
 4. ``OneHotEncoderModel`` - sparse indicator blocks; ``dropLast`` removes the
@@ -34,23 +35,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.config import CATEGORY_COLUMNS, GENRE_VOCABULARY
-from reelspark.functions.genres import genre_indicators
+from reelspark.functions.genres import genre_bits_from_tags, genre_bits_to_indicators
 from reelspark.operators.features import FeatureState
 
 MODEL_FEATURES = "model_features"
-MOVIE_VECTOR = "movie_vector"
+GENRE_BITS = "genre_bits"
 
 
 class RequestAttributes(Transformer, DefaultParamsReadable, DefaultParamsWritable):
-    """Add ``movie_vector`` (request year, then genre indicators) to requests."""
+    """Add ``genre_bits`` (the request's vocabulary genres, packed) to requests."""
 
     @keyword_only
     def __init__(self):
         super().__init__()
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
-        year = F.col("release_year").cast("double")
-        return dataset.withColumn(MOVIE_VECTOR, F.concat(F.array(year), genre_indicators(F.col("genres"))))
+        return dataset.withColumn(GENRE_BITS, genre_bits_from_tags(F.col("genres")))
 
 
 def category_index(value: Column, vocabulary: list, kind: str) -> Column:
@@ -83,9 +83,9 @@ class AttributeEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable
 
     def _transform(self, dataset: DataFrame) -> DataFrame:
         st = self.feature_state()
-        mv = F.col(MOVIE_VECTOR)
-        scaled = F.concat(F.array((mv[0] - F.lit(st.mean)) / F.lit(st.scale)), F.slice(mv, 2, F.size(mv) - 1))
-        out = dataset.withColumn("_movie_vec", array_to_vector(scaled))
+        year = (F.col("release_year").cast("double") - F.lit(st.mean)) / F.lit(st.scale)
+        movie = F.concat(F.array(year), genre_bits_to_indicators(F.col(GENRE_BITS)))
+        out = dataset.withColumn("_movie_vec", array_to_vector(movie))
         for column, _ in CATEGORY_COLUMNS:
             kind = "bigint" if column == "age" else "string"
             out = out.withColumn(f"_{column}_idx", category_index(F.col(column), st.vocabulary(column), kind))

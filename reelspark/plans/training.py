@@ -84,7 +84,7 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
 def with_scaler(state: feat.FeatureState, train: DataFrame) -> feat.FeatureState:
     """A copy of ``state`` with the year mean and scale of ``train``."""
     fitted = feat.FeatureState(**dict(state.__dict__))
-    fitted.mean, fitted.scale = feat.scaler_values(train, model_store.MOVIE_VECTOR)
+    fitted.mean, fitted.scale = feat.scaler_values(train, "release_year")
     return fitted
 
 
@@ -94,8 +94,13 @@ def prepare_split(ratings: DataFrame, movies: DataFrame, users: DataFrame, work:
     the split once, and fit the train-side scaler and the encoders."""
     spark = ratings.sparkSession
     state = feat.fit_state(ratings, movies, users)
-    rows = write_table(feat.training_rows(ratings, movies, users, state), f"{work}/training-rows")
-    split = write_table(splits.stratified_split(rows, LABEL, test_share, seed), f"{work}/split")
+    # The split reads the joined rows twice (class histogram, then sides);
+    # they are kept in memory for that, and the split itself is written.
+    rows = feat.training_rows(ratings, movies, users, state).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        split = write_table(splits.stratified_split(rows, LABEL, test_share, seed), f"{work}/split")
+    finally:
+        rows.unpersist()
     state = with_scaler(state, split.where(F.col("side") == "train"))
     return PreparedSplit(split, state, model_store.feature_stages(spark, state))
 

@@ -53,10 +53,10 @@ def test_median_interpolates_and_weights_by_ratings(spark):
 
 
 def test_scaler_population_deviation_and_constant(spark):
-    df = spark.createDataFrame([([float(y)],) for y in (1, 2, 3, 4)], "features array<double>")
+    df = spark.createDataFrame([(float(y),) for y in (1, 2, 3, 4)], "release_year double")
     mean, scale = features.scaler_values(df)
     assert mean == 2.5 and abs(scale - 1.118033988749895) < 1e-12
-    const = spark.createDataFrame([([7.0],), ([7.0],)], "features array<double>")
+    const = spark.createDataFrame([(7.0,), (7.0,)], "release_year double")
     assert features.scaler_values(const) == (7.0, 1.0)
 
 

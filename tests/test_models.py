@@ -60,9 +60,9 @@ def test_saved_model_scores_like_training_encoding(spark, trained):
     encoders = model.stages[1:-1]
     from_rows = training.model_input(split, encoders).select(
         "user_id", "movie_id", "ts", vector_to_array(model_store.MODEL_FEATURES).alias("a"))
-    genres = F.filter(F.array(*[F.when(F.col("movie_vector")[i + 1] == 1.0, F.lit(g)) for i, g in enumerate(GENRE_VOCABULARY)]),
-                      lambda x: x.isNotNull())
-    as_requests = split.select("user_id", "movie_id", "ts", F.col("movie_vector")[0].cast("bigint").alias("release_year"),
+    genres = F.filter(F.array(*[F.when(F.col("genre_bits").bitwiseAND(1 << i) != 0, F.lit(g))
+                                for i, g in enumerate(GENRE_VOCABULARY)]), lambda x: x.isNotNull())
+    as_requests = split.select("user_id", "movie_id", "ts", F.col("release_year").cast("bigint").alias("release_year"),
                                genres.alias("genres"), "gender", "age", "occupation")
     from_requests = model.stages[0].transform(as_requests)
     from_requests = training.model_input(from_requests.withColumn("engagement", F.lit(0)), encoders).select(
