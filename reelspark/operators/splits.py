@@ -25,6 +25,7 @@ from reelspark.operators.ranking import (
 )
 
 LEVEL_BITS = 12
+BOUNDARY_BUCKETS = 1 << 12
 LEVELS = 5
 EXACT_LIMIT = 1_000_000
 
@@ -182,18 +183,84 @@ def _rating_order(first: list[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in first + rest]
 
 
+def _fold_of(rank: Column, n: int, k: int) -> Column:
+    return (F.floor((rank - 1) * k / F.lit(n)) + 1).cast("bigint")
+
+
 def kfold_assign(df: DataFrame, order_columns: list[str], k: int = 5) -> DataFrame:
     """``df`` plus ``fold`` 1..k: contiguous blocks in order of
     ``order_columns`` (ascending, nulls first; remaining columns break ties
-    between rows that differ elsewhere), sizes floor or ceiling of n/k."""
+    between rows that differ elsewhere), sizes floor or ceiling of n/k.
+
+    Only the k-1 fold boundaries need exact ranks. A histogram of the first
+    order column in at most 4,096 equal-width buckets (one aggregate) gives
+    every bucket its rank range; a bucket inside one fold gets that fold in a
+    map-only pass, and only the rows of the (at most k-1) buckets that hold a
+    boundary are ranked exactly.
+    """
     columns = df.columns
+    first = F.col(order_columns[0])
+    stats = df.agg(F.min(first).alias("lo"), F.max(first).alias("hi"), F.count("*").alias("n")).first()
+    n = stats["n"]
+    if n == 0:
+        return df.withColumn("fold", F.lit(None).cast("bigint"))
+    lo, hi = stats["lo"], stats["hi"]
+    if lo is None:
+        bucket = F.lit(-1).cast("bigint")
+    else:
+        width = max(1, -(-(hi - lo + 1) // BOUNDARY_BUCKETS))
+        bucket = F.when(first.isNull(), F.lit(-1)).otherwise(F.floor((first - F.lit(lo)) / F.lit(width))).cast("bigint")
+    keyed = df.withColumn("_bucket", bucket)
+    histogram = sorted((r["_bucket"], r["count"]) for r in keyed.groupBy("_bucket").count().collect())
+
+    def fold_of(rank: int) -> int:
+        return (rank - 1) * k // n + 1
+
+    # Folds grow with the bucket, so between two boundary buckets every
+    # bucket has the same fold: a short CASE over the boundaries decides
+    # every row that is not in a boundary bucket.
+    boundary, start, boundary_rows = {}, 1, 0
+    current = fold_of(1)
+    branches = []  # (bucket, fold of every bucket below it, whether it is a boundary bucket)
+    for b, c in histogram:
+        end = start + c - 1
+        if fold_of(start) != fold_of(end):
+            branches.append((b, current, True))
+            boundary[b] = (start, boundary_rows)
+            boundary_rows += c
+            current = fold_of(min(end + 1, n))
+        elif fold_of(start) != current:
+            branches.append((b, current, False))
+            current = fold_of(start)
+        start = end + 1
+    bucket_col = F.col("_bucket")
+    fold_expr = F.lit(current).cast("bigint")
+    for b, below, is_boundary in reversed(branches):
+        inner = F.when(bucket_col < b, F.lit(below).cast("bigint"))
+        if is_boundary:
+            inner = inner.when(bucket_col == b, F.lit(None).cast("bigint"))
+        fold_expr = inner.otherwise(fold_expr)
+    decided = keyed.withColumn("fold", fold_expr)
+    settled = decided.where(F.col("fold").isNotNull()).select(*columns, "fold")
+    if not boundary:
+        return settled
+    in_boundary = decided.where(F.col("fold").isNull()).drop("fold")
     rest = [c for c in columns if c not in order_columns]
-    grouped = weighted_distinct(df, columns)
-    ranked = exact_rank(grouped, [F.col(c).asc_nulls_first() for c in order_columns + rest])
-    rows = expand_copies(ranked)
-    r = F.col(FIRST_RANK) + F.col(COPY_INDEX)
-    fold = (F.floor((r - 1) * k / F.col("_n")) + 1).cast("bigint")
-    return rows.select(*columns, fold.alias("fold"))
+    grouped = weighted_distinct(in_boundary, columns + ["_bucket"])
+    order = [F.col("_bucket").asc()] + [F.col(c).asc_nulls_first() for c in order_columns + rest]
+    if boundary_rows <= EXACT_LIMIT:
+        # At most EXACT_LIMIT rows: one ordered window is cheaper than the
+        # distributed rank and stays within one task's memory.
+        running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+        ranked = grouped.withColumn(FIRST_RANK, F.coalesce(F.sum(WEIGHT).over(running), F.lit(0)) + 1)
+    else:
+        ranked = exact_rank(grouped, order)
+    shift = F.lit(0).cast("bigint")
+    for b, (bucket_start, rows_before) in boundary.items():
+        shift = F.when(bucket_col == b, F.lit(bucket_start - 1 - rows_before)).otherwise(shift)
+    rows = expand_copies(ranked.withColumn("_shift", shift))
+    rank = F.col(FIRST_RANK) + F.col(COPY_INDEX) + F.col("_shift")
+    return settled.unionByName(rows.select(*columns, _fold_of(rank, n, k).alias("fold")))
 
 
 def kfold_split(ratings: DataFrame, k: int = 5) -> DataFrame:

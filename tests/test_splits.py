@@ -122,3 +122,10 @@ def test_approx_split_is_content_keyed(spark):
     distinct_test = sum(1 for s in sides.values() if "test" in s)
     n = len(sides)
     assert abs(distinct_test - 0.2 * n) <= 4 * math.sqrt(0.16 * n) + 1
+
+
+def test_kfold_boundaries_between_buckets(spark):
+    rows = [(1, 1, 3, t) for t in range(10)]
+    df = spark.createDataFrame(rows, RATINGS_SCHEMA)
+    got = sorted((r.ts, r.fold) for r in splits.kfold_split(df).collect())
+    assert got == [(t, t // 2 + 1) for t in range(10)]
