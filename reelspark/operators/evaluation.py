@@ -73,3 +73,50 @@ WEIGHTED_F1_SQL = _METRICS + "SELECT w0 * f0 + w1 * f1 AS f1_score FROM m"
 EVALUATE_MODEL_SQL = _METRICS + """
 SELECT acc AS accuracy, w0 * f0 + w1 * f1 AS f1_score, w0 * p0 + w1 * p1 AS precision,
        w0 * r0 + w1 * r1 AS recall_score FROM m"""
+
+
+def movie_engagement_rates(ratings: DataFrame) -> DataFrame:
+    """Per rated movie: rating rows, engaged rows, their share, and distinct
+    raters - the catalogue report read before choosing movie features.
+
+    One grouped aggregate: partial counts per task and a distinct count that
+    Spark plans as a (movie, user) pre-aggregation, so the hot movie's rows
+    are spread over tasks before they are counted.
+    """
+    labelled = ratings.where(F.col("movie_id").isNotNull()).select("movie_id", "user_id", engagement().alias("e"))
+    return labelled.groupBy("movie_id").agg(
+        F.count("*").alias("ratings"),
+        F.sum("e").cast("bigint").alias("engaged"),
+        (F.sum("e") / F.count("*")).alias("engagement_rate"),
+        F.count_distinct("user_id").alias("raters"),
+    )
+
+
+def user_activity(ratings: DataFrame) -> DataFrame:
+    """Per rater: rating rows, distinct movies, engagement share and the span
+    of activity (first and last rating time) - used to size per-user
+    holdouts and to spot heavy raters before splitting."""
+    labelled = ratings.select("user_id", "movie_id", "ts", engagement().alias("e"))
+    return labelled.groupBy("user_id").agg(
+        F.count("*").alias("ratings"),
+        F.count_distinct("movie_id").alias("movies"),
+        (F.sum("e") / F.count("*")).alias("engagement_rate"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+    )
+
+
+MOVIE_ENGAGEMENT_RATES_SQL = """
+SELECT movie_id, count(*) AS ratings,
+       CAST(sum(CASE WHEN rating >= 4 THEN 1 ELSE 0 END) AS BIGINT) AS engaged,
+       sum(CASE WHEN rating >= 4 THEN 1 ELSE 0 END) / count(*) AS engagement_rate,
+       count(DISTINCT user_id) AS raters
+FROM ratings WHERE movie_id IS NOT NULL GROUP BY movie_id
+"""
+
+USER_ACTIVITY_SQL = """
+SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies,
+       sum(CASE WHEN rating >= 4 THEN 1 ELSE 0 END) / count(*) AS engagement_rate,
+       min(ts) AS first_ts, max(ts) AS last_ts
+FROM ratings GROUP BY user_id
+"""

@@ -143,6 +143,14 @@ def _parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.parity_predictions(tables.ratings(spark, data_dir))
 
 
+def movie_engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.movie_engagement_rates(tables.ratings(spark, data_dir))
+
+
+def user_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return evaluation.user_activity(tables.ratings(spark, data_dir))
+
+
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.confusion_matrix(_parity(spark, data_dir))
 
