@@ -4,8 +4,9 @@ Five time-ordered folds give ``u1.base``/``u1.test`` .. ``u5.base``/``u5.test``
 and two per-user holdouts (each user's 1st-10th and 11th-20th ratings) give
 ``ua`` and ``ub``. Folds and holdouts are computed once and written to the work
 folder; every output is then a filter of those tables, range-partitioned and
-sorted by user, then movie, so its part files read back in that order. Outputs
-are replaced on every run, so a rerun leaves identical content.
+sorted by user, then movie, so its part files read back in that order. A rerun
+into the same folder finds identical splits and keeps them, so the content is
+the same after every run.
 """
 
 from __future__ import annotations
@@ -16,13 +17,16 @@ from pyspark.sql import functions as F
 from reelspark.operators import splits
 from reelspark.operators.prepare import RATING_COLUMNS
 from reelspark.plans.training import write_table
+from reelspark.sources.storage import write_once
 
 SORT_ORDER = [F.col("user_id").asc(), F.col("movie_id").asc_nulls_first(),
               F.col("ts").asc(), F.col("rating").asc_nulls_first()]
 
 
 def write_sorted(df: DataFrame, path: str) -> None:
-    df.select(*RATING_COLUMNS).orderBy(*SORT_ORDER).write.mode("overwrite").parquet(path)
+    """Write the split sorted by user, then movie; an identical split already
+    at ``path`` is kept, a different one is an error (nothing is deleted)."""
+    write_once(df.select(*RATING_COLUMNS).orderBy(*SORT_ORDER), path)
 
 
 def make_fold_files(ratings: DataFrame, output: str, work: str, k: int = 5) -> DataFrame:

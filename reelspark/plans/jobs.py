@@ -447,7 +447,7 @@ def score_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     streaming.score_stream_refresh(spark, data_dir, f"{work}/runs", f"{work}/scores",
                                    f"{work}/rejects", f"{work}/checkpoint",
                                    file_pattern="requests.parquet")
-    return streaming.read_scores(spark, f"{work}/scores")
+    return streaming.read_refreshed_scores(spark, f"{work}/scores").select(*streaming.scoring.SCORE_COLUMNS)
 
 
 def make_fold_files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -136,61 +136,78 @@ def scan_member(lines: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
     return parser(member_lines(lines, scan_archive(lines), name))
 
 
-def _loaded_archives(spark, manifest: str) -> DataFrame:
+MANIFEST_SCHEMA = "archive STRING, load STRING"
+TABLE_SCHEMAS = {
+    "ratings": "line_no BIGINT, user_id BIGINT, movie_id BIGINT, rating BIGINT, ts BIGINT",
+    "movies": "line_no BIGINT, " + ", ".join(
+        f"{c} BIGINT" if c == "movie_id" or c in GENRE_FLAG_COLUMNS else f"{c} STRING" for c in MOVIE_FIELDS),
+    "users": "line_no BIGINT, user_id BIGINT, age BIGINT, gender STRING, occupation STRING, zip STRING",
+    "rejects": "member STRING, line_no BIGINT, line BINARY",
+}
+
+
+def _manifest(spark, output: str) -> DataFrame:
     try:
-        return spark.read.schema("archive STRING").parquet(manifest)
+        return spark.read.schema(MANIFEST_SCHEMA).parquet(f"{output}/loaded")
     except AnalysisException:
-        return spark.createDataFrame([], "archive STRING")
+        return spark.createDataFrame([], MANIFEST_SCHEMA)
+
+
+def loaded_table(spark, output: str, table: str) -> DataFrame:
+    """A loaded table (``ratings``, ``movies``, ``users`` or ``rejects``) with
+    its ``archive`` column: only rows of committed loads, one load per archive."""
+    schema = f"{TABLE_SCHEMAS[table]}, load STRING, archive STRING"
+    try:
+        rows = spark.read.schema(schema).parquet(f"{output}/{table}")
+    except AnalysisException:
+        rows = spark.createDataFrame([], schema)
+    committed = _manifest(spark, output)
+    return rows.join(committed, ["archive", "load"], "left_semi").drop("load")
 
 
 def load_dataset(lines: DataFrame, output: str) -> DataFrame:
     """Parse every archive's dataset into typed ``ratings``, ``movies`` and
-    ``users`` tables (partitioned by archive) plus ``rejects`` and
-    ``failures`` under ``output``, and return per-archive counts.
-
-    Restartable: archives recorded in ``output/loaded`` are skipped; the rest
-    are written with dynamic partition overwrite, so an archive whose load was
-    interrupted is rewritten whole, never appended twice, and is recorded as
-    loaded only after its tables are written.
+    ``users`` tables plus ``rejects`` under ``output`` (partitioned by load
+    and archive), list archives without a dataset folder in ``failures``, and
+    return per-archive counts.
+
+    Restartable without deleting anything: each run writes into new
+    ``load=<id>`` folders and then records its archives in the ``loaded``
+    manifest; archives already recorded are skipped, and readers
+    (:func:`loaded_table`) only see recorded loads, so an interrupted run
+    leaves nothing visible and a rerun never loads an archive twice.
     """
+    import uuid
+
     spark = lines.sparkSession
+    load = f"L{uuid.uuid4().hex}"
     folders = scan_archive(lines)
-    manifest = f"{output}/loaded"
-    folders.where(~F.col("found")).select("archive").write.mode("overwrite").parquet(f"{output}/failures")
+    folders.where(~F.col("found")).select("archive").write.mode("error").parquet(f"{output}/failures/load={load}")
     # The archives still to load, fixed once (checkpointed) so that every
-    # write below and the final manifest append see the same list.
+    # write below and the manifest append see the same list.
     todo = folders.where(F.col("found")).join(
-        _loaded_archives(spark, manifest), "archive", "left_anti").checkpoint(eager=True)
-    todo_names = todo.select("archive")
-    pending = lines.join(todo_names, "archive", "left_semi")
+        _manifest(spark, output).select("archive"), "archive", "left_anti").checkpoint(eager=True)
+    pending = lines.join(todo.select("archive"), "archive", "left_semi")
 
     rejects = []
     for name, table in (("u.data", "ratings"), ("u.item", "movies"), ("u.user", "users")):
         parser = {"u.data": parse_ratings, "u.item": parse_movies, "u.user": parse_users}[name]
         rows, bad = parser(member_lines(pending, todo, name))
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("archive").parquet(f"{output}/{table}"))
+        rows.write.mode("error").partitionBy("archive").parquet(f"{output}/{table}/load={load}")
         rejects.append(bad)
     all_rejects = rejects[0].unionByName(rejects[1]).unionByName(rejects[2])
-    (all_rejects.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("archive").parquet(f"{output}/rejects"))
-    todo_names.write.mode("append").parquet(manifest)
+    all_rejects.write.mode("error").partitionBy("archive").parquet(f"{output}/rejects/load={load}")
+    todo.select("archive", F.lit(load).alias("load")).write.mode("append").parquet(f"{output}/loaded")
     return load_report(spark, output, folders)
 
 
 def load_report(spark, output: str, folders: DataFrame) -> DataFrame:
-    """Rows written per archive with a folder, from the written tables."""
-    def count(table: str, column: str) -> DataFrame:
-        try:
-            df = spark.read.parquet(f"{output}/{table}")
-        except AnalysisException:
-            return spark.createDataFrame([], f"archive STRING, {column} BIGINT")
-        return df.groupBy("archive").agg(F.count("*").alias(column))
-
+    """Rows written per archive with a folder, from the committed tables."""
     report = folders.where(F.col("found")).select("archive")
     for table, column in (("ratings", "ratings_rows"), ("movies", "movies_rows"),
                           ("users", "users_rows"), ("rejects", "rejected_lines")):
-        report = report.join(count(table, column), "archive", "left")
+        counts = loaded_table(spark, output, table).groupBy("archive").agg(F.count("*").alias(column))
+        report = report.join(counts, "archive", "left")
     return report.select(
         "archive", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c)
                      for c in ("ratings_rows", "movies_rows", "users_rows", "rejected_lines")]

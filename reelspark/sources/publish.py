@@ -1,11 +1,11 @@
 """Publishing the prepared tables to a folder or object-store prefix.
 
 Each table is written with Spark's Parquet writer under ``<prefix>/<table>/``
-(any Hadoop-compatible URI), replacing what was there, and is confirmed by
-reading it back. The comparison is an order-independent fingerprint of whole
-rows - the row count and two independent sums of 64-bit row hashes, each
-column paired with its null flag so that nulls in different columns never
-cancel - computed in one pass per side without any shuffle.
+(any Hadoop-compatible URI) and confirmed by reading it back and comparing
+an order-independent fingerprint of whole rows with the source. Nothing is
+ever deleted: publishing again over an identical copy keeps it (so a rerun
+leaves the same content), while a different table already at the
+destination is reported as a failed copy rather than replaced.
 """
 
 from __future__ import annotations
@@ -14,32 +14,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
+from reelspark.sources.storage import fingerprint, read_existing
+
 PUBLISHED_TABLES = ["ratings", "movies", "users"]
 MIB = 1048576.0
 
 
-def fingerprint(df: DataFrame) -> tuple:
-    """(rows, hash sum, second hash sum) of a table as a multiset of rows."""
-    parts = []
-    for c in df.columns:
-        parts += [F.col(c), F.col(c).isNull()]
-    h1 = F.xxhash64(F.lit(1), *parts).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit(2), *parts).cast("decimal(38,0)")
-    row = df.agg(F.count("*").alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")).first()
-    return row["n"], row["s1"], row["s2"]
-
-
 def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], prefix: str) -> DataFrame:
     """Write each table under ``prefix`` and report ``(table, rows, ok)`` from
-    a read-back; a failed table reports ``ok`` false and null rows."""
+    a read-back; a table that cannot be written or verified reports ``ok``
+    false and null rows, without stopping the others."""
     report = []
     for name, df in tables.items():
         path = f"{prefix.rstrip('/')}/{name.lower()}"
         try:
-            df.write.mode("overwrite").parquet(path)
-            back = spark.read.schema(df.schema).parquet(path)
-            source_print, back_print = fingerprint(df), fingerprint(back)
-            report.append((name.lower(), back_print[0], source_print == back_print))
+            source = fingerprint(df)
+            existing = read_existing(spark, path, df.schema)
+            if existing is None:
+                df.write.mode("error").parquet(path)
+                existing = spark.read.schema(df.schema).parquet(path)
+            copy = fingerprint(existing)
+            report.append((name.lower(), copy[0], True) if copy == source else (name.lower(), None, False))
         except Exception:
             report.append((name.lower(), None, False))
     return spark.createDataFrame(report, "table string, rows bigint, ok boolean")

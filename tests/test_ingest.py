@@ -63,8 +63,8 @@ def test_load_dataset_is_restartable(spark, scratch):
     assert first == {"a.zip": (2, 2, 2, 6), "b.zip": (1, 1, 1, 0)}
     second = {r.archive: tuple(r)[1:] for r in archive.load_dataset(df, out).collect()}
     assert second == first
-    assert spark.read.parquet(os.path.join(out, "ratings")).count() == 3
-    assert [r.archive for r in spark.read.parquet(os.path.join(out, "failures")).collect()] == ["c.zip"]
+    assert archive.loaded_table(spark, out, "ratings").count() == 3
+    assert {r.archive for r in spark.read.parquet(os.path.join(out, "failures")).collect()} == {"c.zip"}
 
 
 def test_publish_and_list(spark, scratch):

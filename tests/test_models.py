@@ -110,14 +110,14 @@ def test_refresh_switches_version_between_batches(spark, trained, scratch):
     made_up_requests(spark, 0, 20).coalesce(1).write.mode("append").parquet(source)
     out, rej, ck = (os.path.join(scratch, x) for x in ("scores", "rejects", "ck"))
     streaming.score_stream_refresh(spark, source, run_table, out, rej, ck)
-    v1 = {r.model_version for r in streaming.read_scores(spark, out).collect()}
+    v1 = {r.model_version for r in streaming.read_refreshed_scores(spark, out).collect()}
     # register a newer version of the same model, then more requests arrive
     rec = runs.read_run_table(spark, run_table).first().asDict()
     rec.update(run_id="f" * 32, end_time=rec["end_time"] + dt.timedelta(hours=1))
     runs.append_runs(spark.createDataFrame([tuple(rec[c] for c in runs.RUN_COLUMNS)], runs.RUN_TABLE_SCHEMA), run_table)
     made_up_requests(spark, 20, 20).coalesce(1).write.mode("append").parquet(source)
     streaming.score_stream_refresh(spark, source, run_table, out, rej, ck)
-    scores = spark.read.parquet(out)
+    scores = streaming.read_refreshed_scores(spark, out)
     per_batch = {r.batch_id: r.versions for r in scores.groupBy("batch_id").agg(
         F.collect_set("model_version").alias("versions")).collect()}
     assert all(len(v) == 1 for v in per_batch.values())
