@@ -360,3 +360,82 @@ def request_features(state: FeatureState, year: Column, genres: Column) -> Colum
     gender, age and occupation. Catalogue values are never looked up."""
     scaled = (year.cast("double") - F.lit(state.mean)) / F.lit(state.scale)
     return F.concat(F.array(scaled), genre_indicators(genres), user_vector(state))
+
+
+_JOINED_SQL = """
+WITH y AS (
+  SELECT movie_id,
+         CASE WHEN release_date IS NULL OR release_date = '' THEN NULL
+              ELSE year(strptime(release_date, '%d-%b-%Y')) END AS release_year
+  FROM movies),
+j AS (
+  SELECT r.user_id, r.movie_id, r.rating, r.ts, y.release_year,
+         CASE WHEN r.rating >= 4 THEN 1 ELSE 0 END AS engagement
+  FROM ratings r JOIN y ON r.movie_id = y.movie_id JOIN users u ON r.user_id = u.user_id),
+m AS (SELECT quantile_cont(release_year, 0.5) AS med FROM j),
+t AS (SELECT j.*, CAST(coalesce(j.release_year, m.med) AS DOUBLE) AS filled FROM j, m
+      WHERE coalesce(j.release_year, m.med) IS NOT NULL),
+s AS (SELECT avg(filled) AS mean, stddev_pop(filled) AS sd,
+             CASE WHEN stddev_pop(filled) IS NULL OR stddev_pop(filled) = 0 THEN 1.0 ELSE stddev_pop(filled) END AS scale,
+             count(*) AS n FROM t)
+"""
+
+IMPUTE_MEDIAN_SQL = _JOINED_SQL + """
+SELECT CAST(quantile_cont(release_year, 0.5) AS DOUBLE) AS median_year,
+       CAST(count(*) FILTER (WHERE release_year IS NULL) AS BIGINT) AS filled_rows,
+       CAST(count(*) AS BIGINT) AS rows
+FROM j
+"""
+
+DROP_INCOMPLETE_SQL = _JOINED_SQL + """
+SELECT user_id, movie_id, rating, ts, filled AS release_year, CAST(engagement AS BIGINT) AS engagement FROM t
+"""
+
+FIT_SCALER_SQL = _JOINED_SQL + """
+SELECT mean, sd, scale, CAST(n AS BIGINT) AS rows FROM s
+"""
+
+STANDARDIZE_SQL = _JOINED_SQL + """
+SELECT y.movie_id, CAST(coalesce(y.release_year, m.med) AS DOUBLE) AS release_year,
+       (coalesce(y.release_year, m.med) - s.mean) / s.scale AS scaled_year
+FROM y, m, s
+"""
+
+_VOCABULARY_SQL = """
+WITH v AS (
+  SELECT DISTINCT 'gender' AS feature, gender AS value, CAST(NULL AS BIGINT) AS num FROM users
+  UNION ALL SELECT DISTINCT 'age', CAST(age AS VARCHAR), age FROM users
+  UNION ALL SELECT DISTINCT 'occupation', occupation, CAST(NULL AS BIGINT) FROM users),
+voc AS (
+  SELECT feature, value,
+         CAST(row_number() OVER (PARTITION BY feature ORDER BY value IS NULL, num, value) - 1 AS BIGINT) AS position
+  FROM v)
+"""
+
+FIT_VOCABULARY_SQL = _VOCABULARY_SQL + "SELECT feature, position, value FROM voc"
+
+ASSEMBLE_FEATURES_SQL = _VOCABULARY_SQL + """,
+blocks AS (SELECT *, CASE feature WHEN 'gender' THEN 0 WHEN 'age' THEN 1 ELSE 2 END AS b FROM voc),
+sz AS (SELECT b, count(*) AS n FROM blocks GROUP BY b),
+off AS (SELECT b, coalesce(sum(n) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o
+        FROM sz),
+genres AS (SELECT * FROM (VALUES (1, 'Action'), (2, 'Adventure'), (3, 'Animation'), (4, 'Children''s'),
+  (5, 'Comedy'), (6, 'Crime'), (7, 'Documentary'), (8, 'Drama'), (9, 'Fantasy'), (10, 'Film-Noir'),
+  (11, 'Horror'), (12, 'Musical'), (13, 'Mystery'), (14, 'Romance'), (15, 'Sci-Fi'), (16, 'Thriller'),
+  (17, 'War'), (18, 'Western'), (19, 'unknown')) g(position, name))
+SELECT CAST(0 AS BIGINT) AS position, 'ReleaseYear' AS name, 'year' AS block
+UNION ALL SELECT CAST(position AS BIGINT), name, 'genre' FROM genres
+UNION ALL
+SELECT CAST(20 + off.o + blocks.position AS BIGINT),
+       CASE blocks.feature WHEN 'gender' THEN 'Gender_' WHEN 'age' THEN 'Age_' ELSE 'Occupation_' END
+         || coalesce(blocks.value, 'None'),
+       blocks.feature
+FROM blocks JOIN off ON blocks.b = off.b
+"""
+
+CHECK_TRAINING_TABLE_SQL = _VOCABULARY_SQL.rstrip() + ",\n" + _JOINED_SQL.strip()[len("WITH "):] + """
+SELECT CAST(count(*) AS BIGINT) AS rows, CAST(sum(engagement) AS BIGINT) AS positives,
+       CAST(count(*) - sum(engagement) AS BIGINT) AS negatives,
+       CAST(20 + (SELECT count(*) FROM voc) AS BIGINT) AS features
+FROM t
+"""
