@@ -414,7 +414,7 @@ voc AS (
 
 FIT_VOCABULARY_SQL = _VOCABULARY_SQL + "SELECT feature, position, value FROM voc"
 
-ASSEMBLE_FEATURES_SQL = _VOCABULARY_SQL + """,
+_FEATURE_NAMES_SQL = """
 blocks AS (SELECT *, CASE feature WHEN 'gender' THEN 0 WHEN 'age' THEN 1 ELSE 2 END AS b FROM voc),
 sz AS (SELECT b, count(*) AS n FROM blocks GROUP BY b),
 off AS (SELECT b, coalesce(sum(n) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS o
@@ -422,20 +422,90 @@ off AS (SELECT b, coalesce(sum(n) OVER (ORDER BY b ROWS BETWEEN UNBOUNDED PRECED
 genres AS (SELECT * FROM (VALUES (1, 'Action'), (2, 'Adventure'), (3, 'Animation'), (4, 'Children''s'),
   (5, 'Comedy'), (6, 'Crime'), (7, 'Documentary'), (8, 'Drama'), (9, 'Fantasy'), (10, 'Film-Noir'),
   (11, 'Horror'), (12, 'Musical'), (13, 'Mystery'), (14, 'Romance'), (15, 'Sci-Fi'), (16, 'Thriller'),
-  (17, 'War'), (18, 'Western'), (19, 'unknown')) g(position, name))
-SELECT CAST(0 AS BIGINT) AS position, 'ReleaseYear' AS name, 'year' AS block
-UNION ALL SELECT CAST(position AS BIGINT), name, 'genre' FROM genres
-UNION ALL
-SELECT CAST(20 + off.o + blocks.position AS BIGINT),
-       CASE blocks.feature WHEN 'gender' THEN 'Gender_' WHEN 'age' THEN 'Age_' ELSE 'Occupation_' END
-         || coalesce(blocks.value, 'None'),
-       blocks.feature
-FROM blocks JOIN off ON blocks.b = off.b
+  (17, 'War'), (18, 'Western'), (19, 'unknown')) g(position, name)),
+names AS (
+  SELECT CAST(0 AS BIGINT) AS position, 'ReleaseYear' AS name, 'year' AS block
+  UNION ALL SELECT CAST(position AS BIGINT), name, 'genre' FROM genres
+  UNION ALL
+  SELECT CAST(20 + off.o + blocks.position AS BIGINT),
+         CASE blocks.feature WHEN 'gender' THEN 'Gender_' WHEN 'age' THEN 'Age_' ELSE 'Occupation_' END
+           || coalesce(blocks.value, 'None'),
+         blocks.feature
+  FROM blocks JOIN off ON blocks.b = off.b)
 """
 
+ASSEMBLE_FEATURES_SQL = _VOCABULARY_SQL.rstrip() + ",\n" + _FEATURE_NAMES_SQL.strip() + "\nSELECT * FROM names\n"
+
 CHECK_TRAINING_TABLE_SQL = _VOCABULARY_SQL.rstrip() + ",\n" + _JOINED_SQL.strip()[len("WITH "):] + """
 SELECT CAST(count(*) AS BIGINT) AS rows, CAST(sum(engagement) AS BIGINT) AS positives,
        CAST(count(*) - sum(engagement) AS BIGINT) AS negatives,
        CAST(20 + (SELECT count(*) FROM voc) AS BIGINT) AS features
 FROM t
 """
+
+
+def _ctes(*parts: str) -> str:
+    """Join WITH clauses: the first keeps its WITH, the others are appended."""
+    bodies = [p.strip() for p in parts]
+    out = bodies[0]
+    for b in bodies[1:]:
+        out += ",\n" + (b[len("WITH "):] if b.startswith("WITH ") else b)
+    return out + "\n"
+
+
+_VOCABULARY_LISTS_SQL = """
+lists AS (
+  SELECT (SELECT list(value ORDER BY position) FROM voc WHERE feature = 'gender') AS gl,
+         (SELECT list(value ORDER BY position) FROM voc WHERE feature = 'age') AS al,
+         (SELECT list(value ORDER BY position) FROM voc WHERE feature = 'occupation') AS ol)
+"""
+
+
+def _user_vector_sql(gender: str, age: str, occupation: str) -> str:
+    def block(values: str, value: str) -> str:
+        return (f"list_transform({values}, lambda x: CAST(CASE WHEN {value} IS NOT DISTINCT FROM x "
+                f"THEN 1 ELSE 0 END AS DOUBLE))")
+    return (f"list_concat({block('lists.gl', gender)}, {block('lists.al', f'CAST({age} AS VARCHAR)')}, "
+            f"{block('lists.ol', occupation)})")
+
+
+# Genre flag columns in genre vocabulary order (code-point order of the names).
+_GENRE_FLAGS_IN_VOCABULARY_ORDER = [
+    "action", "adventure", "animation", "childrens", "comedy", "crime", "documentary", "drama",
+    "fantasy", "film_noir", "horror", "musical", "mystery", "romance", "sci_fi", "thriller", "war",
+    "western", "unknown",
+]
+
+ONE_HOT_SQL = _ctes(_VOCABULARY_SQL, _VOCABULARY_LISTS_SQL) + f"""
+SELECT u.user_id, {_user_vector_sql("u.gender", "u.age", "u.occupation")} AS user_vector
+FROM users u, lists
+"""
+
+_TRAINING_ROWS_SQL = _ctes(_VOCABULARY_SQL, _VOCABULARY_LISTS_SQL, f"""
+y AS (
+  SELECT movie_id,
+         CASE WHEN release_date IS NULL OR release_date = '' THEN NULL
+              ELSE year(strptime(release_date, '%d-%b-%Y')) END AS release_year,
+         [{", ".join(f"CAST(CASE WHEN {c} = 1 THEN 1 ELSE 0 END AS DOUBLE)" for c in _GENRE_FLAGS_IN_VOCABULARY_ORDER)}] AS g
+  FROM movies),
+j AS (
+  SELECT r.user_id, r.movie_id, r.rating, r.ts, y.release_year, y.g, u.gender, u.age, u.occupation,
+         CAST(CASE WHEN r.rating >= 4 THEN 1 ELSE 0 END AS BIGINT) AS engagement
+  FROM ratings r JOIN y ON r.movie_id = y.movie_id JOIN users u ON r.user_id = u.user_id),
+m AS (SELECT quantile_cont(release_year, 0.5) AS med FROM j),
+tt AS (
+  SELECT j.user_id, j.movie_id, j.rating, j.ts,
+         list_concat([CAST(coalesce(j.release_year, m.med) AS DOUBLE)], j.g,
+                     {_user_vector_sql("j.gender", "j.age", "j.occupation")}) AS features,
+         j.engagement
+  FROM j, m, lists WHERE coalesce(j.release_year, m.med) IS NOT NULL)
+""")
+
+BUILD_TRAINING_TABLE_SQL = _TRAINING_ROWS_SQL + "SELECT * FROM tt"
+
+INPUT_EXAMPLE_SQL = _TRAINING_ROWS_SQL + """
+SELECT user_id, movie_id, ts, features, CAST(len(features) AS BIGINT) AS feature_count
+FROM tt
+ORDER BY ts NULLS FIRST, user_id NULLS FIRST, movie_id NULLS FIRST, rating NULLS FIRST, features
+LIMIT 1
+"""
