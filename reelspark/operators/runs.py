@@ -125,3 +125,25 @@ FROM (
   FROM runs WHERE status = 'FINISHED' AND f1_score IS NOT NULL)
 WHERE rk = 1
 """
+
+_PARAM_VALUE_SQL = """
+CASE WHEN json_type(params, '$."' || k || '"') = 'VARCHAR' THEN json_extract_string(params, '$."' || k || '"')
+     WHEN json_type(params, '$."' || k || '"') = 'NULL' THEN NULL
+     ELSE CAST(json_extract(params, '$."' || k || '"') AS VARCHAR) END"""
+
+RUN_PARAMS_SQL = f"""
+SELECT run_id, model_type, k AS param, {_PARAM_VALUE_SQL} AS value
+FROM (SELECT run_id, model_type, params, unnest(json_keys(params)) AS k FROM runs WHERE params IS NOT NULL)
+"""
+
+LOG_RUN_SQL = f"""
+WITH kv AS (
+  SELECT run_id, k, {_PARAM_VALUE_SQL} AS v
+  FROM (SELECT run_id, params, unnest(json_keys(params)) AS k FROM runs WHERE params IS NOT NULL)),
+m AS (SELECT run_id, map(list(k), list(v)) AS params FROM kv GROUP BY run_id)
+SELECT r.run_id, r.experiment_id, r.run_name, r.model_name, r.model_type, r.status, r.start_time, r.end_time,
+       CASE WHEN r.params IS NULL THEN NULL ELSE coalesce(m.params, MAP {{}}) END AS params,
+       r.accuracy, r.f1_score, r.precision, r.recall_score, r.feature_count, r.n_train, r.n_test,
+       r.random_state, r.model_uri
+FROM runs r LEFT JOIN m ON r.run_id = m.run_id
+"""
