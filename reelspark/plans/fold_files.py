@@ -2,9 +2,9 @@
 
 Five time-ordered folds give ``u1.base``/``u1.test`` .. ``u5.base``/``u5.test``
 and two per-user holdouts (each user's 1st-10th and 11th-20th ratings) give
-``ua`` and ``ub``. Folds and holdouts are computed once and written to the work
-folder; every output is then a filter of those tables, range-partitioned and
-sorted by user, then movie, so its part files read back in that order. A rerun
+``ua`` and ``ub``. Folds and holdouts are computed once, sorted by user, then
+movie, and checkpointed; every output is a filter of one of those sorted
+tables, so its part files follow that order without another sort. A rerun
 into the same folder finds identical splits and keeps them, so the content is
 the same after every run.
 """
@@ -16,34 +16,46 @@ from pyspark.sql import functions as F
 
 from reelspark.operators import splits
 from reelspark.operators.prepare import RATING_COLUMNS
-from reelspark.plans.training import write_table
 from reelspark.sources.storage import write_once
 
 SORT_ORDER = [F.col("user_id").asc(), F.col("movie_id").asc_nulls_first(),
               F.col("ts").asc(), F.col("rating").asc_nulls_first()]
 
 
-def write_sorted(df: DataFrame, path: str) -> None:
-    """Write the split sorted by user, then movie; an identical split already
-    at ``path`` is kept, a different one is an error (nothing is deleted)."""
-    write_once(df.select(*RATING_COLUMNS).orderBy(*SORT_ORDER), path)
+def sorted_once(df: DataFrame) -> DataFrame:
+    """``df`` range-partitioned and sorted by user, movie, ts, rating, and
+    checkpointed: any filter of it keeps that order partition by partition,
+    so the outputs that share it need no sort of their own."""
+    return df.select(*RATING_COLUMNS, *[c for c in df.columns if c not in RATING_COLUMNS]) \
+        .orderBy(*SORT_ORDER).checkpoint(eager=True)
+
+
+def write_sorted(ordered: DataFrame, condition, path: str) -> None:
+    """Write the rows of the sorted table ``ordered`` that meet ``condition``;
+    an identical split already at ``path`` is kept, a different one is an
+    error (nothing is deleted)."""
+    write_once(ordered.where(condition).select(*RATING_COLUMNS), path)
 
 
 def make_fold_files(ratings: DataFrame, output: str, work: str, k: int = 5) -> DataFrame:
-    """Write the fourteen split folders under ``output``; return ``(name, rows)``."""
+    """Write the fourteen split folders under ``output``; return ``(name, rows)``.
+
+    Three sorts in all: the fold table and each holdout table are sorted once,
+    and every output is a filter of one of them.
+    """
     spark = ratings.sparkSession
-    folds = write_table(splits.kfold_split(ratings, k), f"{work}/folds")
+    folds = sorted_once(splits.kfold_split(ratings, k))
     fold_sizes = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
     n = sum(fold_sizes.values())
     report = []
     for i in range(1, k + 1):
-        write_sorted(splits.fold_complement(folds, i), f"{output}/u{i}.base")
-        write_sorted(folds.where(F.col("fold") == i), f"{output}/u{i}.test")
+        write_sorted(folds, F.col("fold") != i, f"{output}/u{i}.base")
+        write_sorted(folds, F.col("fold") == i, f"{output}/u{i}.test")
         report += [(f"u{i}.base", n - fold_sizes.get(i, 0)), (f"u{i}.test", fold_sizes.get(i, 0))]
     for name, (start, stop) in (("ua", (1, 10)), ("ub", (11, 20))):
-        holdout = write_table(splits.per_user_holdout(ratings, start, stop, 0), f"{work}/{name}")
+        holdout = sorted_once(splits.per_user_holdout(ratings, start, stop, 0))
         sides = {r["side"]: r["count"] for r in holdout.groupBy("side").count().collect()}
-        write_sorted(holdout.where(F.col("side") == "train"), f"{output}/{name}.base")
-        write_sorted(holdout.where(F.col("side") == "test"), f"{output}/{name}.test")
+        write_sorted(holdout, F.col("side") == "train", f"{output}/{name}.base")
+        write_sorted(holdout, F.col("side") == "test", f"{output}/{name}.test")
         report += [(f"{name}.base", sides.get("train", 0)), (f"{name}.test", sides.get("test", 0))]
     return spark.createDataFrame(report, "name string, rows bigint")

@@ -37,15 +37,14 @@ def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
         return None
 
 
-def write_once(df: DataFrame, path: str) -> tuple[str, int]:
+def write_once(df: DataFrame, path: str) -> str:
     """Write ``df`` to the new folder ``path``; when a table is already there,
-    keep it if it holds the same rows and fail otherwise. Returns
-    ("written" or "kept", rows at ``path``)."""
+    keep it if it holds the same rows and fail otherwise. Returns "written"
+    or "kept"."""
     existing = read_existing(df.sparkSession, path, df.schema)
     if existing is not None:
-        theirs, ours = fingerprint(existing), fingerprint(df)
-        if theirs != ours:
+        if fingerprint(existing) != fingerprint(df):
             raise FileExistsError(f"{path} already holds a different table; choose a new destination")
-        return "kept", theirs[0]
+        return "kept"
     df.write.mode("error").parquet(path)
-    return "written", fingerprint(df.sparkSession.read.schema(df.schema).parquet(path))[0]
+    return "written"
