@@ -62,10 +62,10 @@ def shared_folder(spark: SparkSession) -> str:
     survive the loss of an executor. The setting is read from the session and
     never invented: a job that needs it fails when it is unset.
     """
+    folder = spark.conf.get("spark.checkpoint.dir", None)
     sc = spark.sparkContext
-    folder = sc.getConf().get("spark.checkpoint.dir", None)
     if not folder:
-        folder = sc.getCheckpointDir()
+        folder = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not folder:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder every executor can reach"

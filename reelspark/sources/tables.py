@@ -54,8 +54,12 @@ def spread(df: DataFrame) -> DataFrame:
     cores (a single small file or row group), so that per-row work runs on
     every core; scans of large tables already have enough splits and pass
     through untouched."""
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access plan their own parallelism
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 

@@ -85,3 +85,13 @@ def test_fingerprint_separates_null_positions(spark):
     a = spark.createDataFrame([(1, None), (None, 1)], "x long, y long")
     b = spark.createDataFrame([(1, None), (1, None)], "x long, y long")
     assert publish.fingerprint(a) != publish.fingerprint(b)
+
+
+def test_publish_never_replaces_a_different_table(spark, scratch):
+    prefix = os.path.join(scratch, "published")
+    first = spark.createDataFrame([(1, 2, 3, 4)], RATINGS_SCHEMA)
+    other = spark.createDataFrame([(9, 9, 9, 9)], RATINGS_SCHEMA)
+    assert publish.publish_tables(spark, {"ratings": first}, prefix).first().ok
+    report = publish.publish_tables(spark, {"ratings": other}, prefix).first()
+    assert report.ok is False and report.rows is None
+    assert [tuple(r) for r in spark.read.parquet(os.path.join(prefix, "ratings")).collect()] == [(1, 2, 3, 4)]
