@@ -310,11 +310,14 @@ def fit_scaler(ratings: DataFrame, movies: DataFrame, users: DataFrame,
     wy = weighted_years(ratings, movies, users).select(
         F.coalesce(F.col("release_year").cast("double"), F.lit(state.median_year).cast("double")).alias("y"),
         F.col("w").cast("double").alias("w"),
-    ).where(F.col("y").isNotNull())
-    totals = wy.agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("s")).first()
-    n = totals["n"] or 0.0
-    mean = (totals["s"] / n) if n else None
-    spread = wy.agg(F.sum(F.col("w") * (F.col("y") - F.lit(mean)) ** 2).alias("ss")).first()["ss"] if n else None
+    ).where(F.col("y").isNotNull()).persist()  # one row per movie, read by two aggregates
+    try:
+        totals = wy.agg(F.sum("w").alias("n"), F.sum(F.col("w") * F.col("y")).alias("s")).first()
+        n = totals["n"] or 0.0
+        mean = (totals["s"] / n) if n else None
+        spread = wy.agg(F.sum(F.col("w") * (F.col("y") - F.lit(mean)) ** 2).alias("ss")).first()["ss"] if n else None
+    finally:
+        wy.unpersist()
     sd = (spread / n) ** 0.5 if n else None
     scale = sd if sd else 1.0
     spark = ratings.sparkSession
