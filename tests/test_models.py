@@ -7,7 +7,7 @@ import pytest
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
-from reelspark.config import GENRE_VOCABULARY, LOGISTIC_REGRESSION
+from reelspark.config import GENRE_VOCABULARY
 from reelspark.operators import runs
 from reelspark.plans import model_store, scoring, training
 from reelspark.sources import tables
@@ -129,4 +129,3 @@ def test_refresh_switches_version_between_batches(spark, trained, scratch):
 def test_scoring_fails_without_model(spark, scratch):
     with pytest.raises(RuntimeError, match="no registered model"):
         scoring.load_serving_model(spark, os.path.join(scratch, "no-runs"))
-    assert LOGISTIC_REGRESSION
