@@ -139,8 +139,13 @@ def predictions(model, df: DataFrame, encoders: list) -> DataFrame:
     )
 
 
-def fit_and_evaluate(prepared: PreparedSplit, model_type: str, params: dict | None = None) -> TrainedModel:
+def fit_and_evaluate(prepared: PreparedSplit, model_type: str, params: dict | None = None,
+                     seed: int = SEED) -> TrainedModel:
+    """Fit one model on the train side and evaluate it on the test side. The
+    model's random state is ``seed`` unless ``params`` names one."""
     resolved = resolve_params(model_type, params)
+    if "random_state" not in (params or {}):
+        resolved["random_state"] = seed
     train = model_input(prepared.train, prepared.encoders).select(model_store.MODEL_FEATURES, "label")
     # MLlib runs one task per input partition in every pass; a small written
     # table may have fewer partitions than the cluster has cores.
@@ -213,7 +218,7 @@ def train_and_evaluate(ratings: DataFrame, movies: DataFrame, users: DataFrame,
     started = dt.datetime.now(dt.timezone.utc)
     spark = ratings.sparkSession
     prepared = prepared or prepare_split(ratings, movies, users, f"{work}/data", test_share, seed)
-    trained = fit_and_evaluate(prepared, model_type, params)
+    trained = fit_and_evaluate(prepared, model_type, params, seed)
     return log_and_save(spark, trained, store or f"{work}/models", run_table or f"{work}/runs",
                         experiment_id, started, seed)
 

@@ -129,3 +129,12 @@ def test_refresh_switches_version_between_batches(spark, trained, scratch):
 def test_scoring_fails_without_model(spark, scratch):
     with pytest.raises(RuntimeError, match="no registered model"):
         scoring.load_serving_model(spark, os.path.join(scratch, "no-runs"))
+
+
+def test_seed_zero_is_honoured(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    r, m, u = tables.ratings(spark, data_dir), tables.movies(spark, data_dir), tables.users(spark, data_dir)
+    record = training.train_and_evaluate(r, m, u, scratch, seed=0)
+    assert record["random_state"] == 0 and record["params"]["random_state"] == "0"
+    logged = runs.read_run_table(spark, os.path.join(scratch, "runs")).first()
+    assert logged.random_state == 0 and logged.n_test == record["n_test"]
