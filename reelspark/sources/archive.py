@@ -61,9 +61,29 @@ def member_lines(lines: DataFrame, folders: DataFrame, name: str) -> DataFrame:
     )
 
 
+def dataset_lines(lines: DataFrame, folders: DataFrame, names=("u.data", "u.item", "u.user")) -> DataFrame:
+    """Lines of every member ``<folder><name>`` of each archive with a folder,
+    each (archive, member, line_no) once, with the member's base name in
+    ``name``: one join and one de-duplication for all members together."""
+    wanted = folders.where(F.col("found")).select(
+        "archive", "folder", F.explode(F.array(*[F.lit(n) for n in names])).alias("name")
+    ).select("archive", "name", F.concat(F.col("folder"), F.col("name")).alias("member"))
+    return (
+        lines.join(wanted, ["archive", "member"], "inner")
+        .dropDuplicates(["archive", "member", "line_no"])
+    )
+
+
 def _text(line: Column, charset: str) -> Column:
-    """Decode bytes and drop one trailing carriage return."""
-    return F.regexp_replace(F.decode(line, charset), r"\r\z", "")
+    """Decode bytes and drop one trailing carriage return.
+
+    Decoding never fails, so it is safe wherever Catalyst places it:
+    ISO-8859-1 maps every byte to one character (ASCII files are decoded the
+    same way, and a non-ASCII byte then fails the field checks), and UTF-8 is
+    read with a plain cast, which keeps malformed bytes out of any error.
+    """
+    text = line.cast("string") if charset == "UTF-8" else F.decode(line, "ISO-8859-1")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def _blank_to_null(c: Column) -> Column:
@@ -72,7 +92,7 @@ def _blank_to_null(c: Column) -> Column:
 
 def parse_ratings(member: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of ``u.data`` lines: four tab-separated runs of digits."""
-    parts = F.split(_text(F.col("line"), "US-ASCII"), "\t", -1)
+    parts = F.split(_text(F.col("line"), "ISO-8859-1"), "\t", -1)
     names = ["user_id", "movie_id", "rating", "ts"]
     typed = member.select(
         "archive", "member", "line_no", "line",
@@ -188,11 +208,14 @@ def load_dataset(lines: DataFrame, output: str) -> DataFrame:
     todo = folders.where(F.col("found")).join(
         _manifest(spark, output).select("archive"), "archive", "left_anti").checkpoint(eager=True)
     pending = lines.join(todo.select("archive"), "archive", "left_semi")
+    # The three members' lines, de-duplicated once and checkpointed: each
+    # table and the rejects are parsed from this copy, not from the input.
+    members = dataset_lines(pending, todo).checkpoint(eager=True)
 
     rejects = []
     for name, table in (("u.data", "ratings"), ("u.item", "movies"), ("u.user", "users")):
         parser = {"u.data": parse_ratings, "u.item": parse_movies, "u.user": parse_users}[name]
-        rows, bad = parser(member_lines(pending, todo, name))
+        rows, bad = parser(members.where(F.col("name") == name).drop("name"))
         rows.write.mode("error").partitionBy("archive").parquet(f"{output}/{table}/load={load}")
         rejects.append(bad)
     all_rejects = rejects[0].unionByName(rejects[1]).unionByName(rejects[2])
