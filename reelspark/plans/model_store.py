@@ -39,6 +39,12 @@ from reelspark.functions.genres import genre_bits_from_tags, genre_bits_to_indic
 from reelspark.operators.features import FeatureState
 
 MODEL_FEATURES = "model_features"
+
+# The request columns a saved model scores (its input signature).
+REQUEST_SIGNATURE = (
+    "user_id BIGINT, movie_id BIGINT, age BIGINT, gender STRING, occupation STRING, "
+    "genres ARRAY<STRING>, release_year BIGINT"
+)
 GENRE_BITS = "genre_bits"
 
 

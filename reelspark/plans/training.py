@@ -175,13 +175,27 @@ def metrics_table(spark: SparkSession, trained: TrainedModel) -> DataFrame:
     )
 
 
+def input_example(train: DataFrame) -> DataFrame:
+    """The first training row (by ts, user, movie, rating, then the rest),
+    kept with the model as an example of its input: a per-task top-1."""
+    order = [F.col(c).asc_nulls_first() for c in ["ts", "user_id", "movie_id", "rating"]]
+    rest = [F.col(c).asc_nulls_first() for c in train.columns if c not in ("ts", "user_id", "movie_id", "rating")]
+    return train.orderBy(*order, *rest).limit(1)
+
+
 def log_and_save(spark: SparkSession, trained: TrainedModel, store: str, run_table: str,
-                 experiment_id: str, started: dt.datetime, seed: int) -> dict:
-    """Save the model in a new folder, then append its run record (the
-    record is what registers the model, so it is written last)."""
+                 experiment_id: str, started: dt.datetime, seed: int,
+                 example: DataFrame | None = None) -> dict:
+    """Save the model in a new folder, with its input example and the schema
+    of the requests it scores, then append its run record (the record is
+    what registers the model, so it is written last)."""
     run_id = uuid.uuid4().hex
     path = model_store.model_folder(store, trained.model_type, run_id, started.date())
     model_store.save_model(model_store.bundle(trained.encoders, trained.model), path)
+    if example is not None:
+        example.write.mode("error").parquet(f"{path}/input_example")
+    spark.createDataFrame([(model_store.REQUEST_SIGNATURE,)], "signature string") \
+        .write.mode("error").json(f"{path}/signature")
     ended = dt.datetime.now(dt.timezone.utc)
     m = trained.metrics
     record = {
@@ -220,7 +234,7 @@ def train_and_evaluate(ratings: DataFrame, movies: DataFrame, users: DataFrame,
     prepared = prepared or prepare_split(ratings, movies, users, f"{work}/data", test_share, seed)
     trained = fit_and_evaluate(prepared, model_type, params, seed)
     return log_and_save(spark, trained, store or f"{work}/models", run_table or f"{work}/runs",
-                        experiment_id, started, seed)
+                        experiment_id, started, seed, input_example(prepared.train.drop("side")))
 
 
 def run_result(spark: SparkSession, record: dict) -> DataFrame:

@@ -47,6 +47,16 @@ def test_run_table_records_the_run(spark, trained):
     assert again.count() == 1
 
 
+def test_model_folder_keeps_example_and_signature(spark, trained):
+    uri = trained["record"]["model_uri"]
+    example = spark.read.parquet(os.path.join(uri, "input_example")).collect()
+    assert len(example) == 1
+    first = spark.read.parquet(os.path.join(trained["work"], "data", "split")).where("side = 'train'") \
+        .agg(F.min("ts")).first()[0]
+    assert example[0].ts == first
+    assert "genres ARRAY<STRING>" in spark.read.json(os.path.join(uri, "signature")).first().signature
+
+
 def test_unknown_model_type_fails_before_fitting(spark, trained):
     with pytest.raises(ValueError, match="unknown model_type"):
         training.train_and_evaluate(None, None, None, "/nonexistent", model_type="Perceptron")
