@@ -57,6 +57,13 @@ def test_model_folder_keeps_example_and_signature(spark, trained):
     assert "genres ARRAY<STRING>" in spark.read.json(os.path.join(uri, "signature")).first().signature
 
 
+def test_loaded_model_carries_its_fitted_state(spark, trained):
+    state = model_store.encoder_state(model_store.load_model(trained["record"]["model_uri"]))
+    assert state.feature_count() == trained["record"]["feature_count"]
+    assert state.scale > 0 and state.genders and state.ages == sorted(a for a in state.ages if a is not None) + (
+        [None] if None in state.ages else [])
+
+
 def test_unknown_model_type_fails_before_fitting(spark, trained):
     with pytest.raises(ValueError, match="unknown model_type"):
         training.train_and_evaluate(None, None, None, "/nonexistent", model_type="Perceptron")
