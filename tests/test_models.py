@@ -155,3 +155,17 @@ def test_seed_zero_is_honoured(spark, data_root, scratch):
     assert record["random_state"] == 0 and record["params"]["random_state"] == "0"
     logged = runs.read_run_table(spark, os.path.join(scratch, "runs")).first()
     assert logged.random_state == 0 and logged.n_test == record["n_test"]
+
+
+def test_batch_scores_follow_their_laws(spark, trained):
+    model, version = scoring.load_serving_model(spark, os.path.join(trained["work"], "runs"))
+    requests_table = tables.requests(spark, trained["data_dir"])
+    scored = scoring.score_batch(requests_table, model, version)
+    rows = scored.collect()
+    assert all(0.0 <= r.engagement_probability <= 1.0 for r in rows)
+    assert all(r.engagement_prediction == (1 if r.engagement_probability > 0.5 else 0) for r in rows)
+    assert {r.model_version for r in rows} == {version}
+    from reelspark.operators import requests as req
+
+    valid, rejects = req.split_requests(requests_table)
+    assert valid.count() + rejects.count() == requests_table.count() == len(rows) + rejects.count()
