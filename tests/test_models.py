@@ -169,3 +169,16 @@ def test_batch_scores_follow_their_laws(spark, trained):
 
     valid, rejects = req.split_requests(requests_table)
     assert valid.count() + rejects.count() == requests_table.count() == len(rows) + rejects.count()
+
+
+def test_cross_validation_laws(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    r, m, u = tables.ratings(spark, data_dir), tables.movies(spark, data_dir), tables.users(spark, data_dir)
+    folds = training.cross_validate(r, m, u, scratch).collect()
+    from reelspark.operators import features
+
+    n = features.build_training_table(r, m, u)[0].count()
+    assert sorted(f.fold for f in folds) == [1, 2, 3, 4, 5]
+    for f in folds:
+        assert f.n_train + f.n_test == n and f.n_test in (n // 5, -(-n // 5))
+        assert f.recall_score == pytest.approx(f.accuracy, abs=1e-12)
