@@ -182,3 +182,17 @@ def test_cross_validation_laws(spark, data_root, scratch):
     for f in folds:
         assert f.n_train + f.n_test == n and f.n_test in (n // 5, -(-n // 5))
         assert f.recall_score == pytest.approx(f.accuracy, abs=1e-12)
+
+
+def test_train_and_compare_laws(spark, data_root, scratch):
+    data_dir = os.path.join(data_root, "sf0.001")
+    r, m, u = tables.ratings(spark, data_dir), tables.movies(spark, data_dir), tables.users(spark, data_dir)
+    best = training.train_and_compare(r, m, u, scratch).collect()
+    logged = runs.read_run_table(spark, os.path.join(scratch, "runs")).collect()
+    assert len(best) == 1 and len(logged) == 2
+    assert {x.n_train for x in logged} == {logged[0].n_train} and {x.n_test for x in logged} == {logged[0].n_test}
+    top = max(x.f1_score for x in logged)
+    assert best[0].best_f1_score == top
+    winners = [x for x in logged if x.f1_score == top]
+    expected = next((x for x in winners if x.model_type == "RandomForestClassifier"), winners[0])
+    assert best[0].best_run_id == expected.run_id and best[0].best_model == expected.model_type
