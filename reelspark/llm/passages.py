@@ -21,11 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from reelspark.llm.frames import KEY, keyed
-from reelspark.llm.scan import VISIBLE, Words, run_hashes, slices
+from reelspark.llm.scan import VISIBLE, Words, mix, run_hashes, slices
 
 #: Windows that a task settles together.
 FLUSH = 2_000_000
 
+PACKED = ["bucket", "ids", "crcs", "counts", "gaps", "hashes"]
 PACKED_SCHEMA = "bucket int, ids binary, crcs binary, counts binary, gaps binary, hashes binary"
 
 
@@ -41,6 +42,33 @@ def pack_places(doc: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndar
     return doc[first], np.diff(first, append=len(doc)).astype(np.int32), gaps.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
 
 
+def pack_rows(to: np.ndarray, doc: np.ndarray, start: np.ndarray, ids: np.ndarray, crcs: np.ndarray, hashes: np.ndarray | None = None) -> list[tuple]:
+    """Windows packed into one row for each bucket in ``to``; ``ids`` and ``crcs``
+    name the documents that ``doc`` counts."""
+    by = np.lexsort((start, doc, to))
+    edges = np.append(np.flatnonzero(np.diff(to[by], prepend=-1)), len(by))
+    rows = []
+    for a, b in zip(edges[:-1], edges[1:]):
+        part = by[a:b]
+        docs, counts, gaps = pack_places(doc[part], start[part])
+        rows.append((int(to[part[0]]), ids[docs].tobytes(), crcs[docs].tobytes(), counts.tobytes(), gaps, b"" if hashes is None else hashes[part].tobytes()))
+    return rows
+
+
+def unpack_rows(group: pa.Table) -> list[tuple]:
+    """(ids, crcs, starts, hashes or None) of the windows of each packed row."""
+    found = []
+    for ids, crcs, counts, gaps, hashes in zip(*(group[c].to_pylist() for c in ("ids", "crcs", "counts", "gaps", "hashes"))):
+        counts = np.frombuffer(counts, np.int32)
+        places = [np.repeat(np.frombuffer(x, np.int64), counts) for x in (ids, crcs)]
+        found.append((*places, unpack_places(counts, gaps), np.frombuffer(hashes, np.uint64) if hashes else None))
+    return found
+
+
+def packed(rows: list[tuple]) -> list[pa.Array]:
+    return [pa.array([r[i] for r in rows], pa.int32() if i == 0 else pa.binary()) for i in range(6)]
+
+
 def unpack_places(counts: np.ndarray, gaps: bytes) -> np.ndarray:
     """Starts of the windows behind pack_places."""
     sums = np.cumsum(np.ascontiguousarray(np.frombuffer(gaps, np.uint8).reshape(4, -1).T).view("<u4")[:, 0], dtype=np.int64)
@@ -68,22 +96,10 @@ def window_packer(window: int, buckets: int):
         order, repeated = later(hashes, doc << np.int64(32) | starts)
         first = np.ones(len(order), bool)
         first[1:] = hashes[order][1:] != hashes[order][:-1]
-        bucket = (hashes % np.uint64(buckets)).astype(np.int64)
-        out = []
-        for chosen, settled in ((order[first], False), (order[repeated], True)):
-            to = np.full(len(chosen), flushed % buckets) if settled else bucket[chosen]
-            by = np.lexsort((starts[chosen], doc[chosen], to))
-            chosen, to = chosen[by], to[by]
-            edges = np.append(np.flatnonzero(np.diff(to, prepend=-1)), len(to))
-            for a, b in zip(edges[:-1], edges[1:]):
-                part = chosen[a:b]
-                docs, counts, gaps = pack_places(doc[part], starts[part])
-                held = known[docs]
-                out.append((int(to[a]), held["f0"].tobytes(), held["f1"].tobytes(), counts.tobytes(), gaps, b"" if settled else hashes[part].tobytes()))
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(c, pa.int32() if i == 0 else pa.binary()) for i, c in enumerate(zip(*out))],
-            ["bucket", "ids", "crcs", "counts", "gaps", "hashes"],
-        )
+        first, repeated = order[first], order[repeated]
+        rows = pack_rows((hashes[first] % np.uint64(buckets)).astype(np.int64), doc[first], starts[first], known["f0"], known["f1"], hashes[first])
+        rows += pack_rows(np.full(len(repeated), flushed % buckets), doc[repeated], starts[repeated], known["f0"], known["f1"])
+        yield pa.RecordBatch.from_arrays(packed(rows), PACKED)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts, size, docs, flushed = [], 0, 0, 0
@@ -104,39 +120,48 @@ def window_packer(window: int, buckets: int):
     return pack
 
 
-def settle_bucket(group: pa.Table) -> pa.Table:
-    """For the windows of one bucket: the documents and starts of all occurrences but the first."""
-    found = []
-    rows = group.to_pylist()
-    for row in rows:
-        counts = np.frombuffer(row["counts"], np.int32)
-        places = [np.repeat(np.frombuffer(row[c], np.int64), counts) for c in ("ids", "crcs")] + [unpack_places(counts, row["gaps"])]
-        found.append((*places, np.frombuffer(row["hashes"], np.uint64) if row["hashes"] else None))
-        row.clear()
-    settled = [f[:3] for f in found if f[3] is None]
-    if open_ := [f for f in found if f[3] is not None]:
-        ids, crcs, starts, hashes = (np.concatenate(x) for x in zip(*open_))
-        order = np.argsort(hashes)
-        same = hashes[order][1:] == hashes[order][:-1]
-        many = order[np.append(same, False) | np.insert(same, 0, False)]
-        ids, crcs, starts, hashes = ids[many], crcs[many], starts[many], hashes[many]
-        by = np.lexsort((starts, crcs, ids))
-        change = np.zeros(len(by), bool)
-        for x in (ids, crcs, starts):
-            change[1:] |= x[by][1:] != x[by][:-1]
-        place = np.empty(len(by), np.int64)
-        place[by] = np.cumsum(change)
-        order, repeated = later(hashes, place)
-        out = order[repeated]
-        settled.append((ids[out], crcs[out], starts[out]))
-    ids, crcs, starts = (np.concatenate(x) for x in zip(*settled))
+def bucket_settler(buckets: int):
+    def settle(group: pa.Table) -> pa.Table:
+        """For the windows of one bucket: all occurrences but the first, packed by
+        buckets of documents."""
+        found = unpack_rows(group)
+        settled = [f[:3] for f in found if f[3] is None]
+        if met := [f for f in found if f[3] is not None]:
+            ids, crcs, starts, hashes = (np.concatenate(x) for x in zip(*met))
+            order = np.argsort(hashes)
+            same = hashes[order][1:] == hashes[order][:-1]
+            many = order[np.append(same, False) | np.insert(same, 0, False)]
+            ids, crcs, starts, hashes = ids[many], crcs[many], starts[many], hashes[many]
+            order, repeated = later(hashes, number(ids, crcs, starts))
+            out = order[repeated]
+            settled.append((ids[out], crcs[out], starts[out]))
+        ids, crcs, starts = (np.concatenate(x) for x in zip(*settled))
+        to = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
+        doc = number(ids, crcs)
+        first = np.unique(doc, return_index=True)[1]
+        return pa.table(packed(pack_rows(to, doc, starts, ids[first], crcs[first])), PACKED)
+
+    return settle
+
+
+def number(*columns: np.ndarray) -> np.ndarray:
+    """The rank of each row among the distinct rows of some columns."""
+    by = np.lexsort(columns[::-1])
+    change = np.zeros(len(by), bool)
+    for x in columns:
+        change[1:] |= x[by][1:] != x[by][:-1]
+    rank = np.empty(len(by), np.int64)
+    rank[by] = np.cumsum(change)
+    return rank
+
+
+def gather_starts(group: pa.Table) -> pa.Table:
+    """One row for each document of a bucket: the starts of its repeated windows."""
+    ids, crcs, starts = (np.concatenate(x) for x in list(zip(*unpack_rows(group)))[:3])
     by = np.lexsort((starts, crcs, ids))
-    ids, crcs, starts = ids[by], crcs[by], starts[by]
-    new = np.ones(len(by), bool)
-    new[1:] = (ids[1:] != ids[:-1]) | (crcs[1:] != crcs[:-1])
-    first = np.flatnonzero(new)
-    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(by)), pa.int32()), pa.array(starts, pa.int32()))
-    return pa.table({"id": ids[first], "crc": crcs[first], "starts": lists})
+    first = np.unique(number(ids, crcs)[by], return_index=True)[1]
+    lists = pa.ListArray.from_arrays(pa.array(np.append(first, len(by)), pa.int32()), pa.array(starts[by], pa.int32()))
+    return pa.table({"id": ids[by][first], "crc": crcs[by][first], "starts": lists})
 
 
 def cut(texts: pa.Array, starts: pa.Array, window: int) -> pa.Array:
@@ -184,8 +209,8 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     buckets = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     removed = (
         rows.select(*KEY, "text").mapInArrow(window_packer(window, buckets), PACKED_SCHEMA)
-        .groupBy("bucket").applyInArrow(settle_bucket, "id long, crc long, starts array<int>")
-        .groupBy(*KEY).agg(F.flatten(F.collect_list("starts")).alias("starts"))
+        .groupBy("bucket").applyInArrow(bucket_settler(buckets), PACKED_SCHEMA)
+        .groupBy("bucket").applyInArrow(gather_starts, "id long, crc long, starts array<int>")
     )
 
     @F.arrow_udf("text string, n_words long, n_removed long")
