@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 
 from reelspark.llm.scan import mix
 
-#: Words segmented together, and words that a task remembers.
+#: Words segmented together, and words that a Python worker remembers.
 TOGETHER, REMEMBERED = 50_000, 400_000
 
 #: Texts whose new words are looked for together.
@@ -183,14 +183,16 @@ class Pieces:
         texts = iter(texts)
         while some := list(islice(texts, TEXTS)):
             split = [list(self.words(text)) if text else [] for text in some]
-            every = set().union(*split)
-            if len(self.known) > REMEMBERED:
-                self.known = {"": np.zeros(0, np.int32)}
-            new = [w for w in every if w not in self.known]
+            new = [w for w in set().union(*split) if w not in self.known]
+            fresh = {}
             for k in range(0, len(new), TOGETHER):
-                self.known.update(zip(new[k : k + TOGETHER], segment(new[k : k + TOGETHER])))
+                fresh.update(zip(new[k : k + TOGETHER], segment(new[k : k + TOGETHER])))
+            # Frequent words come early, so the first ones are those worth keeping.
+            if len(self.known) < REMEMBERED:
+                self.known |= fresh
+                fresh = {}
             for words in split:
-                yield np.concatenate([self.known[w] for w in words]) if words else np.zeros(0, np.int32)
+                yield np.concatenate([fresh[w] if w in fresh else self.known[w] for w in words]) if words else np.zeros(0, np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of some ids, without the space that encoding puts first."""

@@ -17,7 +17,9 @@ from __future__ import annotations
 import os
 import struct
 import uuid
+from array import array
 from collections.abc import Iterator, Sequence
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -32,8 +34,8 @@ from reelspark.llm.frames import NULL_ID
 #: Magic numbers of zstandard: a skippable frame, the seek table's frame, the end of a seek table.
 SKIPPABLE, SEEK_TABLE, SEEKABLE = 0x184D2A50, 0x184D2A5E, 0x8F92EAB1
 
-#: Words whose ids a task remembers.
-REMEMBERED = 400_000
+#: Words whose ids a Python worker remembers.
+REMEMBERED = 1_000_000
 
 #: Texts whose new words are encoded together.
 TEXTS = 500
@@ -67,14 +69,23 @@ class WordEncoder:
         """Ids of each text and the end id, as little-endian 32-bit integers."""
         for k in range(0, len(texts), TEXTS):
             split = [(text or "").replace("\n", " ").split(" ") for text in texts[k : k + TEXTS]]
-            every = set().union(*split)
-            if len(self.known) > REMEMBERED:
-                self.known = {"": b""}
-            new = [w for w in every if w not in self.known]
-            for word, encoding in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                self.known[word] = np.array(encoding.ids, "<u4").tobytes()
+            new = [w for w in set().union(*split) if w not in self.known]
+            found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
+            fresh = {word: array("I", encoding.ids).tobytes() for word, encoding in zip(new, found)}
+            # Frequent words come early, so the first ones are those worth keeping.
+            if len(self.known) < REMEMBERED:
+                self.known |= fresh
+                fresh = self.known
+            else:
+                fresh |= {w: self.known[w] for w in set().union(*split) - fresh.keys()}
             for words in split:
-                yield b"".join(map(self.known.__getitem__, words)) + self.end
+                yield b"".join(map(fresh.__getitem__, words)) + self.end
+
+
+@lru_cache(maxsize=1)
+def loaded(path: str, end_id: int) -> WordEncoder:
+    """The encoder with all words it has seen, kept by each Python worker between tasks."""
+    return WordEncoder(path, end_id)
 
 
 class TokenFileWriter:
@@ -140,7 +151,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         first = next((b for b in batches if b.num_rows), None)
         if first is None:
             return
-        encoder = WordEncoder(tokenizer, end_id)
+        encoder = loaded(tokenizer, end_id)
         part = TaskContext.get().partitionId()
         store, path = open_store(f"{folder}/part-{part:06d}-{uuid.uuid4().hex}.zst")
         with store.open_output_stream(path, compression=None) as out:
