@@ -54,8 +54,8 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id").dropna().distinct()
     # At most MAX_TRUSTED ids, so they can go to every task.
-    good = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED))
-    judged = quality.judge_quality(docs, docs.join(good, "doc_id", "left_semi"))
+    good = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("trusted", F.lit(True)))
+    judged = quality.judge_quality(docs.join(good, "doc_id", "left"))
     return judged.select(
         "record.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score",
     )

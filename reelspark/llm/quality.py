@@ -32,20 +32,21 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SPACES), lambda w: w != "")
 
 
-def gram_buckets(words: Column, buckets: int) -> Column:
-    """Buckets of a text's words and of its pairs of adjacent words, lower-cased."""
-    bucket = lambda *x: F.pmod(F.xxhash64(*x), F.lit(buckets)).cast("int")
-    return bind(
-        F.transform(words, F.lower),
-        lambda ws: F.concat(
-            F.transform(ws, lambda w: bucket(w)),
-            F.transform(F.slice(ws, 2, F.greatest(F.size(ws) - 1, F.lit(0))), lambda w, i: bucket(ws[i], w)),
-        ),
-    )
+def word_hashes(text: Column) -> Column:
+    return F.transform(words_of(text), lambda w: F.xxhash64(w))
+
+
+def gram_buckets(hashes: Column, buckets: int) -> Column:
+    """Buckets of a text's words and of its pairs of adjacent words, from the
+    hashes of its words; ``buckets`` is a power of two."""
+    bucket = lambda h: h.bitwiseAND(F.lit(buckets - 1)).cast("int")
+    later = F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0)))
+    return F.concat(F.transform(hashes, lambda h: bucket(h)), F.transform(later, lambda h, i: bucket(F.xxhash64(hashes[i], h))))
 
 
 def repeated_words(words: Column, window: int) -> Column:
-    """Number of words inside windows of words that occur twice or more."""
+    """Number of words inside windows of words that occur twice or more, from the
+    hashes of a text's words."""
     hashes = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.xxhash64(F.slice(words, i, window)))
     repeats = lambda placed: F.filter(
         placed,
@@ -59,7 +60,7 @@ def repeated_words(words: Column, window: int) -> Column:
     return F.when(F.size(words) > window, bind(hashes, count)).otherwise(F.lit(0).cast("long"))
 
 
-def log_ratios(docs: DataFrame, trusted: DataFrame, text_col: str, buckets: int) -> DataFrame:
+def log_ratios(docs: DataFrame, trusted_col: str, text_col: str, buckets: int) -> DataFrame:
     """One row, one column ``ratios``: for each bucket, the log of its count among
     the n-grams of the trusted texts over the count that its share among those of
     all texts would give.
@@ -67,12 +68,12 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, text_col: str, buckets: int)
     ``PRIOR`` is added to both counts, so rare n-grams say little. With no trusted
     texts all ratios are zero.
     """
-    grams = lambda df: df.select(F.explode(gram_buckets(words_of(df[text_col].cast("string")), buckets)).alias("bucket")).groupBy("bucket").count()
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
-    counts = (
-        every.join(grams(docs).withColumnRenamed("count", "raw"), "bucket", "left")
-        .join(grams(trusted).withColumnRenamed("count", "target"), "bucket", "left").fillna(0)
+    grams = bind(word_hashes(docs[text_col].cast("string")), lambda hs: gram_buckets(hs, buckets))
+    counted = docs.select(docs[trusted_col].alias("trusted"), F.explode(grams).alias("bucket")).groupBy("bucket").agg(
+        F.count("*").alias("raw"), F.count_if("trusted").alias("target"),
     )
+    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    counts = every.join(counted, "bucket", "left").fillna(0)
     table = F.array_sort(F.collect_list(F.struct("bucket", "raw", "target")))
     sums = counts.agg(table.alias("table"), F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
     expected = lambda x: x["raw"] * F.col("targets") / F.greatest("raws", F.lit(1))
@@ -81,18 +82,18 @@ def log_ratios(docs: DataFrame, trusted: DataFrame, text_col: str, buckets: int)
 
 
 def judge_quality(
-    docs: DataFrame, trusted: DataFrame, text_col: str = "text", buckets: int = 1 << 16, threshold: float = -0.15,
+    docs: DataFrame, trusted_col: str = "trusted", text_col: str = "text", buckets: int = 1 << 16, threshold: float = -0.15,
     min_words: int = 20, window: int = 8, max_repeated: float = 0.3,
 ) -> DataFrame:
     """One row per document: record, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, score (mean log ratio of its n-grams), kept.
 
-    ``trusted`` holds texts to imitate in a column of the same name. A document is
-    kept if it has ``min_words`` words, at most ``max_repeated`` of them inside
+    Rows where ``trusted_col`` is true hold the texts to imitate. A document is kept
+    if it has ``min_words`` words, at most ``max_repeated`` of them inside
     repeated windows, and a score of at least ``threshold``. Null and empty texts
     have no words, score zero and are not kept. Repeated rows are judged alike.
     """
-    ratios = log_ratios(docs, trusted, text_col, buckets).scalar()
+    ratios = log_ratios(docs, trusted_col, text_col, buckets).scalar()
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     mean = lambda grams: F.when(F.size(grams) > 0, F.aggregate(grams, F.lit(0.0), lambda s, b: s + F.get(F.col("ratios"), b)) / F.size(grams)).otherwise(0.0)
@@ -101,7 +102,7 @@ def judge_quality(
         (F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        bind(words_of(text), lambda ws: F.struct(
+        bind(word_hashes(text), lambda ws: F.struct(
             F.size(ws).cast("long").alias("n_words"), repeated_words(ws, window).alias("n_repeat_words"), gram_buckets(ws, buckets).alias("grams"),
         )).alias("w"),
         ratios.alias("ratios"),
