@@ -28,10 +28,23 @@ RUN_TABLE_SCHEMA = (
 )
 
 
+# The next number outside strings: whatever stands before it, whole strings
+# included, then the number.
+_NUMBER = r'\G((?:[^"0-9-]|"(?:[^"\\]|\\.)*+")*+)(-?[0-9][-+.0-9eE]*+)'
+
+
 def parse_params(params):
     """A params JSON object as a map from each top-level key to its value as
-    text: strings unquoted, numbers and booleans as written, null as null."""
-    return F.from_json(params, "map<string,string>")
+    text: strings unquoted, numbers and booleans as written, null as null.
+
+    A JSON reader would render 0.0001 as 1.0E-4, so numbers are quoted first.
+    Lists and objects keep the text that the reader gives them.
+    """
+    quoted = F.regexp_replace(params, _NUMBER, '$1"$2"')
+    plain = F.from_json(params, "map<string,string>")
+    return F.map_zip_with(
+        plain, F.from_json(quoted, "map<string,string>"), lambda k, read, written: F.when(read.rlike(r"^[\[{]"), read).otherwise(written)
+    )
 
 
 def as_run_records(runs: DataFrame) -> DataFrame:
