@@ -24,8 +24,8 @@ DATASET_FOLDERS = ["rset/", "rset/rset/"]
 
 MOVIE_FIELDS = ["movie_id", "title", "release_date", "video_release_date", "url"] + GENRE_FLAG_COLUMNS
 
-_DIGITS = r"^[0-9]+$"
-_INTEGER = r"^-?[0-9]+$"
+_DIGITS = r"^[0-9]+\z"
+_INTEGER = r"^-?[0-9]+\z"
 
 
 def scan_archive(lines: DataFrame) -> DataFrame:
@@ -110,18 +110,19 @@ def parse_ratings(member: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 def parse_movies(member: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of ``u.item`` lines: ISO-8859-1, pipe-separated, 24
-    fields (short lines padded with nulls), integer id and flags."""
+    fields, integer id and flags. Short lines are padded with nulls, an empty
+    field is null, and fields beyond the 24th are ignored."""
     parts = F.split(_text(F.col("line"), "ISO-8859-1"), r"\|", -1)
     fields = [_blank_to_null(F.get(parts, i)) for i in range(len(MOVIE_FIELDS))]
     flag_checks = [
-        (F.size(parts) <= i) | F.get(parts, i).rlike(_INTEGER)
+        (F.size(parts) <= i) | (F.get(parts, i) == "") | F.get(parts, i).try_cast("bigint").isNotNull() & F.get(parts, i).rlike(_INTEGER)
         for i in range(5, len(MOVIE_FIELDS))
     ]
     typed = member.select(
         "archive", "member", "line_no", "line",
         *[(f.try_cast("bigint") if n == "movie_id" or n in GENRE_FLAG_COLUMNS else f).alias(n)
           for f, n in zip(fields, MOVIE_FIELDS)],
-        (F.get(parts, 0).rlike(_INTEGER) & (F.size(parts) <= len(MOVIE_FIELDS))).alias("_shape"),
+        F.get(parts, 0).rlike(_INTEGER).alias("_shape"),
         F.array(*flag_checks).alias("_flags"),
     )
     ok = (F.col("_shape") & F.forall("_flags", lambda x: x) & F.col("movie_id").isNotNull())
@@ -187,8 +188,7 @@ def loaded_table(spark, output: str, table: str) -> DataFrame:
 
 def load_dataset(lines: DataFrame, output: str) -> DataFrame:
     """Parse every archive's dataset into typed ``ratings``, ``movies`` and
-    ``users`` tables plus ``rejects`` under ``output`` (partitioned by load
-    and archive), list archives without a dataset folder in ``failures``, and
+    ``users`` tables plus ``rejects`` under ``output`` (partitioned by load), list archives without a dataset folder in ``failures``, and
     return per-archive counts.
 
     Restartable without deleting anything: each run writes into new
@@ -216,10 +216,10 @@ def load_dataset(lines: DataFrame, output: str) -> DataFrame:
     for name, table in (("u.data", "ratings"), ("u.item", "movies"), ("u.user", "users")):
         parser = {"u.data": parse_ratings, "u.item": parse_movies, "u.user": parse_users}[name]
         rows, bad = parser(members.where(F.col("name") == name).drop("name"))
-        rows.write.mode("error").partitionBy("archive").parquet(f"{output}/{table}/load={load}")
+        rows.write.mode("error").parquet(f"{output}/{table}/load={load}")
         rejects.append(bad)
     all_rejects = rejects[0].unionByName(rejects[1]).unionByName(rejects[2])
-    all_rejects.write.mode("error").partitionBy("archive").parquet(f"{output}/rejects/load={load}")
+    all_rejects.write.mode("error").parquet(f"{output}/rejects/load={load}")
     todo.select("archive", F.lit(load).alias("load")).write.mode("append").parquet(f"{output}/loaded")
     return load_report(spark, output, folders)
 

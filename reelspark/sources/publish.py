@@ -31,7 +31,7 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], prefix: st
             source = fingerprint(df)
             existing = read_existing(spark, path, df.schema)
             if existing is None:
-                df.write.mode("error").parquet(path)
+                df.write.mode("append").parquet(path)  # nothing readable is there
                 existing = spark.read.schema(df.schema).parquet(path)
             copy = fingerprint(existing)
             report.append((name.lower(), copy[0], True) if copy == source else (name.lower(), None, False))

@@ -28,11 +28,10 @@ def fingerprint(df: DataFrame) -> tuple:
 
 
 def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The Parquet table at ``path`` read with ``schema``, or None when absent."""
+    """The Parquet table at ``path`` read with ``schema``, or None when no row is there."""
     try:
         df = spark.read.schema(schema).parquet(path)
-        df.limit(1).collect()
-        return df
+        return None if df.isEmpty() else df
     except AnalysisException:
         return None
 
@@ -46,5 +45,6 @@ def write_once(df: DataFrame, path: str) -> str:
         if fingerprint(existing) != fingerprint(df):
             raise FileExistsError(f"{path} already holds a different table; choose a new destination")
         return "kept"
-    df.write.mode("error").parquet(path)
+    # Nothing readable is there, but an interrupted write may have left its folder.
+    df.write.mode("append").parquet(path)
     return "written"
