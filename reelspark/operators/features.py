@@ -27,10 +27,6 @@ from reelspark.functions.dates import release_year
 from reelspark.functions.genres import genre_bits_from_flags, genre_flag_indicators, genre_indicators
 from reelspark.operators.prepare import RATING_COLUMNS, engagement, joined_rows, movie_years
 
-# Largest vocabulary accepted for one category column; the vocabularies become
-# literals of the encoding expressions, so they must stay small.
-MAX_VOCABULARY = 10_000
-
 
 @dataclass
 class FeatureState:
@@ -135,7 +131,8 @@ def fit_vocabulary(users: DataFrame) -> DataFrame:
 
 
 def collect_vocabularies(users: DataFrame) -> dict[str, list]:
-    """The fitted vocabularies as Python lists, ages as integers."""
+    """The fitted vocabularies as Python lists, ages as integers: part of the
+    fitted state, which is saved with every model."""
     rows = fit_vocabulary(users).collect()
     out: dict[str, list] = {column: [] for column, _ in CATEGORY_COLUMNS}
     for r in sorted(rows, key=lambda r: (r.feature, r.position)):
@@ -143,24 +140,34 @@ def collect_vocabularies(users: DataFrame) -> dict[str, list]:
         if r.feature == "age" and value is not None:
             value = int(value)
         out[r.feature].append(value)
-    for column, values in out.items():
-        if len(values) > MAX_VOCABULARY:
-            raise ValueError(f"{column} has {len(values)} categories; at most {MAX_VOCABULARY} are encoded")
     return out
 
 
-def category_block(value: Column, vocabulary: list) -> list[Column]:
+def category_position(value: Column, vocabulary: list) -> Column:
+    """Position of ``value`` in ``vocabulary`` (null matches a null entry); any
+    other value gets ``len(vocabulary)``.
+
+    The vocabulary is a single map constant, so plans don't grow with it.
+    """
+    k = len(vocabulary)
+    known = json.dumps({str(v): i for i, v in enumerate(vocabulary) if v is not None})
+    null_position = vocabulary.index(None) if None in vocabulary else k
+    found = F.try_element_at(F.from_json(F.lit(known), "map<string,int>"), value.cast("string"))
+    return F.when(value.isNull(), F.lit(null_position)).otherwise(F.coalesce(found, F.lit(k)))
+
+
+def category_block(value: Column, vocabulary: list) -> Column:
     """One 0.0/1.0 entry per vocabulary value, 1.0 where ``value`` equals it
     (null equals the null category); an unseen value gives all zeros."""
-    return [F.when(value.eqNullSafe(F.lit(v)), F.lit(1.0)).otherwise(F.lit(0.0)) for v in vocabulary]
+    k = len(vocabulary)
+    zeros = F.array_repeat(F.lit(0.0), k)
+    # A window of k entries over zeros with a single one in the middle.
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), F.lit(k + 1) - category_position(value, vocabulary), F.lit(k))
 
 
 def user_vector(state: FeatureState) -> Column:
     """Gender, age and occupation blocks over the fitted vocabularies."""
-    entries = []
-    for column, _ in CATEGORY_COLUMNS:
-        entries += category_block(F.col(column), state.vocabulary(column))
-    return F.array(*entries) if entries else F.array().cast("array<double>")
+    return F.concat(*[category_block(F.col(column), state.vocabulary(column)) for column, _ in CATEGORY_COLUMNS])
 
 
 def one_hot(users: DataFrame, state: FeatureState) -> DataFrame:
@@ -192,6 +199,11 @@ def assemble_features(users: DataFrame) -> DataFrame:
 
 # ---------------------------------------------------------------- training table
 
+def fit_median(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> FeatureState:
+    """State with the median year alone, for steps that encode no category."""
+    return FeatureState(median_year=impute_median(ratings, movies, users).first()["median_year"])
+
+
 def fit_state(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> FeatureState:
     """Fit the median year and the vocabularies (small jobs, small results)."""
     median = impute_median(ratings, movies, users).first()["median_year"]
@@ -202,6 +214,15 @@ def fit_state(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> Featur
     )
 
 
+def save_state(spark, state: FeatureState, path: str) -> None:
+    """Write the fitted state to the new folder ``path`` as one line of JSON."""
+    spark.createDataFrame([(state.to_json(),)], "value string").coalesce(1).write.text(path)
+
+
+def load_state(spark, path: str) -> FeatureState:
+    return FeatureState.from_json(spark.read.text(path).first()["value"])
+
+
 def movie_vector_table(movies: DataFrame, state: FeatureState) -> DataFrame:
     """``(movie_id, release_year, movie_vector)``: the median-filled year and
     the genre indicators, per movies row; rows whose year stays null drop."""
@@ -272,7 +293,7 @@ def build_training_table(ratings: DataFrame, movies: DataFrame, users: DataFrame
 def drop_incomplete(ratings: DataFrame, movies: DataFrame, users: DataFrame,
                     state: FeatureState | None = None) -> DataFrame:
     """Joined rows with the median-filled year, without rows lacking a year or label."""
-    state = state or fit_state(ratings, movies, users)
+    state = state or fit_median(ratings, movies, users)
     filled = joined_rows(ratings, movies, users).select(
         *RATING_COLUMNS,
         F.coalesce(F.col("release_year").cast("double"), F.lit(state.median_year).cast("double")).alias("release_year"),
@@ -306,7 +327,7 @@ def fit_scaler(ratings: DataFrame, movies: DataFrame, users: DataFrame,
                state: FeatureState | None = None) -> DataFrame:
     """Mean, population deviation and scale of the filled year over the
     training table, from per-movie join weights (no wide join needed)."""
-    state = state or fit_state(ratings, movies, users)
+    state = state or fit_median(ratings, movies, users)
     wy = weighted_years(ratings, movies, users).select(
         F.coalesce(F.col("release_year").cast("double"), F.lit(state.median_year).cast("double")).alias("y"),
         F.col("w").cast("double").alias("w"),

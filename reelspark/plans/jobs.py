@@ -91,7 +91,12 @@ def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def build_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    table, _ = features.build_training_table(*_rmu(spark, data_dir))
+    """The labelled feature table; the median and vocabularies it was encoded
+    with are saved as JSON in the shared folder, for scoring."""
+    from reelspark.config import new_work_folder
+
+    table, state = features.build_training_table(*_rmu(spark, data_dir))
+    features.save_state(spark, state, new_work_folder(spark, "training-state"))
     return table
 
 
@@ -118,7 +123,11 @@ def fitted_state(spark: SparkSession, data_dir: str) -> features.FeatureState:
 
 
 def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
-    return features.standardize(tables.movies(spark, data_dir), fitted_state(spark, data_dir))
+    r, m, u = _rmu(spark, data_dir)
+    state = features.fit_median(r, m, u)
+    scaler = features.fit_scaler(r, m, u, state).first()
+    state.mean, state.scale = float(scaler["mean"] or 0.0), float(scaler["scale"])
+    return features.standardize(m, state)
 
 
 def input_example(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -233,7 +242,13 @@ def current_model(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ requests
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    return requests.validate_requests(tables.requests(spark, data_dir))
+    """The valid requests; the others are written with the names of their faulty
+    fields to a rejects table in the shared folder."""
+    from reelspark.config import new_work_folder
+
+    valid, rejects = requests.split_requests(tables.requests(spark, data_dir))
+    rejects.write.parquet(new_work_folder(spark, "request-rejects"))
+    return valid
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -354,11 +369,13 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_with_winner(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train both model types, then score every request with the winner."""
+    """Train both model types, log them after the earlier runs, then score every
+    request with the winner under its version number."""
     from reelspark.config import new_work_folder
     from reelspark.plans import scoring, training
 
     work = new_work_folder(spark, "score-with-winner")
+    runs.append_runs(tables.runs(spark, data_dir), f"{work}/runs")
     best = training.train_and_compare(*_rmu(spark, data_dir), work).first()
     if best is None:
         raise RuntimeError("the experiment has no finished run to serve")
@@ -369,15 +386,24 @@ def score_with_winner(spark: SparkSession, data_dir: str) -> DataFrame:
 # ------------------------------------------------------------ ingest and publishing
 
 def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dataset folder of every archive; those without one are also written
+    to a failure list in the shared folder."""
+    from reelspark.config import new_work_folder
     from reelspark.sources import archive
 
-    return archive.scan_archive(tables.archive_lines(spark, data_dir))
+    found = archive.scan_archive(tables.archive_lines(spark, data_dir))
+    found.where(~F.col("found")).select("archive").write.parquet(new_work_folder(spark, "archive-failures"))
+    return found
 
 
 def _scan(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
+    """The rows of a member of every archive; malformed lines are written to a
+    rejects table in the shared folder."""
+    from reelspark.config import new_work_folder
     from reelspark.sources import archive
 
-    rows, _ = archive.scan_member(tables.archive_lines(spark, data_dir), member)
+    rows, rejects = archive.scan_member(tables.archive_lines(spark, data_dir), member)
+    rejects.write.parquet(new_work_folder(spark, "archive-rejects"))
     return rows
 
 
@@ -443,6 +469,7 @@ def score_stream_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelspark.streaming import scoring as streaming
 
     work = new_work_folder(spark, "score-stream-refresh")
+    runs.append_runs(tables.runs(spark, data_dir), f"{work}/runs")
     training.train_and_evaluate(*_rmu(spark, data_dir), work)
     streaming.score_stream_refresh(spark, data_dir, f"{work}/runs", f"{work}/scores",
                                    f"{work}/rejects", f"{work}/checkpoint",

@@ -31,12 +31,12 @@ from pyspark.ml.feature import OneHotEncoder, VectorAssembler, VectorSizeHint
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.param import Param, Params, TypeConverters
 from pyspark.ml.util import DefaultParamsReadable, DefaultParamsWritable
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.config import CATEGORY_COLUMNS, GENRE_VOCABULARY
 from reelspark.functions.genres import genre_bits_from_tags, genre_bits_to_indicators
-from reelspark.operators.features import FeatureState
+from reelspark.operators.features import FeatureState, category_position
 
 MODEL_FEATURES = "model_features"
 
@@ -59,19 +59,6 @@ class RequestAttributes(Transformer, DefaultParamsReadable, DefaultParamsWritabl
         return dataset.withColumn(GENRE_BITS, genre_bits_from_tags(F.col("genres")))
 
 
-def category_index(value: Column, vocabulary: list, kind: str) -> Column:
-    """Position of ``value`` in ``vocabulary`` (null matches a null entry);
-    any other value gets ``len(vocabulary)``."""
-    k = len(vocabulary)
-    pairs = [(v, i) for i, v in enumerate(vocabulary) if v is not None]
-    null_position = next((i for i, v in enumerate(vocabulary) if v is None), k)
-    found = F.lit(None).cast("int")
-    if pairs:
-        lookup = F.create_map(*[x for v, i in pairs for x in (F.lit(v).cast(kind), F.lit(i))])
-        found = F.try_element_at(lookup, value)
-    return F.when(value.isNull(), F.lit(null_position)).otherwise(F.coalesce(found, F.lit(k))).cast("double")
-
-
 class AttributeEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable):
     """Standardize the movie vector's year and index the category values."""
 
@@ -93,8 +80,7 @@ class AttributeEncoder(Transformer, DefaultParamsReadable, DefaultParamsWritable
         movie = F.concat(F.array(year), genre_bits_to_indicators(F.col(GENRE_BITS)))
         out = dataset.withColumn("_movie_vec", array_to_vector(movie))
         for column, _ in CATEGORY_COLUMNS:
-            kind = "bigint" if column == "age" else "string"
-            out = out.withColumn(f"_{column}_idx", category_index(F.col(column), st.vocabulary(column), kind))
+            out = out.withColumn(f"_{column}_idx", category_position(F.col(column), st.vocabulary(column)).cast("double"))
         return out
 
 

@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from reelspark.config import (
     DEFAULT_PARAMS, LOGISTIC_REGRESSION, MODEL_NAME, MODEL_TYPES, RANDOM_FOREST, SEED, TEST_SHARE,
 )
-from reelspark.functions.metrics import evaluate
+from reelspark.functions.metrics import confusion_counts, metric_columns
 from reelspark.operators import features as feat
 from reelspark.operators import runs as run_ops
 from reelspark.operators import splits
@@ -33,6 +33,10 @@ from reelspark.plans import model_store
 
 LABEL = "engagement"
 
+# Partitions of the rows that a model is fitted on.
+MIN_PARTITIONS = 16
+ROWS_PER_PARTITION = 250_000
+
 
 @dataclass
 class PreparedSplit:
@@ -146,21 +150,24 @@ def fit_and_evaluate(prepared: PreparedSplit, model_type: str, params: dict | No
     resolved = resolve_params(model_type, params)
     if "random_state" not in (params or {}):
         resolved["random_state"] = seed
-    train = model_input(prepared.train, prepared.encoders).select(model_store.MODEL_FEATURES, "label")
-    # MLlib runs one task per input partition in every pass; a small written
-    # table may have fewer partitions than the cluster has cores.
-    cores = train.sparkSession.sparkContext.defaultParallelism
-    if train.rdd.getNumPartitions() < cores:
-        train = train.repartition(cores)
+    # MLlib draws its bootstrap samples by partition and place. Rows are dealt by
+    # their content and sorted, into partitions that depend on their number alone,
+    # so a rerun fits the same model whatever the cluster or the files.
+    columns = [c for c in prepared.table.columns if c != "side"]
+    n_train = prepared.train.count()
+    partitions = max(MIN_PARTITIONS, -(-n_train // ROWS_PER_PARTITION))
+    dealt = prepared.train.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)
+    train = model_input(dealt, prepared.encoders).select(model_store.MODEL_FEATURES, "label")
     train = train.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        n_train = train.count()
         model = make_estimator(model_type, resolved, n_train).fit(train)
     finally:
         train.unpersist()
     scored = predictions(model, prepared.test, prepared.encoders)
-    metrics_row = evaluate(scored).first().asDict()
-    n_test = prepared.test.count()
+    counts = confusion_counts(scored)
+    scored_row = counts.select(F.expr("n00 + n01 + n10 + n11").alias("n"), *metric_columns()).first().asDict()
+    scored_rows, metrics_row = scored_row.pop("n"), scored_row
+    n_test = scored_rows
     return TrainedModel(model_type, resolved, model, prepared.state, prepared.encoders,
                         metrics_row, n_train, n_test)
 
@@ -255,11 +262,13 @@ def train_and_compare(ratings: DataFrame, movies: DataFrame, users: DataFrame, w
     params = params or {}
     prepared = prepare_split(ratings, movies, users, f"{work}/data", test_share, seed)
     store, table = f"{work}/models", f"{work}/runs"
-    for model_type in (LOGISTIC_REGRESSION, RANDOM_FOREST):
+    own = [
         train_and_evaluate(ratings, movies, users, work, model_type, params.get(model_type),
-                           test_share, seed, experiment_id, store, table, prepared)
+                           test_share, seed, experiment_id, store, table, prepared)["run_id"]
+        for model_type in (LOGISTIC_REGRESSION, RANDOM_FOREST)
+    ]
     spark = ratings.sparkSession
-    logged = run_ops.read_run_table(spark, table).where(F.col("experiment_id") == experiment_id)
+    logged = run_ops.read_run_table(spark, table).where(F.col("run_id").isin(own))
     return run_ops.select_best_model(logged).select("best_model", "best_run_id", "best_f1_score")
 
 
