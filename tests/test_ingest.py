@@ -95,3 +95,41 @@ def test_publish_never_replaces_a_different_table(spark, scratch):
     report = publish.publish_tables(spark, {"ratings": other}, prefix).first()
     assert report.ok is False and report.rows is None
     assert [tuple(r) for r in spark.read.parquet(os.path.join(prefix, "ratings")).collect()] == [(1, 2, 3, 4)]
+
+
+def test_ratings_digits_and_movie_fields(spark):
+    lines = (
+        lines_of("a.zip", "rset/u.data", [b"1\r\t2\t3\t4", b"1\t2\t3\t4\r\r", b"1\t2\t3\t4\r"])
+        + lines_of("a.zip", "rset/u.item", [b"1|Empty flag|||" + b"|" + b"|".join([b""] * 19), b"2|Extra field||||" + FLAGS.encode() + b"|more", b"3|Bad flag||||x"])
+    )
+    df = spark.createDataFrame(lines, ARCHIVE_LINES_SCHEMA)
+    rows, rejects = archive.scan_member(df, "u.data")
+    assert [r.line_no for r in rows.collect()] == [3] and sorted(r.line_no for r in rejects.collect()) == [1, 2]
+    rows, rejects = archive.scan_member(df, "u.item")
+    movies = {r.movie_id: r for r in rows.collect()}
+    assert sorted(movies) == [1, 2] and movies[1].action is None and movies[2].western == 1
+    assert [r.line_no for r in rejects.collect()] == [3]
+
+
+def test_publishing_after_an_interrupted_write(spark, scratch):
+    prefix = os.path.join(scratch, "published")
+    os.makedirs(os.path.join(prefix, "ratings", "_temporary", "0"))
+    table = spark.createDataFrame([(1, 2, 3, 4)], RATINGS_SCHEMA)
+    assert tuple(publish.publish_tables(spark, {"ratings": table}, prefix).first()) == ("ratings", 1, True)
+
+
+def test_fold_files(spark, scratch):
+    from reelspark.plans.fold_files import make_fold_files
+
+    rows = [(u, (u * 7 + t) % 11, 1 + t % 5, 1000 - t * 13 + u) for u in range(1, 5) for t in range(24)]
+    ratings = spark.createDataFrame(rows, RATINGS_SCHEMA)
+    first = {r.name: r.rows for r in make_fold_files(ratings, f"{scratch}/splits", f"{scratch}/tmp").collect()}
+    assert len(first) == 14
+    read = lambda name: [tuple(r) for r in spark.read.parquet(f"{scratch}/splits/{name}").collect()]
+    for name in ("u1", "u2", "u3", "u4", "u5", "ua", "ub"):
+        base, test = read(f"{name}.base"), read(f"{name}.test")
+        assert sorted(base + test) == sorted(rows) and (len(base), len(test)) == (first[f"{name}.base"], first[f"{name}.test"])
+    assert sorted(r for i in range(1, 6) for r in read(f"u{i}.test")) == sorted(rows)
+    assert len(read("ua.test")) == len(read("ub.test")) == 40
+    assert {r.name: r.rows for r in make_fold_files(ratings, f"{scratch}/splits", f"{scratch}/tmp").collect()} == first
+    assert sorted(read("u1.base") + read("u1.test")) == sorted(rows)
