@@ -57,7 +57,7 @@ class Pieces:
         self.surface = [b"" if special[i] else t.encode() for i, t in enumerate(self.texts)]
         for byte, i in self.bytes.items():
             self.surface[i] = bytes([byte])
-        self.known: dict[str, np.ndarray] = {"": np.zeros(0, np.int32)}
+        self.known: dict[str, bytes] = {"": b""}
         self.lines = not any("\n" in t for t in self.normal)
         if any(re.search("[^ ] ", t) for t in self.normal):
             raise ValueError("the model has pieces that reach across words")
@@ -186,13 +186,13 @@ class Pieces:
             new = [w for w in set().union(*split) if w not in self.known]
             fresh = {}
             for k in range(0, len(new), TOGETHER):
-                fresh.update(zip(new[k : k + TOGETHER], segment(new[k : k + TOGETHER])))
+                fresh.update(zip(new[k : k + TOGETHER], (ids.tobytes() for ids in segment(new[k : k + TOGETHER]))))
             # Frequent words come early, so the first ones are those worth keeping.
             if len(self.known) < REMEMBERED:
                 self.known |= fresh
                 fresh = {}
             for words in split:
-                yield np.concatenate([fresh[w] if w in fresh else self.known[w] for w in words]) if words else np.zeros(0, np.int32)
+                yield np.frombuffer(b"".join([fresh[w] if w in fresh else self.known[w] for w in words]), np.int32)
 
     def decode(self, ids: Iterable[int]) -> str:
         """Text of some ids, without the space that encoding puts first."""
