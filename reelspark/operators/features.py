@@ -67,13 +67,13 @@ def _text(value) -> str:
 
 def movie_join_weights(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """``(movie_id, w)``: how many joined rows each movie's ratings produce per
-    movies row, counting repeated user rows. Partial aggregation keeps the hot
-    movie from reaching one task with all its rows."""
-    user_rows = users.groupBy("user_id").agg(F.count("*").alias("_um"))
+    movies row, counting repeated user rows. Users are joined as they are, so a
+    heavy rater can be split, and partial aggregation keeps the hot movie from
+    reaching one task with all its rows."""
     return (
         ratings.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id")
-        .join(user_rows, "user_id", "inner")
-        .groupBy("movie_id").agg(F.sum("_um").alias("w"))
+        .join(users.select("user_id"), "user_id", "inner")
+        .groupBy("movie_id").agg(F.count("*").alias("w"))
     )
 
 

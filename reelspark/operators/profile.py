@@ -1,9 +1,9 @@
 """Row and distinct-key counts per stage of training-data preparation.
 
-The joined and training stages are profiled without materialising the join:
-each rating is matched to a per-movie and a per-user row multiplicity
-(dimension-sized tables), so one pass over two rating columns gives the joined
-row count (a sum of products) and the distinct keys present.
+The joined and training stages come from one aggregate over the join of three
+short columns. Movies and users are joined as they are, not counted per key first:
+Spark can split a hot movie or user only when no aggregate stands between the
+shuffle and the join.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelspark.operators.prepare import movie_years
+from reelspark.operators.prepare import joined_rows
 
 
 def _distinct(column: str, approx: bool, lg_k: int):
@@ -39,22 +39,12 @@ def dataset_profile(ratings: DataFrame, movies: DataFrame, users: DataFrame,
             (_distinct("movie_id", approx, lg_k).cast("bigint") if has_movies else null).alias("distinct_movies"),
         )
 
-    movie_rows = movie_years(movies).groupBy("movie_id").agg(
-        F.count("*").alias("_mm"),
-        F.count("release_year").alias("_mm_year"),
-    )
-    user_rows = users.groupBy("user_id").agg(F.count("*").alias("_um"))
-    matched = (
-        ratings.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id")
-        .join(movie_rows, "movie_id", "inner")
-        .join(user_rows, "user_id", "inner")
-    )
-    joined = matched.agg(
+    joined = joined_rows(ratings, movies, users).agg(
         F.lit("joined").alias("stage"),
-        F.coalesce(F.sum(F.col("_mm") * F.col("_um")), F.lit(0)).cast("bigint").alias("rows"),
+        F.count("*").cast("bigint").alias("rows"),
         _distinct("user_id", approx, lg_k).cast("bigint").alias("distinct_users"),
         _distinct("movie_id", approx, lg_k).cast("bigint").alias("distinct_movies"),
-        F.coalesce(F.sum(F.col("_mm_year") * F.col("_um")), F.lit(0)).alias("_with_year"),
+        F.count("release_year").alias("_with_year"),
     )
     # Training keeps every joined row unless no joined row has a year (then
     # the fill value is null and every row drops).

@@ -10,10 +10,15 @@ window per user puts the heaviest user in one task. Instead:
    keys are distinct now, so the ranges balance), and the sorted table is
    checkpointed to the shared checkpoint folder, which fixes its partitions
    and cuts lineage;
-3. one pass per partition computes the running weight inside the partition
-   (Arrow batches, a vectorised cumulative sum), a tiny aggregate gives each
-   partition's total, and their prefix sums - one row per partition - are
-   broadcast back as offsets.
+3. on the way into the checkpoint one pass over each sorted partition computes
+   the running weight inside it (Arrow batches, a vectorised cumulative sum);
+   a small aggregate then gives each partition's total, and their prefix sums -
+   one row per partition - are broadcast back as offsets.
+
+A rank within groups (a user's ratings, say) comes from the same pass: groups are
+contiguous in the order, so a row's rank in its group is its rank less that of the
+group's first row, and only a group that continues from an earlier partition has
+to look that up among the partition totals. No group ever meets in one task.
 
 Each distinct row then knows the rank of its first copy (``_lo``) and its
 number of copies (``_w``). :func:`expand_copies` turns such rows back into one
@@ -40,34 +45,47 @@ def weighted_distinct(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias(WEIGHT))
 
 
-def _running_weight(weight: str):
-    """Per-partition exclusive running sum of ``weight``.
+def _running_weight(weight: str, within: str | None):
+    """Per-partition exclusive running sum of ``weight`` (``_before``) and its
+    value at the first row of the current ``within`` group (``_group_before``).
 
     Defined as a closure so that it is shipped by value to the Python workers.
     """
 
     def run(batches):
+        import numpy as np
         import pyarrow as pa
-        import pyarrow.compute as pc
 
-        carried = 0
+        carried, group_before, previous = 0, 0, None
         for batch in batches:
-            w = batch.column(weight).cast(pa.int64())
-            inclusive = pc.cumulative_sum(w)
-            before = pc.add(pc.subtract(inclusive, w), pa.scalar(carried, pa.int64()))
-            if len(w):
-                carried += pc.sum(w).as_py()
-            yield batch.append_column("_before", before)
+            if not batch.num_rows:
+                continue
+            w = batch.column(weight).to_numpy(zero_copy_only=False).astype(np.int64)
+            before = carried + np.cumsum(w) - w
+            carried += int(w.sum())
+            starts = np.zeros(len(w), np.int64)
+            if within:
+                group = batch.column(within)
+                known = group.is_valid().to_numpy(zero_copy_only=False)
+                value = group.fill_null(0).to_numpy(zero_copy_only=False)
+                new = np.empty(len(w), bool)
+                new[0] = previous != (known[0], value[0])
+                new[1:] = (value[1:] != value[:-1]) | (known[1:] != known[:-1])
+                starts = np.maximum.accumulate(np.where(new, before, group_before))
+                group_before, previous = int(starts[-1]), (known[-1], value[-1])
+            yield batch.append_column("_before", pa.array(before)).append_column("_group_before", pa.array(starts))
 
     return run
 
 
-def exact_rank(df: DataFrame, order: list[Column], weight: str = WEIGHT,
-               rank: str = FIRST_RANK, total: str = "_n") -> DataFrame:
+def exact_rank(df: DataFrame, order: list[Column], weight: str = WEIGHT, rank: str = FIRST_RANK,
+               total: str = "_n", within: str | None = None) -> DataFrame:
     """Add ``rank`` (rank of the first copy, from 1) and ``total`` (all weight).
 
     ``df`` must be distinct in the order key and carry a positive integer
-    ``weight`` column; every other column passes through unchanged.
+    ``weight`` column; every other column passes through unchanged. With
+    ``within``, the integer column that leads the order (nulls first), ``rank``
+    restarts at 1 in each of its values.
     """
     spark = df.sparkSession
     shared_folder(spark)
@@ -75,26 +93,43 @@ def exact_rank(df: DataFrame, order: list[Column], weight: str = WEIGHT,
     # keeps the identities of its input, and plans that also read that input
     # (unions of settled and ranked rows) must not see the same identity twice.
     fresh = df.select(*[F.col(c).alias(c) for c in df.columns])
-    ordered = fresh.orderBy(*order).checkpoint(eager=True)
-    # The partition index is taken in the JVM right above the checkpoint scan,
-    # where it is the checkpoint's own partition number in key order.
-    numbered = ordered.withColumn("_pid", F.spark_partition_id())
-    schema = T.StructType(numbered.schema.fields + [T.StructField("_before", T.LongType(), False)])
-    ranked = numbered.mapInArrow(_running_weight(weight), schema)
-    totals = ranked.groupBy("_pid").agg(F.sum(weight).alias("_pw"))
-    everything = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    # Ranges are numbered in key order, and so are the tasks that sort them.
+    numbered = fresh.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    schema = T.StructType(numbered.schema.fields + [
+        T.StructField("_before", T.LongType(), False), T.StructField("_group_before", T.LongType(), False)])
+    ranked = numbered.mapInArrow(_running_weight(weight, within), schema).checkpoint(eager=True)
+
+    group = F.struct(F.col(within) if within else F.lit(0))
+    totals = ranked.groupBy("_pid").agg(
+        F.sum(weight).alias("_pw"), F.min(group).alias("_first"),
+        F.max(F.struct(group.alias("group"), "_group_before")).alias("_last"))
+    by_range = Window.orderBy("_pid")
+    earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
+    everything = by_range.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     offsets = totals.select(
-        "_pid",
+        "_pid", "_first", "_last",
         F.coalesce(F.sum("_pw").over(earlier), F.lit(0)).alias("_off"),
         F.sum("_pw").over(everything).alias(total),
+        F.coalesce(F.lag("_last.group").over(by_range) == F.col("_first"), F.lit(False)).alias("_continues"),
+    )
+    # Where the last group of a range began; null when it fills the whole range
+    # and began in an earlier one.
+    began = F.when(~F.col("_continues") | (F.col("_last.group") != F.col("_first")),
+                   F.col("_off") + F.col("_last._group_before"))
+    offsets = offsets.withColumn("_began", began).select(
+        "_pid", "_off", total,
+        F.when(F.col("_continues"), F.last("_began", ignorenulls=True).over(earlier))
+        .otherwise(F.col("_off")).alias("_first_before"),
     )
+    group_before = F.when(F.col("_group_before") == 0, F.col("_first_before")).otherwise(
+        F.col("_off") + F.col("_group_before"))
+    start = group_before if within else F.lit(0)
     # One offsets row per partition of the checkpoint: its size is bounded by
     # the partition count, never by the data.
     return (
         ranked.join(F.broadcast(offsets), "_pid", "inner")
-        .withColumn(rank, (F.col("_off") + F.col("_before") + 1).cast("bigint"))
-        .drop("_pid", "_before", "_off")
+        .withColumn(rank, (F.col("_off") + F.col("_before") + 1 - start).cast("bigint"))
+        .drop("_pid", "_before", "_group_before", "_off", "_first_before")
     )
 
 

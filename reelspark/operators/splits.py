@@ -248,13 +248,7 @@ def kfold_assign(df: DataFrame, order_columns: list[str], k: int = 5) -> DataFra
     rest = [c for c in columns if c not in order_columns]
     grouped = weighted_distinct(in_boundary, columns + ["_bucket"])
     order = [F.col("_bucket").asc()] + [F.col(c).asc_nulls_first() for c in order_columns + rest]
-    if boundary_rows <= EXACT_LIMIT:
-        # At most EXACT_LIMIT rows: one ordered window is cheaper than the
-        # distributed rank and stays within one task's memory.
-        running = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-        ranked = grouped.withColumn(FIRST_RANK, F.coalesce(F.sum(WEIGHT).over(running), F.lit(0)) + 1)
-    else:
-        ranked = exact_rank(grouped, order)
+    ranked = exact_rank(grouped, order)
     shift = F.lit(0).cast("bigint")
     for b, (bucket_start, rows_before) in boundary.items():
         shift = F.when(bucket_col == b, F.lit(bucket_start - 1 - rows_before)).otherwise(shift)
@@ -278,15 +272,13 @@ def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_tes
     first) and ``side``: ranks start..stop are test, capped overall at the
     first ``max_test`` candidates by ts, user, movie, rating when positive."""
     grouped = weighted_distinct(ratings.select(*RATING_COLUMNS), RATING_COLUMNS)
-    ranked = exact_rank(grouped, _rating_order(["user_id", "ts", "movie_id", "rating"]))
-    starts = ranked.groupBy("user_id").agg(F.min(FIRST_RANK).alias("_ustart"))
+    ranked = exact_rank(grouped, _rating_order(["user_id", "ts", "movie_id", "rating"]), rank="_ulo", within="user_id")
     w = F.col(WEIGHT)
     local = (
-        ranked.join(starts, "user_id", "inner")
-        .withColumn("_ulo", F.col(FIRST_RANK) - F.col("_ustart") + 1)
+        ranked
         .withColumn("_a", F.greatest(F.col("_ulo"), F.lit(start)))
         .withColumn("_cw", F.greatest(F.least(F.col("_ulo") + w - 1, F.lit(stop)) - F.col("_a") + 1, F.lit(0)))
-        .drop(FIRST_RANK, "_n", "_ustart")
+        .drop("_n")
     )
     if max_test > 0:
         candidates = local.where(F.col("_cw") > 0)

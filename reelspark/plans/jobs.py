@@ -419,11 +419,14 @@ def scan_users(spark: SparkSession, data_dir: str) -> DataFrame:
     return _scan(spark, data_dir, "u.user")
 
 
-def load_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_dataset(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Load every archive's dataset into typed tables below ``output``. A run that
+    names the folder of an earlier one loads only the archives still missing
+    there; without a name the tables go to a new folder."""
     from reelspark.config import new_work_folder
     from reelspark.sources import archive
 
-    return archive.load_dataset(tables.archive_lines(spark, data_dir), new_work_folder(spark, "dataset"))
+    return archive.load_dataset(tables.archive_lines(spark, data_dir), output or new_work_folder(spark, "dataset"))
 
 
 def publish_tables(spark: SparkSession, data_dir: str) -> DataFrame:

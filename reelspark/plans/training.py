@@ -279,7 +279,7 @@ def cross_validate(ratings: DataFrame, movies: DataFrame, users: DataFrame, work
     evaluated on it."""
     spark = ratings.sparkSession
     state = feat.fit_state(ratings, movies, users)
-    rows = feat.training_rows(ratings, movies, users, state)
+    rows = write_table(feat.training_rows(ratings, movies, users, state), f"{work}/rows")
     folds = write_table(splits.kfold_assign(rows, ["ts", "user_id", "movie_id", "rating"], k), f"{work}/folds")
     resolved = resolve_params(LOGISTIC_REGRESSION, params)
     results = []

@@ -32,19 +32,20 @@ from reelspark.sources.tables import REQUESTS_SCHEMA
 
 
 def request_stream(spark: SparkSession, source: str, file_pattern: str = "*.parquet",
-                   max_files_per_trigger: int = 1) -> DataFrame:
-    """Requests arriving as Parquet files in ``source`` matching ``file_pattern``."""
-    return (
-        spark.readStream.schema(REQUESTS_SCHEMA)
-        .option("pathGlobFilter", file_pattern)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(source)
-    )
+                   max_files_per_trigger: int | None = None) -> DataFrame:
+    """Requests arriving as Parquet files in ``source`` matching ``file_pattern``.
+
+    A micro-batch takes every file that is waiting, or at most
+    ``max_files_per_trigger`` of them when given."""
+    reader = spark.readStream.schema(REQUESTS_SCHEMA).option("pathGlobFilter", file_pattern)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(source)
 
 
 def score_stream(spark: SparkSession, source: str, model: PipelineModel, version: str,
                  output: str, rejects: str, checkpoint: str, file_pattern: str = "*.parquet",
-                 max_files_per_trigger: int = 1, until_caught_up: bool = True):
+                 max_files_per_trigger: int | None = None, until_caught_up: bool = True):
     """Score the request stream with one model loaded at start.
 
     With ``until_caught_up`` the queries process everything available and
@@ -84,7 +85,7 @@ def _commits(spark: SparkSession, output: str) -> DataFrame:
 
 def score_stream_refresh(spark: SparkSession, source: str, run_table: str, output: str,
                          rejects: str, checkpoint: str, model_name: str = MODEL_NAME,
-                         file_pattern: str = "*.parquet", max_files_per_trigger: int = 1,
+                         file_pattern: str = "*.parquet", max_files_per_trigger: int | None = None,
                          until_caught_up: bool = True):
     """Score the request stream, switching to a newer registered version of
     ``model_name`` between micro-batches without a restart.

@@ -6,7 +6,9 @@ import io
 
 import pytest
 
+from reelspark.operators import features, profile
 from reelspark.plans import jobs
+from reelspark.sources import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -33,3 +35,23 @@ def test_filters_and_columns_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<user_id:bigint,movie_id:bigint,rating:bigint,ts:bigint>" in plan
     profile_plan = plan_of(jobs.dataset_profile(spark, sf001))
     assert "struct<user_id:bigint,movie_id:bigint>" in profile_plan
+
+
+@pytest.mark.parametrize("step", [profile.dataset_profile, features.impute_median])
+def test_hot_movies_and_heavy_users_are_split(spark, sf001, step):
+    settings = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1b",
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "0.5",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b",
+    }
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        ratings = tables.ratings(spark, sf001).repartition(16)  # a split needs several map outputs
+        df = step(ratings, tables.movies(spark, sf001), tables.users(spark, sf001))
+        df.collect()
+        assert "skew=true" in df._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key in settings:
+            spark.conf.unset(key)

@@ -77,6 +77,18 @@ def test_per_user_holdout_matches_brute_force(spark, start, stop, cap):
             assert start <= r.user_rank <= stop
 
 
+def test_ranks_of_users_that_span_partitions(spark):
+    rows = [(u, m, 3, m) for u, n in ((None, 40), (1, 300), (2, 1), (3, 1), (4, 200), (9, 2)) for m in range(n)]
+    df = spark.createDataFrame(rows, RATINGS_SCHEMA)
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        out = splits.per_user_holdout(df, 1, 10).collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert Counter((r.user_id, r.movie_id, r.user_rank, r.side) for r in out) == Counter(
+        (u, m, m + 1, "test" if m < 10 else "train") for u, m, _, _ in rows)
+
+
 def test_sort_split_positions(spark):
     rows = made_up_ratings()
     df = spark.createDataFrame(rows, RATINGS_SCHEMA)
