@@ -84,6 +84,19 @@ def mixtures(words: np.ndarray, first: np.ndarray, allowed: np.ndarray, rounds:
         share = per_text(joint / total[:, None], first) / n
 
 
+def word_logs(model: LanguageModel, data: np.ndarray, words: Words, step: int = 1 << 14) -> np.ndarray:
+    """Log-likelihood of each word under each language, found for ``step`` words
+    at a time: a long text takes no more memory for its trigrams than a short one."""
+    grams = trigrams(data)
+    logs = np.empty((len(words.starts), len(model.names)), np.float32)
+    for i in range(0, len(logs), step):
+        starts, ends = words.starts[i : i + step], words.ends[i : i + step]
+        sums = np.zeros((ends[-1] - starts[0] + 1, len(model.names)))
+        np.cumsum(model.logs[grams[starts[0] : ends[-1]]], 0, np.float64, sums[1:])
+        logs[i : i + step] = sums[ends - starts[0]] - sums[starts - starts[0]]
+    return logs
+
+
 def detect(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """For each text: index of its main language, its proportion, number of languages."""
     best, score, number = (np.zeros(len(texts), t) for t in (np.int64, np.float64, np.int64))
@@ -91,10 +104,8 @@ def detect(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[np.nd
         words = Words(data, offsets, LETTERS)
         if not len(words.starts):
             continue
-        logs = np.zeros((len(data) + 1, len(model.names)))
-        np.cumsum(model.logs[trigrams(data)], 0, np.float64, logs[1:])
-        logs = logs[words.ends] - logs[words.starts]
-        likely = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -60)).astype(np.float32)
+        logs = word_logs(model, data, words)
+        likely = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -60))
         free, _ = mixtures(likely, words.first, np.ones((end - row, len(model.names))), 6)
         rank = np.argsort(np.argsort(-free, 1, kind="stable"), 1)
         top = np.full(end - row, -np.inf)
