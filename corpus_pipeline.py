@@ -47,8 +47,7 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of each document, and whether they decode to its text."""
     model = jobs.tokenizer("piece_bpe_32k.model")
-    text = F.translate(F.coalesce("record.text", F.lit("")), "▁", " ")
-    return pieces.encode_pieces(docs, model).select("record.doc_id", "ids", (pieces.decode_pieces(F.col("ids"), model) == text).alias("decoded"))
+    return pieces.encode_pieces(docs, model, verify=True).select("record.doc_id", "ids", "decoded")
 
 
 STAGES = [

@@ -98,12 +98,8 @@ def sentence_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document as SentencePiece ids, and whether decoding gives its text back."""
     model = tokenizer("piece_bpe_32k.model")
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    encoded = pieces.encode_pieces(docs, model)
-    text = F.translate(F.coalesce("record.text", F.lit("")), "▁", " ")
-    return encoded.select(
-        "record.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids",
-        (pieces.decode_pieces(F.col("ids"), model) == text).alias("decoded"),
-    )
+    encoded = pieces.encode_pieces(docs, model, verify=True)
+    return encoded.select("record.doc_id", F.size("ids").cast("long").alias("n_pieces"), "ids", "decoded")
 
 
 def near_copy_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from reelspark.llm.scan import mix
 
 #: Words segmented together, and words that a Python worker remembers.
-TOGETHER, REMEMBERED = 50_000, 400_000
+TOGETHER, REMEMBERED = 20_000, 200_000
 
 #: Texts whose new words are looked for together.
 TEXTS = 500
@@ -208,19 +208,27 @@ def substring_hashes(chars: np.ndarray, longest: int | None = None) -> list[np.n
     return out
 
 
-def encode_pieces(docs: DataFrame, model: str, text_col: str = "text") -> DataFrame:
+def encode_pieces(docs: DataFrame, model: str, text_col: str = "text", verify: bool = False) -> DataFrame:
     """One row per document: record, ids (of the SentencePiece model at path ``model``).
 
-    Null and empty texts have no ids.
+    Null and empty texts have no ids. With ``verify`` the ids are decoded again where
+    they are made, and ``decoded`` says whether that gives the text back.
     """
 
-    @F.arrow_udf("array<int>")
+    @F.arrow_udf("ids array<int>, decoded boolean")
     def encode(texts: pa.Array) -> pa.Array:
-        ids = list(loaded(model).encode(texts.to_pylist()))
+        pieces, ids, decoded = loaded(model), [], []
+        for k in range(0, len(texts), TEXTS):
+            some = [text or "" for text in texts[k : k + TEXTS].to_pylist()]
+            for text, own in zip(some, pieces.encode(some)):
+                ids.append(own)
+                decoded.append(pieces.decode(own.tolist()) == text.replace("▁", " ") if verify else None)
         offsets = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
-        return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32)))
+        flat = pa.array(np.concatenate(ids) if ids else np.zeros(0, np.int32))
+        return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(offsets), flat), pa.array(decoded, pa.bool_())], ["ids", "decoded"])
 
-    return docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"), encode(docs[text_col].cast("string")).alias("ids"))
+    rows = docs.select(F.struct(*[docs[c] for c in docs.columns]).alias("record"), encode(docs[text_col].cast("string")).alias("found"))
+    return rows.select("record", "found.ids", *(["found.decoded"] if verify else []))
 
 
 def decode_pieces(ids: Column, model: str) -> Column:

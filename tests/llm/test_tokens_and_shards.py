@@ -63,7 +63,8 @@ def test_pieces_equal_the_library_and_decode_to_the_text(spark, tokenizers_folde
 
     path = os.path.join(tokenizers_folder, "piece_bpe_32k.model")
     library = SentencePieceProcessor(model_file=path)
-    found = pieces.encode_pieces(odd_documents(spark), path)
+    found = pieces.encode_pieces(odd_documents(spark), path, verify=True)
+    assert found.where("not decoded or decoded is null").count() == 0
     for r in found.select("record", "ids", pieces.decode_pieces(found["ids"], path).alias("back")).collect():
         assert r.ids == library.encode(r.record.text or "")
         assert r.back == (r.record.text or "")
