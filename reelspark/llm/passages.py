@@ -24,7 +24,7 @@ from reelspark.llm.frames import KEY, keyed
 from reelspark.llm.scan import VISIBLE, Words, mix, run_hashes, slices
 
 #: Windows that a task settles together.
-FLUSH = 2_000_000
+FLUSH = 1_000_000
 
 PACKED = ["bucket", "ids", "crcs", "counts", "gaps", "hashes"]
 PACKED_SCHEMA = "bucket int, ids binary, crcs binary, counts binary, gaps binary, hashes binary"
@@ -89,6 +89,7 @@ def later(hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray
 def window_packer(window: int, buckets: int):
     def flush(parts: list[tuple], flushed: int) -> Iterator[pa.RecordBatch]:
         ids, crcs, rows, starts, hashes = (np.concatenate(x) for x in zip(*parts))
+        parts.clear()
         if not len(hashes):
             return
         known, doc = np.unique(np.rec.fromarrays([ids, crcs]), return_inverse=True)
