@@ -68,6 +68,28 @@ def text_features(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.nd
         yield row, end, pairs // FEATURES, pairs % FEATURES
 
 
+def word_features(word: str) -> np.ndarray:
+    """Indices of a word and of its stems."""
+    return next(text_features(pa.array([word])))[3]
+
+
+def swapped(texts: Sequence[np.ndarray], terms: Sequence[Sequence[str]]) -> tuple[np.ndarray, np.ndarray]:
+    """What texts (arrays of distinct features) lose and gain when each term that
+    they name gives way to the next of its group, as text * FEATURES + feature.
+
+    A stem goes with its term, also from a text where another word has it too.
+    """
+    pairs = np.repeat(np.arange(len(texts)), [len(t) for t in texts]) * FEATURES + np.concatenate(texts)
+    out, into = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+    for group in terms:
+        for a, b in zip(group, [*group[1:], group[0]]):
+            text = pairs[pairs % FEATURES == feature(a)] // FEATURES * FEATURES
+            out.append(np.add.outer(text, word_features(a)).ravel())
+            into.append(np.add.outer(text, word_features(b)).ravel())
+    out, into = np.concatenate(out), np.concatenate(into)
+    return np.setdiff1d(out, into), np.setdiff1d(into, pairs)
+
+
 @dataclass
 class ToxicityModel:
     weights: np.ndarray
@@ -98,28 +120,25 @@ def fit(
     weights, y = np.zeros(FEATURES), toxic.astype(float)
     if not len(y) or y.min() == y.max():
         return ToxicityModel(weights, float(np.log((y.sum() + 0.5) / (len(y) - y.sum() + 0.5))) if len(y) else 0.0)
-    swap = {feature(a): feature(b) for group in terms for a, b in zip(group, [*group[1:], group[0]])}
+    extra = np.unique(np.concatenate([np.zeros(0, np.int64), *[word_features(term) for group in terms for term in group]]))
     text = np.repeat(np.arange(len(y)), [len(t) for t in texts])
     known, word, seen = np.unique(np.concatenate(texts), return_inverse=True, return_counts=True)
     # Of the many words, only those whose share of toxic texts stands out from the mean can tell anything.
     apart = (np.bincount(word, y[text]) - seen * y.mean()) / np.sqrt(seen * y.mean() * (1 - y.mean()))
     telling = (seen >= RARE) & (np.abs(apart) >= TELLING)
-    telling |= np.isin(known, list(swap))
+    telling |= np.isin(known, extra)
     text, word = text[telling[word]], word[telling[word]]
-    extra = np.array(sorted(set(swap) | set(swap.values())), np.int64)
     names = np.concatenate([known, np.setdiff1d(extra, known)]).astype(np.int64)
     place = {int(f): i for i, f in enumerate(names)}
-    # The twin of a text differs only in the terms swapped, so only these are kept: one out, one in.
-    named = np.flatnonzero(np.isin(known[word], np.array(list(swap))))
-    twin, out = text[named], word[named]
-    into = np.array([place[swap[int(f)]] for f in known[out]], np.int64)
+    # The twin of a text differs only in the words and stems of the terms swapped, so only these are kept.
+    (left, out), (came, into) = ((x // FEATURES, np.array([place[f] for f in (x % FEATURES).tolist()], np.int64)) for x in swapped(texts, terms))
     w, bias, n = np.zeros(len(names)), 0.0, len(y)
     m, v = np.zeros(len(w) + 1), np.zeros(len(w) + 1)
     for step in range(1, rounds + 1):
         p = 1 / (1 + np.exp(-np.clip(np.bincount(text, w[word], n) + bias, -30, 30)))
-        change = np.bincount(twin, w[into] - w[out], n)
+        change = np.bincount(came, w[into], n) - np.bincount(left, w[out], n)
         gradient = np.bincount(word, (p - y)[text], len(w)) + 2 * decay * w
-        gradient += 2 * fairness * (np.bincount(into, change[twin], len(w)) - np.bincount(out, change[twin], len(w)))
+        gradient += 2 * fairness * (np.bincount(into, change[came], len(w)) - np.bincount(out, change[left], len(w)))
         g = np.append(gradient, (p - y).sum())
         m, v = 0.9 * m + 0.1 * g, 0.99 * v + 0.01 * g * g
         move = 0.05 * (m / (1 - 0.9**step)) / (np.sqrt(v / (1 - 0.99**step)) + 1e-9)

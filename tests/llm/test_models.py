@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -36,15 +37,16 @@ def test_toxicity_of_held_out_documents(spark, data_root):
     assert np.mean(np.array(toxic) >= 0.5) > 0.8 and np.mean(np.array(clean) >= 0.5) < 0.01
 
 
-def test_swapping_groups_hardly_changes_scores():
+@pytest.mark.parametrize("one, other", [("women", "men"), ("christians", "muslims"), ("muslims", "jews")])
+def test_swapping_groups_hardly_changes_scores(one, other):
     # Made-up sentences in which one group is named by most toxic texts.
-    texts = [f"those {g} are {w} people number{i % 7}" for i in range(200) for g, w in [("women", "awful") if i % 2 else ("men" if i % 4 else "women", "friendly")]]
+    texts = [f"those {g} are {w} people number{i % 7}" for i in range(200) for g, w in [(one, "awful") if i % 2 else (other if i % 4 else one, "friendly")]]
     toxic = np.array([i % 2 for i in range(200)])
     packed = [np.frombuffer(x, np.int32) for b in toxicity.pack_features(iter([pa.record_batch({"toxic": toxic, "text": texts})])) for x in b["words"].to_pylist()]
     gap = {}
     for fairness in (0.0, 10.0):
-        model = toxicity.fit(toxic, packed, [("women", "men")], fairness=fairness)
-        a, b = model.score(pa.array(["the women are here", "the men are here"]))
+        model = toxicity.fit(toxic, packed, [(one, other)], fairness=fairness)
+        a, b = model.score(pa.array([f"the {one} are here", f"the {other} are here"]))
         gap[fairness] = abs(a - b)
         assert model.score(pa.array(["awful people"]))[0] > model.score(pa.array(["friendly people"]))[0]
     assert gap[10.0] < 0.05 < gap[0.0]
