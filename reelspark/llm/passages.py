@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -86,6 +87,13 @@ def later(hashes: np.ndarray, place: np.ndarray) -> tuple[np.ndarray, np.ndarray
     return order, sorted_place != sorted_place[np.flatnonzero(new)][np.cumsum(new) - 1] if len(order) else new
 
 
+def spread(task: int, flushed: int, buckets: int) -> int:
+    """A bucket for what a task settles in one go. Tasks start a golden section of
+    all buckets apart and go on one by one, so few or many of both fill the buckets
+    evenly; a task that runs again chooses the same ones."""
+    return (int(task * 0.6180339887498949 % 1 * buckets) + flushed) % buckets
+
+
 def window_packer(window: int, buckets: int):
     def flush(parts: list[tuple], flushed: int) -> Iterator[pa.RecordBatch]:
         ids, crcs, rows, starts, hashes = (np.concatenate(x) for x in zip(*parts))
@@ -99,7 +107,7 @@ def window_packer(window: int, buckets: int):
         first[1:] = hashes[order][1:] != hashes[order][:-1]
         first, repeated = order[first], order[repeated]
         rows = pack_rows((hashes[first] % np.uint64(buckets)).astype(np.int64), doc[first], starts[first], known["f0"], known["f1"], hashes[first])
-        rows += pack_rows(np.full(len(repeated), flushed % buckets), doc[repeated], starts[repeated], known["f0"], known["f1"])
+        rows += pack_rows(np.full(len(repeated), spread(TaskContext.get().partitionId(), flushed, buckets)), doc[repeated], starts[repeated], known["f0"], known["f1"])
         yield pa.RecordBatch.from_arrays(packed(rows), PACKED)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

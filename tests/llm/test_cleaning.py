@@ -151,6 +151,19 @@ def test_no_documents(spark):
     assert [r.n_hit for r in decontamination.find_contamination(odd_documents(spark), items.limit(0)).collect()] == [0] * 24
 
 
+def test_repeats_within_tasks_meet_in_many_buckets(spark):
+    text = " ".join(f"w{i}" for i in range(30))
+    rows = spark.range(0, 64, 1, 8).select("id", F.col("id").alias("crc"), F.lit(text).alias("text"))
+    packed = rows.mapInArrow(passages.window_packer(20, 8), passages.PACKED_SCHEMA).where("length(hashes) = 0")
+    assert packed.count() == 8 and packed.select("bucket").distinct().count() >= 6
+
+
+@pytest.mark.parametrize("tasks, flushes", [(1000, 1), (1000, 20), (20, 20), (6, 300)])
+def test_buckets_of_repeats_fill_evenly(tasks, flushes):
+    filled = Counter(passages.spread(t, f, 200) for t in range(tasks) for f in range(flushes))
+    assert max(filled.values()) <= 2 + 1.5 * tasks * flushes / 200
+
+
 def test_cut_keeps_the_white_space_of_what_stays():
     texts = pa.array([" a b\n c  d ", "", "x y"])
     starts = pa.array([[1], None, [0]], pa.list_(pa.int32()))
