@@ -83,7 +83,7 @@ def language_mixtures(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
     model = languages.learn_languages(docs.where(~frames.held_out(F.col("doc_id"))))
     found = languages.identify_languages(docs.select("doc_id", "text"), model)
-    return found.select("record.doc_id", frames.held_out(F.col("record.doc_id")).alias("held_out"), "lang_pred", "score", "n_langs")
+    return found.select("record.doc_id", frames.held_out(F.col("record.doc_id")).alias("held_out"), "lang_pred", "score", "n_langs", "langs")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

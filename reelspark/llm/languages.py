@@ -24,9 +24,6 @@ BUCKETS = 1 << 15
 LETTERS = ALNUM.copy()
 LETTERS[48:58] = False
 
-#: Most languages that one text is said to mix.
-MOST = 3
-
 
 def trigrams(data: np.ndarray) -> np.ndarray:
     """Bucket of the three bytes around each byte; whatever isn't a letter counts as a space."""
@@ -98,8 +95,10 @@ def word_logs(model: LanguageModel, data: np.ndarray, words: Words, step: int =
 
 
 def detect(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For each text: index of its main language, its proportion, number of languages."""
-    best, score, number = (np.zeros(len(texts), t) for t in (np.int64, np.float64, np.int64))
+    """For each text: the proportion of each language among those chosen, the
+    proportion of its main language among all, number of languages chosen."""
+    chosen = np.zeros((len(texts), len(model.names)))
+    score, number = np.zeros(len(texts)), np.zeros(len(texts), np.int64)
     for row, end, data, offsets in slices(texts):
         words = Words(data, offsets, LETTERS)
         if not len(words.starts):
@@ -108,40 +107,54 @@ def detect(model: LanguageModel, texts: pa.Array, penalty: float) -> tuple[np.nd
         likely = np.exp(np.maximum(logs - logs.max(1, keepdims=True), -60))
         free, _ = mixtures(likely, words.first, np.ones((end - row, len(model.names))), 6)
         rank = np.argsort(np.argsort(-free, 1, kind="stable"), 1)
-        top = np.full(end - row, -np.inf)
-        for k in range(1, min(MOST, len(model.names)) + 1):
-            share, fit = mixtures(likely, words.first, np.where(rank < k, free + 1e-9, 0), 3 if k > 1 else 0)
-            fit = fit - penalty * k * np.log(np.maximum(np.diff(words.first), 2))
-            better = fit > top
-            top[better] = fit[better]
-            best[row:end][better] = share.argmax(1)[better]
-            number[row:end][better] = k
-        score[row:end] = np.take_along_axis(free, best[row:end, None], 1)[:, 0]
-    return best, np.clip(score, 0, 1), number
+        top, sizes = np.full(end - row, -np.inf), np.diff(words.first)
+        price = penalty * np.log(np.maximum(sizes, 2))
+        for k in range(1, len(model.names) + 1):
+            # No likelihood is above 1, so where the penalty alone outweighs the best fit, larger sets can't win.
+            still = top < -price * k
+            left = np.flatnonzero(still)
+            if not len(left):
+                break
+            own = likely[np.repeat(still, sizes)]
+            share, fit = mixtures(own, np.append(0, np.cumsum(sizes[left])), np.where(rank < k, free + 1e-9, 0)[left], 3 if k > 1 else 0)
+            fit = fit - price[left] * k
+            better = fit > top[left]
+            at = left[better]
+            top[at], chosen[row + at], number[row + at] = fit[better], share[better], k
+        score[row:end] = np.take_along_axis(free, chosen[row:end].argmax(1)[:, None], 1)[:, 0]
+    return chosen, np.clip(score, 0, 1), number
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_col: str = "text", penalty: float = 2.0) -> DataFrame:
     """One row per document: record, lang_pred (its main language), score (the
-    proportion of its words in that language), n_langs (languages it mixes).
+    proportion of its words in that language), n_langs (languages it mixes), langs
+    (these languages and their proportions when no others are allowed, largest first).
 
-    A text that is null or has no letter is ``und`` with score 0, and so is every
+    A text that is null or has no letter is ``und`` with score 0 and no langs, and so is every
     text if the model learned no language.
     """
 
-    @F.arrow_udf("lang_pred string, score double, n_langs long")
+    kind = "array<struct<lang:string,share:double>>"
+
+    @F.arrow_udf(f"lang_pred string, score double, n_langs long, langs {kind}")
     def guess(texts: pa.Array) -> pa.Array:
-        best, score, number = detect(model, texts, penalty)
-        names = pa.array(model.names, pa.string()).take(pa.array(best))
-        return pa.StructArray.from_arrays([names, pa.array(score), pa.array(number)], ["lang_pred", "score", "n_langs"])
+        chosen, score, number = detect(model, texts, penalty)
+        order = np.argsort(-chosen, 1, kind="stable")
+        held = np.arange(len(model.names)) < number[:, None]
+        names = pa.array(model.names, pa.string())
+        each = pa.StructArray.from_arrays([names.take(pa.array(order[held])), pa.array(np.take_along_axis(chosen, order, 1)[held])], ["lang", "share"])
+        langs = pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(number)), pa.int32()), each)
+        return pa.StructArray.from_arrays([names.take(pa.array(order[:, 0])), pa.array(score), pa.array(number), langs], ["lang_pred", "score", "n_langs", "langs"])
 
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     record = F.struct(*[docs[c] for c in docs.columns]).alias("record")
     if not model.names:
-        return docs.select(record, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_langs"))
+        return docs.select(record, F.lit("und").alias("lang_pred"), F.lit(0.0).alias("score"), F.lit(0).cast("long").alias("n_langs"), F.array().cast(kind).alias("langs"))
     rows = docs.select(record, text.rlike(r"\p{L}").alias("known"), guess(text).alias("guess"))
     return rows.select(
         "record",
         F.when(F.col("known"), F.col("guess.lang_pred")).otherwise("und").alias("lang_pred"),
         F.when(F.col("known"), F.col("guess.score")).otherwise(0.0).alias("score"),
         F.when(F.col("known"), F.col("guess.n_langs")).otherwise(0).alias("n_langs"),
+        F.when(F.col("known"), F.col("guess.langs")).otherwise(F.array().cast(kind)).alias("langs"),
     )

@@ -29,6 +29,17 @@ def test_a_mixed_text_has_two_languages(spark):
     assert abs(rows[1].score - 20 / 32) < 0.05
 
 
+def test_a_text_may_mix_all_languages(spark):
+    # Made-up languages, each with words of its own letters.
+    text = {a: " ".join(f"{a}{b}{a}{c}" for b in "xyzw" for c in "aeiou") for a in "bdfgk"}
+    model = languages.learn_languages(spark.createDataFrame([(t, a) for a, t in text.items()], "text string, lang string"))
+    mixed = " ".join([text["b"], *text.values()])
+    rows = languages.identify_languages(spark.createDataFrame([(mixed,), (text["d"],), ("12 .",)], "text string"), model).collect()
+    assert [(r.lang_pred, r.n_langs, len(r.langs)) for r in rows] == [("b", 5, 5), ("d", 1, 1), ("und", 0, 0)]
+    assert {x.lang: round(x.share, 1) for x in rows[0].langs} == {"b": 0.3, "d": 0.2, "f": 0.2, "g": 0.2, "k": 0.2}
+    assert rows[1].langs[0].lang == "d" and rows[1].langs[0].share == 1
+
+
 def test_toxicity_of_held_out_documents(spark, data_root):
     folder = f"{data_root}/sf0.1"
     labels = jobs.table(spark, folder, "labels")
