@@ -17,9 +17,6 @@ from reelspark.llm import (
 
 SHARDS = 16
 
-#: Most trusted documents that the quality job imitates.
-MAX_TRUSTED = 50_000
-
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
@@ -53,9 +50,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like those labelled as good."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id").dropna().distinct()
-    # At most MAX_TRUSTED ids, so they can go to every task.
-    good = F.broadcast(good.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_TRUSTED).withColumn("trusted", F.lit(True)))
-    judged = quality.judge_quality(docs.join(good, "doc_id", "left"))
+    judged = quality.judge_quality(docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left"))
     return judged.select(
         "record.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score",
     )

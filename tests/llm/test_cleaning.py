@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from reelspark.llm import decontamination, near_copies, passages, quality
+from reelspark.llm import decontamination, jobs, near_copies, passages, quality
 from tests.llm.rows import no_documents, odd_documents, odd_texts, words
 
 FIRST = -(2**63)
@@ -141,6 +141,14 @@ def test_quality_tells_junk_from_trusted_prose(spark):
     assert all(r.kept == ("###" not in r.record.text) for r in found)
 
 
+def test_all_good_documents_are_trusted(spark, scratch):
+    # Where all documents are good, trusted texts and corpus are the same, so no word tells them apart.
+    docs = spark.range(60_000).select(F.col("id").alias("doc_id"), F.concat(F.lit("word"), F.col("id") % 97).alias("text"))
+    docs.write.parquet(f"{scratch}/documents.parquet")
+    docs.select("doc_id", F.lit(1).alias("quality")).write.parquet(f"{scratch}/labels.parquet")
+    assert jobs.quality_rules(spark, scratch).where("score = 0").count() == 60_000
+
+
 def test_no_documents(spark):
     none = no_documents(spark)
     items = spark.createDataFrame([(1, "an item")], "item_id long, text string")
