@@ -12,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.llm import (
-    decontamination, frames, languages, near_copies, passages, pieces, quality, sharding, token_counts, token_files, toxicity,
+    alignment, decontamination, frames, infilling, languages, near_copies, passages, pieces, quality, sharding, stream_copies, token_counts,
+    token_files, toxicity,
 )
 
 SHARDS = 16
@@ -108,3 +109,27 @@ def section_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     counted = token_counts.count_tokens(docs, tokenizer("byte_bpe_50k.tiktoken"))
     return counted.select("record.doc_id", "n_tokens", "section_tokens", "n_crossing")
+
+
+def arriving_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document stays of those with the same text, found as their files arrive."""
+    found = stream_copies.find_copies(spark, f"{data_dir.rstrip('/')}/documents.parquet", frames.work_folder(spark, "copies"))
+    return found.select(F.col("id").alias("doc_id"), "keep_id", F.col("size").alias("group_size"), "kept", "text_sha256")
+
+
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers align in each document."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = lambda groups: F.sha2(groups.cast("binary"), 256)
+    found = alignment.align_tokenizers(docs, tokenizer("byte_bpe_50k.tiktoken"), tokenizer("piece_bpe_32k.model"), summary=digest)
+    return found.select("record.doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", F.col("groups").alias("groups_sha256"))
+
+
+def infilling_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document rearranged to learn filling in its middle, and what restoring gives."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    digest = lambda text: F.sha2(text.cast("binary"), 256)
+    return infilling.make_infilling(docs).select(
+        "record.doc_id", "n", "form", "prefix_chars", "middle_chars", digest(F.col("output")).alias("output_sha256"),
+        digest(infilling.restore(F.col("output"), F.col("form"))).alias("restored_sha256"),
+    )
