@@ -26,7 +26,7 @@ from reelspark.llm.frames import saved
 from reelspark.llm.token_counts import load_encoding
 
 #: Bytes of text aligned together.
-CHUNK = 1 << 22
+CHUNK = 1 << 20
 
 #: Place of the first id in a pair of ids.
 HIGH = 32
@@ -173,11 +173,11 @@ def align_tokenizers(docs: DataFrame, ranks: str, model: str, text_col: str = "t
     from pyspark.sql.pandas.types import to_arrow_schema
 
     text = docs[text_col].cast("string")
-    key = F.when(text != "", F.unhex(F.sha2(text.cast("binary"), 256))).alias("key")
+    digest = lambda text: F.when(text != "", F.unhex(F.sha2(text.cast("binary"), 256))).alias("key")
     spark = docs.sparkSession
     schema = to_arrow_schema(spark.createDataFrame([], CHUNKS).schema)
-    distinct = docs.select(text.alias("text"), key).where("key is not null").groupBy("text").agg(F.first("key").alias("key"), F.count("*").alias("copies"))
-    chunks = distinct.mapInArrow(aligner(ranks, model, schema), CHUNKS)
+    distinct = docs.select(text.alias("text")).where("text != ''").groupBy("text").agg(F.count("*").alias("copies"))
+    chunks = distinct.select(digest(F.col("text")), "copies", "text").mapInArrow(aligner(ranks, model, schema), CHUNKS)
     chunks = saved(chunks.withColumn("texts", F.transform("texts", lambda t: t.withField("groups", summary(t["groups"])))), "alignments")
 
     listed = chunks.select("chunk", F.posexplode(F.arrays_zip("pairs", "weights")).alias("place", "x")).select("chunk", "place", "x.pairs", "x.weights")
@@ -190,6 +190,6 @@ def align_tokenizers(docs: DataFrame, ranks: str, model: str, text_col: str = "t
 
     names = ["n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum"]
     record = F.struct(*[docs[c] for c in docs.columns if c != text_col]).alias("record")
-    return docs.select(record, key).join(measured, "key", "left").select(
+    return docs.select(record, digest(text)).join(measured, "key", "left").select(
         "record", *[F.coalesce(n, F.lit(0)).cast("long").alias(n) for n in names], F.coalesce("groups", F.lit("")).alias("groups"),
     )
