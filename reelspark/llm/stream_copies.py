@@ -20,8 +20,11 @@ from pyspark.sql import functions as F
 
 from reelspark.llm.frames import saved
 
-PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: Entries on disk, in stores that don't reserve space: most are small, and there is one for each partition.
+STORE = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def entries(rows: DataFrame, id_col: str, text_col: str, digest_bytes: int) -> DataFrame:
@@ -47,8 +50,9 @@ def follow(spark: SparkSession, source: str, state: str, id_col: str, text_col:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A pattern may name a single file as well as a folder of them.
     arriving = entries(reader.parquet(f"{source[:-1]}[{source[-1]}]"), id_col, text_col, digest_bytes)
-    before = spark.conf.get(PROVIDER)
-    spark.conf.set(PROVIDER, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STORE}
+    for key, value in STORE.items():
+        spark.conf.set(key, value)
     try:
         # The entries are the result, so what a batch changed goes nowhere else.
         query = (
@@ -56,7 +60,8 @@ def follow(spark: SparkSession, source: str, state: str, id_col: str, text_col:
             .option("checkpointLocation", state).trigger(availableNow=True).start()
         )
     finally:
-        spark.conf.set(PROVIDER, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     query.awaitTermination()
 
 
