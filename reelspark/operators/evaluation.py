@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from reelspark.functions.metrics import confusion_counts, evaluate
 from reelspark.operators.prepare import engagement
+from reelspark.operators.ranking import FIRST_RANK, WEIGHT, exact_rank
 
 
 def parity_predictions(ratings: DataFrame) -> DataFrame:
@@ -31,6 +32,40 @@ def evaluation_metrics(predictions: DataFrame, label: str = "label", prediction:
     return evaluate(predictions, label, prediction)
 
 
+def movie_rate_scores(ratings: DataFrame) -> DataFrame:
+    """``(score, label, rows)``: ratings scored by the share of engaged ratings of
+    their movie (0 without a movie), merged by movie and label."""
+    counts = ratings.groupBy("movie_id").agg(F.sum(engagement()).alias("engaged"), F.count("*").alias("all"))
+    score = F.when(F.col("movie_id").isNull(), 0.0).otherwise(F.col("engaged") / F.col("all"))
+    labels = F.array(F.struct(F.lit(1).alias("label"), F.col("engaged").alias("rows")),
+                     F.struct(F.lit(0).alias("label"), (F.col("all") - F.col("engaged")).alias("rows")))
+    return counts.select(score.alias("score"), F.inline(labels))
+
+
+def roc_auc(scores: DataFrame, score: str = "score", label: str = "label", rows: str | None = None) -> DataFrame:
+    """One row ``engaged_rows, other_rows, auc``: the exact area under the ROC
+    curve, null when either label has no rows.
+
+    Equal scores merge into one row first, which then gets its rank among all
+    rows, however many distinct scores there are; the area follows from the sum of
+    the ranks of label 1, where ties share their mean rank. ``rows`` names a column
+    that says how many rows one row stands for. Null scores rank lowest.
+    """
+    n = F.col(rows) if rows else F.lit(1)
+    by_score = scores.groupBy(F.col(score).alias("_score")).agg(
+        F.coalesce(F.sum(F.when(F.col(label) == 1, n)), F.lit(0)).cast("bigint").alias("_engaged"), F.sum(n).cast("bigint").alias(WEIGHT),
+    ).where(F.col(WEIGHT) > 0)
+    ranked = exact_rank(by_score, [F.col("_score").asc_nulls_first()])
+    # Twice the mean rank of a tie is a whole number, so the sum is exact.
+    whole = lambda c: c.cast("decimal(19,0)")
+    twice = whole(F.col("_engaged")) * whole(2 * F.col(FIRST_RANK) + F.col(WEIGHT) - 1)
+    count = lambda c: F.coalesce(F.sum(c), F.lit(0)).cast("bigint")
+    sums = ranked.agg(count("_engaged").alias("engaged_rows"), count(F.col(WEIGHT) - F.col("_engaged")).alias("other_rows"), F.sum(twice).alias("_twice"))
+    p, q = whole(F.col("engaged_rows")), whole(F.col("other_rows"))
+    above = (F.col("_twice") - p * (p + 1)).cast("double")
+    return sums.select("engaged_rows", "other_rows", F.when((p > 0) & (q > 0), above / (2 * p.cast("double") * q.cast("double"))).alias("auc"))
+
+
 _PARITY = """
   SELECT CASE WHEN rating >= 4 THEN 1 ELSE 0 END AS label,
          CASE WHEN movie_id % 2 <> 0 THEN 1 ELSE 0 END AS prediction
@@ -120,3 +155,15 @@ SELECT user_id, count(*) AS ratings, count(DISTINCT movie_id) AS movies,
        min(ts) AS first_ts, max(ts) AS last_ts
 FROM ratings GROUP BY user_id
 """
+
+ROC_AUC_SQL = """
+WITH m AS (SELECT movie_id, avg(CASE WHEN rating >= 4 THEN 1.0 ELSE 0.0 END) AS share FROM ratings GROUP BY movie_id),
+s AS (SELECT CASE WHEN r.rating >= 4 THEN 1 ELSE 0 END AS label, coalesce(m.share, 0) AS score
+      FROM ratings r LEFT JOIN m ON r.movie_id = m.movie_id),
+g AS (SELECT score, sum(label) AS p, sum(1 - label) AS q FROM s GROUP BY score),
+c AS (SELECT p, q, coalesce(sum(q) OVER (ORDER BY score ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS below FROM g)
+SELECT CAST(coalesce(sum(p), 0) AS BIGINT) AS engaged_rows, CAST(coalesce(sum(q), 0) AS BIGINT) AS other_rows,
+       CASE WHEN sum(p) > 0 AND sum(q) > 0
+            THEN sum(CAST(p AS DOUBLE) * (below + q / 2)) / (CAST(sum(p) AS DOUBLE) * CAST(sum(q) AS DOUBLE)) END AS auc
+FROM c
+"""

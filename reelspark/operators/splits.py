@@ -29,6 +29,9 @@ BOUNDARY_BUCKETS = 1 << 12
 LEVELS = 5
 EXACT_LIMIT = 1_000_000
 
+# The standard per-user holdouts: first and last rating of each user to test on.
+HOLDOUTS = {"ua": (1, 10), "ub": (11, 20)}
+
 
 def row_hash(columns: list[str], seed: int) -> Column:
     """64-bit hash of the seed and the whole row: equal rows, equal hash."""
@@ -300,6 +303,19 @@ def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_tes
     )
 
 
+def holdout_summary(ratings: DataFrame) -> DataFrame:
+    """Per user: rating rows and how many of them each standard per-user holdout
+    (1st to 10th and 11th to 20th rating) tests on, counted in the holdouts."""
+    count = lambda c: F.sum(c).cast("bigint")
+    tested = None
+    for name, (start, stop) in HOLDOUTS.items():
+        is_test = (F.col("side") == "test").cast("int")
+        own = per_user_holdout(ratings, start, stop).select(
+            "user_id", F.lit(int(tested is None)).alias("rows"), *[(is_test if n == name else F.lit(0)).alias(f"{n}_test_rows") for n in HOLDOUTS])
+        tested = own if tested is None else tested.unionByName(own)
+    return tested.groupBy("user_id").agg(count("rows").alias("rows"), *[count(f"{n}_test_rows").alias(f"{n}_test_rows") for n in HOLDOUTS])
+
+
 def sort_split(split: DataFrame) -> DataFrame:
     """``position`` 1..m in order of user, movie (nulls first), ts, rating."""
     grouped = weighted_distinct(split.select(*RATING_COLUMNS), RATING_COLUMNS)
@@ -347,6 +363,11 @@ SELECT user_id, movie_id, rating, ts, CAST(user_rank AS BIGINT) AS user_rank,
 FROM r
 """
 
+HOLDOUT_SUMMARY_SQL = """
+SELECT user_id, count(*) AS rows, least(count(*), 10) AS ua_test_rows, least(greatest(count(*) - 10, 0), 10) AS ub_test_rows
+FROM ratings GROUP BY user_id
+"""
+
 SORT_SPLIT_SQL = f"""
 WITH f AS ({KFOLD_SPLIT_SQL})
 SELECT CAST(row_number() OVER (ORDER BY user_id, movie_id NULLS FIRST, ts, rating NULLS FIRST) AS BIGINT)

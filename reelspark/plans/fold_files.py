@@ -52,7 +52,7 @@ def make_fold_files(ratings: DataFrame, output: str, work: str, k: int = 5) -> D
         write_sorted(folds, F.col("fold") != i, f"{output}/u{i}.base")
         write_sorted(folds, F.col("fold") == i, f"{output}/u{i}.test")
         report += [(f"u{i}.base", n - fold_sizes.get(i, 0)), (f"u{i}.test", fold_sizes.get(i, 0))]
-    for name, (start, stop) in (("ua", (1, 10)), ("ub", (11, 20))):
+    for name, (start, stop) in splits.HOLDOUTS.items():
         holdout = sorted_once(splits.per_user_holdout(ratings, start, stop, 0))
         sides = {r["side"]: r["count"] for r in holdout.groupBy("side").count().collect()}
         write_sorted(holdout, F.col("side") == "train", f"{output}/{name}.base")

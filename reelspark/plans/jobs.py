@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.config import MODEL_NAME
-from reelspark.operators import evaluation, features, prepare, profile, requests, runs, splits
+from reelspark.operators import evaluation, features, prepare, profile, requests, runs, splits, table_checks
 from reelspark.sources import tables
 
 
@@ -130,6 +130,14 @@ def standardize(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.standardize(m, state)
 
 
+def check_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that break each data-quality rule; the rows themselves are written with
+    their reasons to the shared folder."""
+    from reelspark.config import new_work_folder
+
+    return table_checks.check_tables(*_rmu(spark, data_dir), new_work_folder(spark, "table-checks"))
+
+
 def input_example(spark: SparkSession, data_dir: str) -> DataFrame:
     table, _ = features.build_training_table(*_rmu(spark, data_dir))
     return features.input_example(table)
@@ -152,6 +160,11 @@ def _parity(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.parity_predictions(tables.ratings(spark, data_dir))
 
 
+def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the share of engaged ratings of a movie ranks its ratings."""
+    return evaluation.roc_auc(evaluation.movie_rate_scores(tables.ratings(spark, data_dir)), rows="rows")
+
+
 def movie_engagement_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.movie_engagement_rates(tables.ratings(spark, data_dir))
 
@@ -210,6 +223,10 @@ def per_user_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return splits.per_user_holdout(tables.ratings(spark, data_dir), 1, 10, 0)
 
 
+def holdout_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return splits.holdout_summary(tables.ratings(spark, data_dir))
+
+
 def sort_split(spark: SparkSession, data_dir: str) -> DataFrame:
     fold1 = kfold_split(spark, data_dir).where(F.col("fold") == 1)
     return splits.sort_split(fold1)
@@ -383,6 +400,83 @@ def score_with_winner(spark: SparkSession, data_dir: str) -> DataFrame:
     return scoring.score_batch(tables.requests(spark, data_dir), model, version, f"{work}/rejects")
 
 
+def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain with newer ratings and register the new model only if it is better."""
+    from reelspark.config import new_work_folder
+    from reelspark.plans import training
+
+    return training.promote_model(*_rmu(spark, data_dir), new_work_folder(spark, "promote-model"))
+
+
+def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and register a forest, then recommend ten unrated movies to every user."""
+    from reelspark.config import RANDOM_FOREST, new_work_folder
+    from reelspark.plans import recommendations, scoring, training
+
+    work = new_work_folder(spark, "recommend-movies")
+    training.train_and_evaluate(*_rmu(spark, data_dir), work, RANDOM_FOREST)
+    model, _ = scoring.load_serving_model(spark, f"{work}/runs")
+    return recommendations.recommend_movies(*_rmu(spark, data_dir), model)
+
+
+def backtest_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Recommend from the ratings before the cutoff and count later hits."""
+    from reelspark.config import RANDOM_FOREST, new_work_folder
+    from reelspark.plans import monitoring, recommendations, scoring, training
+
+    work = new_work_folder(spark, "backtest")
+    r, m, u = _rmu(spark, data_dir)
+    training.train_and_evaluate(monitoring.before(r, monitoring.DEPLOYED_AT), m, u, work, RANDOM_FOREST)
+    model, _ = scoring.load_serving_model(spark, f"{work}/runs")
+    return recommendations.backtest(r, m, u, model, int(monitoring.DEPLOYED_AT.timestamp()))
+
+
+def monitor_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train on the ratings before the deployment, score all requests, and report
+    per month how the served ones turned out."""
+    from reelspark.config import new_work_folder
+    from reelspark.plans import monitoring, scoring, training
+
+    work = new_work_folder(spark, "monitor-model")
+    r, m, u = _rmu(spark, data_dir)
+    training.train_and_evaluate(monitoring.before(r, monitoring.DEPLOYED_AT), m, u, work)
+    model, version = scoring.load_serving_model(spark, f"{work}/runs")
+    scores = scoring.score_batch(tables.requests(spark, data_dir), model, version, f"{work}/rejects")
+    return monitoring.monthly_report(monitoring.with_outcomes(monitoring.served(scores, monitoring.DEPLOYED_AT), r))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each month's served requests with the rows the deployed model learned from."""
+    from reelspark.plans import monitoring
+
+    r, m, u = _rmu(spark, data_dir)
+    early = monitoring.before(r, monitoring.DEPLOYED_AT)
+    valid = requests.validate_requests(tables.requests(spark, data_dir))
+    return monitoring.feature_drift(monitoring.served(valid, monitoring.DEPLOYED_AT), features.training_rows(early, m, u, features.fit_median(early, m, u)))
+
+
+def ab_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Serve each user one of two models and compare how they did; every request that
+    counts is written with its variant, prediction and outcome to the shared folder."""
+    from reelspark.config import new_work_folder
+    from reelspark.plans import model_store, monitoring, scoring, training
+
+    work = new_work_folder(spark, "ab-test")
+    r, m, u = _rmu(spark, data_dir)
+    early = monitoring.before(r, monitoring.DEPLOYED_AT)
+    prepared = training.prepare_split(early, m, u, f"{work}/data")
+    valid = monitoring.served(requests.validate_requests(tables.requests(spark, data_dir)), monitoring.DEPLOYED_AT)
+    scored = None
+    for variant, model_type in monitoring.VARIANTS.items():
+        run = training.train_and_evaluate(early, m, u, work, model_type, prepared=prepared)
+        own = valid.where(monitoring.variant(F.col("user_id")) == variant)
+        scores = scoring.score_valid(own, model_store.load_model(run["model_uri"]), variant)
+        scored = scores if scored is None else scored.unionByName(scores)
+    matched = monitoring.with_outcomes(scored, r).where(F.col("outcome").isNotNull()).select(
+        "request_id", "user_id", F.col("model_version").alias("variant"), F.col("engagement_prediction").alias("prediction"), monitoring.engaged().alias("engagement"))
+    return monitoring.compare_variants(training.write_table(matched, f"{work}/counted"))
+
+
 # ------------------------------------------------------------ ingest and publishing
 
 def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:

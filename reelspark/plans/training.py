@@ -34,7 +34,7 @@ from reelspark.plans import model_store
 LABEL = "engagement"
 
 # Partitions of the rows that a model is fitted on.
-MIN_PARTITIONS = 16
+MIN_PARTITIONS = 8
 ROWS_PER_PARTITION = 250_000
 
 
@@ -192,10 +192,11 @@ def input_example(train: DataFrame) -> DataFrame:
 
 def log_and_save(spark: SparkSession, trained: TrainedModel, store: str, run_table: str,
                  experiment_id: str, started: dt.datetime, seed: int,
-                 example: DataFrame | None = None) -> dict:
+                 example: DataFrame | None = None, registered: bool = True) -> dict:
     """Save the model in a new folder, with its input example and the schema
     of the requests it scores, then append its run record (the record is
-    what registers the model, so it is written last)."""
+    what registers the model, so it is written last). A model that isn't
+    ``registered`` gets no version number and is never served by name."""
     run_id = uuid.uuid4().hex
     path = model_store.model_folder(store, trained.model_type, run_id, started.date())
     model_store.save_model(model_store.bundle(trained.encoders, trained.model), path)
@@ -208,7 +209,7 @@ def log_and_save(spark: SparkSession, trained: TrainedModel, store: str, run_tab
     record = {
         "run_id": run_id, "experiment_id": experiment_id,
         "run_name": f"{trained.model_type.lower()}_{started.strftime('%Y%m%d')}",
-        "model_name": MODEL_NAME, "model_type": trained.model_type, "status": "FINISHED",
+        "model_name": MODEL_NAME if registered else None, "model_type": trained.model_type, "status": "FINISHED",
         "start_time": started, "end_time": ended,
         "params": {k: _param_text(v) for k, v in trained.params.items()},
         "accuracy": m["accuracy"], "f1_score": m["f1_score"], "precision": m["precision"],
@@ -272,24 +273,35 @@ def train_and_compare(ratings: DataFrame, movies: DataFrame, users: DataFrame, w
     return run_ops.select_best_model(logged).select("best_model", "best_run_id", "best_f1_score")
 
 
+def time_folds(ratings: DataFrame, movies: DataFrame, users: DataFrame, work: str,
+               k: int = 5) -> tuple[DataFrame, feat.FeatureState]:
+    """The training rows in ``k`` time-ordered folds, written once, and the state
+    that they are encoded with."""
+    state = feat.fit_state(ratings, movies, users)
+    rows = write_table(feat.training_rows(ratings, movies, users, state), f"{work}/rows")
+    return write_table(splits.kfold_assign(rows, ["ts", "user_id", "movie_id", "rating"], k), f"{work}/folds"), state
+
+
+def fold_split(folds: DataFrame, state: feat.FeatureState, train: list[int], test: int) -> PreparedSplit:
+    """Train on some folds and test on another; the year is standardized on the
+    training rows."""
+    fitted = with_scaler(state, folds.where(F.col("fold").isin(train)))
+    sides = folds.where(F.col("fold").isin([*train, test])).withColumn("side", F.when(F.col("fold") == test, "test").otherwise("train"))
+    return PreparedSplit(sides, fitted, model_store.feature_stages(folds.sparkSession, fitted))
+
+
 def cross_validate(ratings: DataFrame, movies: DataFrame, users: DataFrame, work: str,
                    k: int = 5, params: dict | None = None) -> DataFrame:
     """k time-ordered folds of the training table; per fold, logistic
     regression trained outside the fold (year standardized there) and
     evaluated on it."""
     spark = ratings.sparkSession
-    state = feat.fit_state(ratings, movies, users)
-    rows = write_table(feat.training_rows(ratings, movies, users, state), f"{work}/rows")
-    folds = write_table(splits.kfold_assign(rows, ["ts", "user_id", "movie_id", "rating"], k), f"{work}/folds")
+    folds, state = time_folds(ratings, movies, users, work, k)
     resolved = resolve_params(LOGISTIC_REGRESSION, params)
     results = []
     for i in range(1, k + 1):
-        fold_state = with_scaler(state, folds.where(F.col("fold") != i))
-        prepared = PreparedSplit(
-            folds.withColumn("side", F.when(F.col("fold") == i, "test").otherwise("train")),
-            fold_state, model_store.feature_stages(spark, fold_state),
-        )
-        trained = fit_and_evaluate(prepared, LOGISTIC_REGRESSION, resolved)
+        split = fold_split(folds, state, [j for j in range(1, k + 1) if j != i], i)
+        trained = fit_and_evaluate(split, LOGISTIC_REGRESSION, resolved)
         m = trained.metrics
         results.append((i, trained.n_train, trained.n_test, m["accuracy"], m["f1_score"], m["precision"],
                         m["recall_score"]))
@@ -297,3 +309,32 @@ def cross_validate(ratings: DataFrame, movies: DataFrame, users: DataFrame, work
         results, "fold bigint, n_train bigint, n_test bigint, accuracy double, f1_score double, "
                  "precision double, recall_score double",
     )
+
+
+def promote_model(ratings: DataFrame, movies: DataFrame, users: DataFrame, work: str,
+                  run_table: str | None = None, params: dict | None = None) -> DataFrame:
+    """Retrain the served model with newer ratings, and promote the new one only if
+    it predicts the newest ratings better.
+
+    The served model knows the first three of five time-ordered folds, the
+    candidate the first four; both are judged on the fifth. Both runs are logged and
+    both models saved, but the candidate is registered only when its weighted F1 is
+    the higher one, so scoring jobs started afterwards serve the better model.
+    """
+    spark = ratings.sparkSession
+    folds, state = time_folds(ratings, movies, users, f"{work}/data")
+    fitted: list[TrainedModel] = []
+    for last in (3, 4):
+        started = dt.datetime.now(dt.timezone.utc)
+        split = fold_split(folds, state, list(range(1, last + 1)), 5)
+        trained = fit_and_evaluate(split, LOGISTIC_REGRESSION, params)
+        promoted = not fitted or trained.metrics["f1_score"] > fitted[0].metrics["f1_score"]
+        log_and_save(spark, trained, f"{work}/models", run_table or f"{work}/runs", "0", started, trained.params["random_state"],
+                     input_example(split.train.drop("side", "fold")), promoted)
+        fitted.append(trained)
+    served, candidate = fitted
+    return spark.createDataFrame(
+        [(served.n_train, candidate.n_train, candidate.n_test, served.metrics["f1_score"], candidate.metrics["f1_score"], promoted)],
+        "served_train_rows bigint, candidate_train_rows bigint, test_rows bigint, served_f1_score double, "
+        "candidate_f1_score double, promoted boolean",
+    )
