@@ -17,6 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -129,21 +130,44 @@ def window_packer(window: int, buckets: int):
     return pack
 
 
+def repeated_windows(rows: list[tuple]) -> Iterator[tuple]:
+    """(ids, crcs, starts, hashes) of the windows, of packed rows that carry hashes,
+    whose hash occurs twice or more.
+
+    Hashes alone are compared first, and places unpacked only of what repeats: most
+    windows don't, and their places would take several times the room.
+    """
+    hashes = np.concatenate([np.frombuffer(row[4], np.uint64) for row in rows])
+    order = np.argsort(hashes)
+    hashes = hashes[order]
+    same = hashes[1:] == hashes[:-1]
+    many = np.zeros(len(hashes), bool)
+    many[order[np.append(same, False) | np.insert(same, 0, False)]] = True
+    del hashes, order, same
+    upto = 0
+    for ids, crcs, counts, gaps, own in rows:
+        at = np.flatnonzero(many[upto : upto + len(own) // 8])
+        upto += len(own) // 8
+        if len(at):
+            counts = np.frombuffer(counts, np.int32)
+            doc = np.searchsorted(np.cumsum(counts), at, "right")
+            yield np.frombuffer(ids, np.int64)[doc], np.frombuffer(crcs, np.int64)[doc], unpack_places(counts, gaps)[at], np.frombuffer(own, np.uint64)[at]
+
+
 def bucket_settler(buckets: int):
     def settle(group: pa.Table) -> pa.Table:
         """For the windows of one bucket: all occurrences but the first, packed by
         buckets of documents."""
-        found = unpack_rows(group)
-        settled = [f[:3] for f in found if f[3] is None]
-        if met := [f for f in found if f[3] is not None]:
-            ids, crcs, starts, hashes = (np.concatenate(x) for x in zip(*met))
-            order = np.argsort(hashes)
-            same = hashes[order][1:] == hashes[order][:-1]
-            many = order[np.append(same, False) | np.insert(same, 0, False)]
-            ids, crcs, starts, hashes = ids[many], crcs[many], starts[many], hashes[many]
+        settled = [found[:3] for found in unpack_rows(group.filter(pc.equal(pc.binary_length(group["hashes"]), 0)))]
+        met = [row for row in zip(*(group[c].to_pylist() for c in PACKED[1:])) if row[4]]
+        del group
+        if many := list(repeated_windows(met)) if met else []:
+            ids, crcs, starts, hashes = (np.concatenate(x) for x in zip(*many))
             order, repeated = later(hashes, number(ids, crcs, starts))
             out = order[repeated]
             settled.append((ids[out], crcs[out], starts[out]))
+        if not settled:
+            return pa.table(packed([]), PACKED)
         ids, crcs, starts = (np.concatenate(x) for x in zip(*settled))
         to = (mix(ids.view(np.uint64)) % np.uint64(buckets)).astype(np.int64)
         doc = number(ids, crcs)
