@@ -163,9 +163,9 @@ def blocks(items: DataFrame, item_id: str, item_text: str, block_chars: int) ->
 
 def find_contamination(
     docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_id: str = "item_id",
-    item_text: str = "text", window: int = 13, shingle: int = 3, block_chars: int = 4_000_000,
+    item_text: str = "text", window: int = 13, shingle: int = 3, block_chars: int = 4_000_000, columns: list[str] | None = None,
 ) -> DataFrame:
-    """One row per document: record, n_words, n_hit (words inside any occurrence
+    """One row per document: record (all its columns, or ``columns``), n_words, n_hit (words inside any occurrence
     of a window), items (ids of the items with a window in the document, as
     sorted strings).
 
@@ -185,7 +185,8 @@ def find_contamination(
         block.order(counts)
         found = saved(rows.select(*KEY, "text").mapInArrow(finder(block), HIT_SCHEMA), "windows")
         hits = found if hits is None else hits.unionByName(found)
-    rows = rows.withColumn("n_words", F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long")).drop("text")
+    record = F.col("record") if columns is None else F.struct(*[F.col(f"record.`{c}`") for c in columns]).alias("record")
+    rows = rows.select(record, *KEY, F.regexp_count("text", F.lit(WORD_PATTERN)).cast("long").alias("n_words"))
     if hits is None:
         return rows.select("record", "n_words", F.lit(0).cast("long").alias("n_hit"), F.array().cast("array<string>").alias("items"))
     merged = hits.groupBy(*KEY).agg(

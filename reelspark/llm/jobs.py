@@ -30,7 +30,7 @@ def tokenizer(name: str) -> str:
 def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents hold benchmark passages, and of which items."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    found = decontamination.find_contamination(docs, table(spark, data_dir, "benchmark"))
+    found = decontamination.find_contamination(docs, table(spark, data_dir, "benchmark"), columns=["doc_id"])
     return found.select(
         "record.doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"),
