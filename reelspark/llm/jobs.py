@@ -51,7 +51,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which documents read like those labelled as good."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
     good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id").dropna().distinct()
-    judged = quality.judge_quality(docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left"))
+    judged = quality.judge_quality(docs, corpus=docs.join(good.withColumn("trusted", F.lit(True)), "doc_id", "left"))
     return judged.select(
         "record.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score",
     )

@@ -8,6 +8,7 @@ against the same threshold. Plain rules on length and repetition come first.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -83,20 +84,23 @@ def log_ratios(docs: DataFrame, trusted_col: str, text_col: str, buckets: int) -
 
 def judge_quality(
     docs: DataFrame, trusted_col: str = "trusted", text_col: str = "text", buckets: int = 1 << 16, threshold: float = -0.15,
-    min_words: int = 20, window: int = 8, max_repeated: float = 0.3,
+    min_words: int = 20, window: int = 8, max_repeated: float = 0.3, corpus: DataFrame | None = None,
 ) -> DataFrame:
     """One row per document: record, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, score (mean log ratio of its n-grams), kept.
 
-    Rows where ``trusted_col`` is true hold the texts to imitate. A document is kept
+    Rows of ``corpus`` (the documents themselves by default) where ``trusted_col`` is
+    true hold the texts to imitate. A document is kept
     if it has ``min_words`` words, at most ``max_repeated`` of them inside
     repeated windows, and a score of at least ``threshold``. Null and empty texts
     have no words, score zero and are not kept. Repeated rows are judged alike.
     """
-    ratios = log_ratios(docs, trusted_col, text_col, buckets).scalar()
+    # As a constant of fixed size, the ratios are never copied into a row.
+    found = log_ratios(docs if corpus is None else corpus, trusted_col, text_col, buckets).first()["ratios"]
+    ratios = F.from_json(F.lit(json.dumps(found)), "array<double>")
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    mean = lambda grams: F.when(F.size(grams) > 0, F.aggregate(grams, F.lit(0.0), lambda s, b: s + F.get(F.col("ratios"), b)) / F.size(grams)).otherwise(0.0)
+    mean = lambda grams: F.when(F.size(grams) > 0, F.aggregate(grams, F.lit(0.0), lambda s, b: s + F.get(ratios, b)) / F.size(grams)).otherwise(0.0)
     measured = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("record"),
         (F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
@@ -105,7 +109,6 @@ def judge_quality(
         bind(word_hashes(text), lambda ws: F.struct(
             F.size(ws).cast("long").alias("n_words"), repeated_words(ws, window).alias("n_repeat_words"), gram_buckets(ws, buckets).alias("grams"),
         )).alias("w"),
-        ratios.alias("ratios"),
     )
     scored = measured.select("*", bind(F.col("w.grams"), mean).alias("score"))
     failed = (F.col("w.n_words") < min_words) | (F.col("w.n_repeat_words") > max_repeated * F.col("w.n_words"))
