@@ -18,11 +18,12 @@ import os
 import struct
 import uuid
 from array import array
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 import zstandard
 from pyarrow import fs
@@ -47,6 +48,8 @@ def open_store(uri: str) -> tuple[fs.FileSystem, str]:
     """File system and path of a local path or a URI."""
     if uri.startswith("file:"):
         return fs.LocalFileSystem(), "/" + uri[5:].lstrip("/")
+    # Spark's name for the object store that pyarrow calls s3.
+    uri = uri.replace("s3a://", "s3://", 1) if uri.startswith("s3a://") else uri
     return fs.FileSystem.from_uri(uri)
 
 
@@ -65,21 +68,27 @@ class WordEncoder:
         self.end = struct.pack("<I", end_id)
         self.known: dict[str, bytes] = {"": b""}
 
-    def encode(self, texts: Sequence[str | None]) -> Iterator[bytes]:
+    def encode(self, texts: pa.Array) -> Iterator[bytes]:
         """Ids of each text and the end id, as little-endian 32-bit integers."""
         for k in range(0, len(texts), TEXTS):
-            split = [(text or "").replace("\n", " ").split(" ") for text in texts[k : k + TEXTS]]
-            new = [w for w in set().union(*split) if w not in self.known]
+            split = pc.split_pattern(pc.replace_substring(texts[k : k + TEXTS].fill_null(""), "\n", " "), " ")
+            words = split.flatten().dictionary_encode()
+            distinct = words.dictionary.to_pylist()
+            new = [w for w in distinct if w not in self.known]
             found = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
             fresh = {word: array("I", encoding.ids).tobytes() for word, encoding in zip(new, found)}
+            own = [fresh[w] if w in fresh else self.known[w] for w in distinct]
             # Frequent words come early, so the first ones are those worth keeping.
             if len(self.known) < REMEMBERED:
                 self.known |= fresh
-                fresh = self.known
-            else:
-                fresh |= {w: self.known[w] for w in set().union(*split) - fresh.keys()}
-            for words in split:
-                yield b"".join(map(fresh.__getitem__, words)) + self.end
+            place = words.indices.to_numpy()
+            sizes = np.array([len(x) // 4 for x in own], np.int64)
+            starts, sizes = (np.cumsum(sizes) - sizes)[place], sizes[place]
+            upto = np.append(0, np.cumsum(sizes))
+            ids = np.frombuffer(b"".join(own), "<u4")[np.repeat(starts - upto[:-1], sizes) + np.arange(upto[-1])]
+            cuts = upto[np.append(0, np.cumsum(split.value_lengths()))].tolist()
+            for a, b in zip(cuts[:-1], cuts[1:]):
+                yield ids[a:b].tobytes() + self.end
 
 
 @lru_cache(maxsize=1)
@@ -158,7 +167,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
             writer = TokenFileWriter(out)
             batch = first
             while batch is not None:
-                for document, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"].to_pylist())):
+                for document, ids in zip(batch["id"].to_pylist(), encoder.encode(batch["text"])):
                     writer.add(document, ids)
                 batch = next(batches, None)
             writer.finish()
