@@ -26,7 +26,7 @@ from reelspark.llm.frames import KEY, keyed
 from reelspark.llm.scan import VISIBLE, Words, mix, run_hashes, slices
 
 #: Windows that a task settles together.
-FLUSH = 1_000_000
+FLUSH = 500_000
 
 PACKED = ["bucket", "ids", "crcs", "counts", "gaps", "hashes"]
 PACKED_SCHEMA = "bucket int, ids binary, crcs binary, counts binary, gaps binary, hashes binary"
