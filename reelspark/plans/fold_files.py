@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from reelspark.operators import splits
 from reelspark.operators.prepare import RATING_COLUMNS
-from reelspark.sources.storage import write_once
+from reelspark.sources.storage import write_current
 
 SORT_ORDER = [F.col("user_id").asc(), F.col("movie_id").asc_nulls_first(),
               F.col("ts").asc(), F.col("rating").asc_nulls_first()]
@@ -31,13 +31,12 @@ def sorted_once(df: DataFrame) -> DataFrame:
 
 
 def write_sorted(ordered: DataFrame, condition, path: str) -> None:
-    """Write the rows of the sorted table ``ordered`` that meet ``condition``;
-    an identical split already at ``path`` is kept, a different one is an
-    error (nothing is deleted)."""
-    write_once(ordered.where(condition).select(*RATING_COLUMNS), path)
+    """Make the rows of the sorted table ``ordered`` that meet ``condition`` the
+    current ones at ``path``."""
+    write_current(ordered.where(condition).select(*RATING_COLUMNS), path)
 
 
-def make_fold_files(ratings: DataFrame, output: str, work: str, k: int = 5) -> DataFrame:
+def make_fold_files(ratings: DataFrame, output: str, k: int = 5) -> DataFrame:
     """Write the fourteen split folders under ``output``; return ``(name, rows)``.
 
     Three sorts in all: the fold table and each holdout table are sorted once,

@@ -263,9 +263,7 @@ def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     fields to a rejects table in the shared folder."""
     from reelspark.config import new_work_folder
 
-    valid, rejects = requests.split_requests(tables.requests(spark, data_dir))
-    rejects.write.parquet(new_work_folder(spark, "request-rejects"))
-    return valid
+    return requests.write_checked(tables.requests(spark, data_dir), new_work_folder(spark, "checked-requests"))[0]
 
 
 def rejected_requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -579,4 +577,4 @@ def make_fold_files(spark: SparkSession, data_dir: str) -> DataFrame:
     from reelspark.plans import fold_files
 
     work = new_work_folder(spark, "fold-files")
-    return fold_files.make_fold_files(tables.ratings(spark, data_dir), f"{work}/splits", f"{work}/tmp")
+    return fold_files.make_fold_files(tables.ratings(spark, data_dir), f"{work}/splits")

@@ -1,11 +1,9 @@
 """Publishing the prepared tables to a folder or object-store prefix.
 
-Each table is written with Spark's Parquet writer under ``<prefix>/<table>/``
-(any Hadoop-compatible URI) and confirmed by reading it back and comparing
-an order-independent fingerprint of whole rows with the source. Nothing is
-ever deleted: publishing again over an identical copy keeps it (so a rerun
-leaves the same content), while a different table already at the
-destination is reported as a failed copy rather than replaced.
+Each table is written with Spark's Parquet writer under ``<prefix>/<table>/`` (any
+Hadoop-compatible URI) and confirmed by reading it back. Publishing changed data
+adds a version that replaces the earlier one for readers (``read_published``);
+nothing is deleted, and publishing the same rows again changes nothing.
 """
 
 from __future__ import annotations
@@ -14,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from reelspark.sources.storage import fingerprint, read_existing
+from reelspark.sources.storage import current_version, fingerprint, read_current, write_current
 
 PUBLISHED_TABLES = ["ratings", "movies", "users"]
 MIB = 1048576.0
@@ -26,24 +24,22 @@ def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], prefix: st
     false and null rows, without stopping the others."""
     report = []
     for name, df in tables.items():
-        path = f"{prefix.rstrip('/')}/{name.lower()}"
         try:
-            source = fingerprint(df)
-            existing = read_existing(spark, path, df.schema)
-            if existing is None:
-                df.write.mode("append").parquet(path)  # nothing readable is there
-                existing = spark.read.schema(df.schema).parquet(path)
-            copy = fingerprint(existing)
-            report.append((name.lower(), copy[0], True) if copy == source else (name.lower(), None, False))
+            report.append((name.lower(), write_current(df, f"{prefix.rstrip('/')}/{name.lower()}").count(), True))
         except Exception:
             report.append((name.lower(), None, False))
     return spark.createDataFrame(report, "table string, rows bigint, ok boolean")
 
 
+def read_published(spark: SparkSession, prefix: str, table: str, schema) -> DataFrame | None:
+    """The rows last published of a table, or None when there are none."""
+    return read_current(spark, f"{prefix.rstrip('/')}/{table.lower()}", schema)
+
+
 def list_published(spark: SparkSession, prefix: str, expected: list[str] = PUBLISHED_TABLES) -> DataFrame:
     """Per expected table: present, data file count and size in MiB under
-    ``<prefix>/<table>/``. Only file metadata is read, never file contents;
-    names starting with ``_`` or ``.`` are skipped by Spark's file listing."""
+    ``<prefix>/<table>/``, of the version that readers see. Only file metadata is
+    read, never file contents; names starting with ``_`` or ``.`` are skipped by Spark's file listing."""
     base = prefix.rstrip("/")
     names = spark.createDataFrame([(t,) for t in expected], "table string")
     try:
@@ -52,6 +48,8 @@ def list_published(spark: SparkSession, prefix: str, expected: list[str] = PUBLI
             .select("path", "length")
         )
         # path is a URI; the table is the first path component below the prefix
+        versions = {t: current_version(spark, f"{base}/{t}") for t in expected}
+        files = files.where(F.regexp_extract("path", "/version=([0-9a-f]+)/", 1).isin([v for v in versions.values() if v]))
         relative = F.regexp_extract(F.col("path"), r"^.*?" + _escape(base.split("://")[-1]) + r"/([^/]+)/", 1)
         per_table = files.select(relative.alias("table"), "length").groupBy("table").agg(
             F.count("*").alias("files"), F.sum("length").alias("bytes"))

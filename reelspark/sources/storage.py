@@ -1,16 +1,19 @@
 """Writing tables without ever deleting data.
 
-Jobs write into new folders only. Where a rerun must leave the same content
-at the same place, the existing table is compared with what would be written
-and kept when equal; a different table already there is an error instead of
-being replaced. Comparisons use an order-independent fingerprint of whole
-rows - the row count and two independent sums of 64-bit row hashes, each
-column paired with its null flag so nulls in different columns never cancel -
-computed in one pass per side without a shuffle.
+A table that may be written again lives in versions: every write of different rows
+adds a folder ``version=<id>`` and then names it in ``_current``, and readers take
+the version named last. A rerun with the same rows keeps the version that is there.
+Comparisons use an order-independent fingerprint of whole rows - the row count and
+two independent sums of 64-bit row hashes, each column paired with its null flag so
+nulls in different columns never cancel - computed in one pass per side without a
+shuffle.
 """
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -27,24 +30,33 @@ def fingerprint(df: DataFrame) -> tuple:
     return row["n"], row["s1"], row["s2"]
 
 
-def read_existing(spark: SparkSession, path: str, schema) -> DataFrame | None:
-    """The Parquet table at ``path`` read with ``schema``, or None when no row is there."""
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """Name of the version of the table at ``path`` that readers see."""
     try:
-        df = spark.read.schema(schema).parquet(path)
-        return None if df.isEmpty() else df
+        named = spark.read.schema("version STRING, place BIGINT").parquet(f"{path}/_current").orderBy(F.desc("place"), "version").first()
     except AnalysisException:
         return None
-
-
-def write_once(df: DataFrame, path: str) -> str:
-    """Write ``df`` to the new folder ``path``; when a table is already there,
-    keep it if it holds the same rows and fail otherwise. Returns "written"
-    or "kept"."""
-    existing = read_existing(df.sparkSession, path, df.schema)
-    if existing is not None:
-        if fingerprint(existing) != fingerprint(df):
-            raise FileExistsError(f"{path} already holds a different table; choose a new destination")
-        return "kept"
-    # Nothing readable is there, but an interrupted write may have left its folder.
-    df.write.mode("append").parquet(path)
-    return "written"
+    return named and named["version"]
+
+
+def read_current(spark: SparkSession, path: str, schema) -> DataFrame | None:
+    """The current rows of the table at ``path``, or None when it was never written."""
+    version = current_version(spark, path)
+    return version and spark.read.schema(schema).parquet(f"{path}/version={version}")
+
+
+def write_current(df: DataFrame, path: str) -> DataFrame:
+    """Make the rows of ``df`` the current ones at ``path`` and read them back; fails
+    if they came back different. An interrupted write is never seen."""
+    spark = df.sparkSession
+    source = fingerprint(df)
+    existing = read_current(spark, path, df.schema)
+    if existing is not None and fingerprint(existing) == source:
+        return existing
+    version = uuid.uuid4().hex
+    df.write.mode("error").parquet(f"{path}/version={version}")
+    written = spark.read.schema(df.schema).parquet(f"{path}/version={version}")
+    if fingerprint(written) != source:
+        raise OSError(f"{path}/version={version} differs from what was written")
+    spark.createDataFrame([(version, time.time_ns())], "version STRING, place BIGINT").coalesce(1).write.mode("append").parquet(f"{path}/_current")
+    return written

@@ -87,14 +87,15 @@ def test_fingerprint_separates_null_positions(spark):
     assert publish.fingerprint(a) != publish.fingerprint(b)
 
 
-def test_publish_never_replaces_a_different_table(spark, scratch):
+def test_publishing_changed_data_replaces_it_for_readers(spark, scratch):
     prefix = os.path.join(scratch, "published")
-    first = spark.createDataFrame([(1, 2, 3, 4)], RATINGS_SCHEMA)
-    other = spark.createDataFrame([(9, 9, 9, 9)], RATINGS_SCHEMA)
-    assert publish.publish_tables(spark, {"ratings": first}, prefix).first().ok
-    report = publish.publish_tables(spark, {"ratings": other}, prefix).first()
-    assert report.ok is False and report.rows is None
-    assert [tuple(r) for r in spark.read.parquet(os.path.join(prefix, "ratings")).collect()] == [(1, 2, 3, 4)]
+    first, other = ([(1, 2, 3, 4), (5, 6, 7, 8)], [(9, 9, 9, 9)])
+    for rows in (first, other, other, first):
+        table = spark.createDataFrame(rows, RATINGS_SCHEMA)
+        assert tuple(publish.publish_tables(spark, {"ratings": table}, prefix).first()) == ("ratings", len(rows), True)
+        assert sorted(map(tuple, publish.read_published(spark, prefix, "ratings", table.schema).collect())) == rows
+    assert len([f for f in os.listdir(os.path.join(prefix, "ratings")) if f.startswith("version=")]) == 3
+    assert publish.list_published(spark, prefix).where("table = 'ratings'").first().size_mib < 0.01
 
 
 def test_ratings_digits_and_movie_fields(spark):
@@ -120,16 +121,21 @@ def test_publishing_after_an_interrupted_write(spark, scratch):
 
 def test_fold_files(spark, scratch):
     from reelspark.plans.fold_files import make_fold_files
+    from reelspark.sources.storage import read_current
 
     rows = [(u, (u * 7 + t) % 11, 1 + t % 5, 1000 - t * 13 + u) for u in range(1, 5) for t in range(24)]
     ratings = spark.createDataFrame(rows, RATINGS_SCHEMA)
-    first = {r.name: r.rows for r in make_fold_files(ratings, f"{scratch}/splits", f"{scratch}/tmp").collect()}
+    first = {r.name: r.rows for r in make_fold_files(ratings, f"{scratch}/splits").collect()}
     assert len(first) == 14
-    read = lambda name: [tuple(r) for r in spark.read.parquet(f"{scratch}/splits/{name}").collect()]
+    read = lambda name: [tuple(r) for r in read_current(spark, f"{scratch}/splits/{name}", ratings.schema).collect()]
     for name in ("u1", "u2", "u3", "u4", "u5", "ua", "ub"):
         base, test = read(f"{name}.base"), read(f"{name}.test")
+        assert all([r[:2] for r in side] == sorted(r[:2] for r in side) for side in (base, test))
         assert sorted(base + test) == sorted(rows) and (len(base), len(test)) == (first[f"{name}.base"], first[f"{name}.test"])
     assert sorted(r for i in range(1, 6) for r in read(f"u{i}.test")) == sorted(rows)
     assert len(read("ua.test")) == len(read("ub.test")) == 40
-    assert {r.name: r.rows for r in make_fold_files(ratings, f"{scratch}/splits", f"{scratch}/tmp").collect()} == first
+    assert {r.name: r.rows for r in make_fold_files(ratings, f"{scratch}/splits").collect()} == first
     assert sorted(read("u1.base") + read("u1.test")) == sorted(rows)
+    fewer = ratings.where("user_id < 3")
+    make_fold_files(fewer, f"{scratch}/splits")
+    assert sorted(read("u1.base") + read("u1.test")) == sorted(r for r in rows if r[0] < 3)
