@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.config import MODEL_NAME
-from reelspark.operators import evaluation, features, prepare, profile, requests, runs, splits, table_checks
+from reelspark.operators import evaluation, features, prepare, profile, requests, runs, similar, splits, table_checks
 from reelspark.sources import tables
 
 
@@ -406,6 +406,19 @@ def promote_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.promote_model(*_rmu(spark, data_dir), new_work_folder(spark, "promote-model"))
 
 
+def tune_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Try forest parameters on time-ordered ratings and keep the best model."""
+    from reelspark.config import new_work_folder
+    from reelspark.plans import training
+
+    return training.tune_forest(*_rmu(spark, data_dir), new_work_folder(spark, "tune-model"))
+
+
+def similar_movies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten movies liked most by the users who like a movie, for every movie."""
+    return similar.similar_movies(tables.ratings(spark, data_dir), tables.movies(spark, data_dir))
+
+
 def recommend_movies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and register a forest, then recommend ten unrated movies to every user."""
     from reelspark.config import RANDOM_FOREST, new_work_folder

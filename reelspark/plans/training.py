@@ -190,20 +190,9 @@ def input_example(train: DataFrame) -> DataFrame:
     return train.orderBy(*order, *rest).limit(1)
 
 
-def log_and_save(spark: SparkSession, trained: TrainedModel, store: str, run_table: str,
-                 experiment_id: str, started: dt.datetime, seed: int,
-                 example: DataFrame | None = None, registered: bool = True) -> dict:
-    """Save the model in a new folder, with its input example and the schema
-    of the requests it scores, then append its run record (the record is
-    what registers the model, so it is written last). A model that isn't
-    ``registered`` gets no version number and is never served by name."""
-    run_id = uuid.uuid4().hex
-    path = model_store.model_folder(store, trained.model_type, run_id, started.date())
-    model_store.save_model(model_store.bundle(trained.encoders, trained.model), path)
-    if example is not None:
-        example.write.mode("error").parquet(f"{path}/input_example")
-    spark.createDataFrame([(model_store.REQUEST_SIGNATURE,)], "signature string") \
-        .write.mode("error").json(f"{path}/signature")
+def log_trained(spark: SparkSession, trained: TrainedModel, run_table: str, experiment_id: str, started: dt.datetime,
+                seed: int, run_id: str, path: str | None = None, registered: bool = False) -> dict:
+    """Append the run record of a trained model, saved at ``path`` if at all."""
     ended = dt.datetime.now(dt.timezone.utc)
     m = trained.metrics
     record = {
@@ -221,6 +210,23 @@ def log_and_save(spark: SparkSession, trained: TrainedModel, store: str, run_tab
     return record
 
 
+def log_and_save(spark: SparkSession, trained: TrainedModel, store: str, run_table: str,
+                 experiment_id: str, started: dt.datetime, seed: int,
+                 example: DataFrame | None = None, registered: bool = True) -> dict:
+    """Save the model in a new folder, with its input example and the schema
+    of the requests it scores, then append its run record (the record is
+    what registers the model, so it is written last). A model that isn't
+    ``registered`` gets no version number and is never served by name."""
+    run_id = uuid.uuid4().hex
+    path = model_store.model_folder(store, trained.model_type, run_id, started.date())
+    model_store.save_model(model_store.bundle(trained.encoders, trained.model), path)
+    if example is not None:
+        example.write.mode("error").parquet(f"{path}/input_example")
+    spark.createDataFrame([(model_store.REQUEST_SIGNATURE,)], "signature string") \
+        .write.mode("error").json(f"{path}/signature")
+    return log_trained(spark, trained, run_table, experiment_id, started, seed, run_id, path, registered)
+
+
 def _param_text(value) -> str:
     if isinstance(value, bool):
         return "true" if value else "false"
@@ -338,3 +344,51 @@ def promote_model(ratings: DataFrame, movies: DataFrame, users: DataFrame, work:
         "served_train_rows bigint, candidate_train_rows bigint, test_rows bigint, served_f1_score double, "
         "candidate_f1_score double, promoted boolean",
     )
+
+
+def tune_forest(ratings: DataFrame, movies: DataFrame, users: DataFrame, work: str, params: dict | None = None,
+                depths: tuple[int, ...] = (5, 10, 15), leaves: tuple[int, ...] = (5, 50), experiment_id: str = "0") -> DataFrame:
+    """Search for the tree depth and leaf size that predict newer ratings best.
+
+    Of five time-ordered folds, every candidate learns from the first three and is
+    judged on the fourth. The best by weighted F1 and the default are then trained on
+    the first four and judged on the fifth, which has no part in the choice. On equal
+    scores the default wins, then the smaller depth, then the larger leaf.
+
+    Every candidate is logged, in an experiment of its own since its metrics are those
+    of another fold. The chosen model is saved and registered. ``params`` override other
+    parameters of the forest.
+    """
+    spark = ratings.sparkSession
+    folds, state = time_folds(ratings, movies, users, f"{work}/data")
+    default = tuple(DEFAULT_PARAMS[RANDOM_FOREST][p] for p in ("max_depth", "min_samples_leaf"))
+
+    def fit(split: PreparedSplit, candidate: tuple[int, int]) -> TrainedModel:
+        return fit_and_evaluate(split, RANDOM_FOREST, {**(params or {}), "max_depth": candidate[0], "min_samples_leaf": candidate[1]})
+
+    validation, found = fold_split(folds, state, [1, 2, 3], 4), {}
+    for candidate in [(depth, leaf) for depth in depths for leaf in leaves]:
+        started = dt.datetime.now(dt.timezone.utc)
+        trained = fit(validation, candidate)
+        log_trained(spark, trained, f"{work}/runs", f"{experiment_id}-candidates", started, trained.params["random_state"], uuid.uuid4().hex)
+        found[candidate] = trained.metrics["f1_score"]
+    chosen = best_candidate(found, default)
+
+    newest, tested = fold_split(folds, state, [1, 2, 3, 4], 5), {}
+    for candidate in {chosen, default} & set(found):
+        started = dt.datetime.now(dt.timezone.utc)
+        trained = fit(newest, candidate)
+        tested[candidate] = trained.metrics["f1_score"]
+        if candidate == chosen:
+            log_and_save(spark, trained, f"{work}/models", f"{work}/runs", experiment_id, started, trained.params["random_state"],
+                         input_example(newest.train.drop("side", "fold")))
+    return spark.createDataFrame(
+        [(*c, score, c == chosen, tested.get(c)) for c, score in found.items()],
+        "max_depth bigint, min_samples_leaf bigint, validation_f1_score double, chosen boolean, test_f1_score double",
+    )
+
+
+def best_candidate(scores: dict[tuple[int, int], float], default: tuple[int, int]) -> tuple[int, int]:
+    """The (depth, leaf size) with the highest score; on equality the default, then
+    the smaller depth, then the larger leaf."""
+    return max(scores, key=lambda c: (scores[c], c == default, -c[0], c[1]))

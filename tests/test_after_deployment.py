@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import functions as F
 
 from reelspark.config import GENRE_FLAG_COLUMNS, GENRE_VOCABULARY, RANDOM_FOREST
-from reelspark.operators import evaluation, features, runs, table_checks
+from reelspark.operators import evaluation, features, runs, similar, table_checks
 from reelspark.plans import model_store, monitoring, recommendations, scoring, training
 from reelspark.sources.tables import MOVIES_SCHEMA, RATINGS_SCHEMA, USERS_SCHEMA
 
@@ -217,3 +217,43 @@ def test_a_retrained_model_is_served_only_if_it_is_better(spark, scratch, newer_
     served = scoring.serving_version(spark, f"{scratch}/runs")
     assert served["run_id"] == logged[int(newer_helps)].run_id
     assert all(model_store.encoder_state(model_store.load_model(x.model_uri)).scale > 0 for x in logged)
+
+
+@pytest.mark.parametrize("part", [3, 500])
+def test_similar_movies_equal_brute_force(service, part):
+    ratings, movies, _ = service
+    catalogue = {r.movie_id for r in movies.collect()}
+    fans = defaultdict(set)
+    for r in ratings.collect():
+        if r.movie_id in catalogue and (r.rating or 0) >= 4:
+            fans[r.movie_id].add(r.user_id)
+    expected = set()
+    for a in fans:
+        shared = [(-len(fans[a] & fans[b]) / len(fans[a] | fans[b]), b, len(fans[a] & fans[b])) for b in fans if b != a and fans[a] & fans[b]]
+        expected |= {(a, rank, b, n, -s) for rank, (s, b, n) in enumerate(sorted(shared)[:4], 1)}
+    found = [tuple(r) for r in similar.similar_movies(ratings, movies, 4, part).collect()]
+    assert len(found) == len(expected) and set(found) == expected
+    assert similar.similar_movies(ratings.limit(0), movies).count() == 0
+
+
+def test_search_keeps_the_best_forest(spark, service, scratch):
+    rows = training.tune_forest(*service, scratch, {"n_estimators": 5}, depths=(2, 15), leaves=(5, 50)).collect()
+    scores = {(r.max_depth, r.min_samples_leaf): r.validation_f1_score for r in rows}
+    assert set(scores) == {(2, 5), (2, 50), (15, 5), (15, 50)}
+    chosen = training.best_candidate(scores, (15, 5))
+    assert [(r.max_depth, r.min_samples_leaf) for r in rows if r.chosen] == [chosen]
+    assert {(r.max_depth, r.min_samples_leaf) for r in rows if r.test_f1_score is not None} == {chosen, (15, 5)}
+    logged = runs.read_run_table(spark, f"{scratch}/runs").collect()
+    tried = {(int(r.params["max_depth"]), int(r.params["min_samples_leaf"])): r.f1_score for r in logged if r.model_uri is None}
+    assert tried == scores
+    (saved,) = [r for r in logged if r.model_uri]
+    assert saved.f1_score == next(r.test_f1_score for r in rows if r.chosen) and saved.n_train > max(r.n_train for r in logged if r.model_uri is None)
+    assert scoring.serving_version(spark, f"{scratch}/runs")["run_id"] == saved.run_id
+    assert scoring.load_serving_model(spark, f"{scratch}/runs")[0].stages[-1].getNumTrees == 5
+
+
+def test_equal_candidates_are_chosen_by_rule():
+    best = lambda *tried: training.best_candidate(dict.fromkeys(tried, 0.5), (15, 5))
+    assert best((5, 5), (5, 50), (15, 5)) == (15, 5)
+    assert best((10, 50), (5, 5), (5, 50)) == (5, 50)
+    assert training.best_candidate({(15, 5): 0.5, (10, 5): 0.6}, (15, 5)) == (10, 5)
