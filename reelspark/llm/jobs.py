@@ -48,13 +48,10 @@ def token_id_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which documents read like those labelled as good.
-
-    Both sides of the join grow with the corpus, so it is a sort-merge join at every size.
-    """
+    """Which documents read like those labelled as good."""
     docs = table(spark, data_dir, "documents").select("doc_id", "text")
-    good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id").dropna().distinct()
-    judged = quality.judge_quality(docs, corpus=docs.join(good.withColumn("trusted", F.lit(True)).hint("merge"), "doc_id", "left"))
+    good = table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
+    judged = quality.judge_quality(docs, trusted_ids=good)
     return judged.select(
         "record.doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "score",
     )

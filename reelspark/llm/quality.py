@@ -37,12 +37,20 @@ def word_hashes(text: Column) -> Column:
     return F.transform(words_of(text), lambda w: F.xxhash64(w))
 
 
-def gram_buckets(hashes: Column, buckets: int) -> Column:
+def word_codes(hashes: Column, buckets: int) -> Column:
+    """The bucket of each word, counted from the middle one so that it fits two
+    bytes; ``buckets`` is a power of two up to 65,536."""
+    return F.transform(hashes, lambda h: (h.bitwiseAND(F.lit(buckets - 1)) - buckets // 2).cast("smallint"))
+
+
+def gram_buckets(codes: Column, buckets: int) -> Column:
     """Buckets of a text's words and of its pairs of adjacent words, from the
-    hashes of its words; ``buckets`` is a power of two."""
-    bucket = lambda h: h.bitwiseAND(F.lit(buckets - 1)).cast("int")
-    later = F.slice(hashes, 2, F.greatest(F.size(hashes) - 1, F.lit(0)))
-    return F.concat(F.transform(hashes, lambda h: bucket(h)), F.transform(later, lambda h, i: bucket(F.xxhash64(hashes[i], h))))
+    codes of its words."""
+    later = lambda cs: F.slice(cs, 2, F.greatest(F.size(cs) - 1, F.lit(0)))
+    pair = lambda a, b: F.xxhash64(a, b).bitwiseAND(F.lit(buckets - 1)).cast("int")
+    return bind(codes, lambda cs: F.concat(
+        F.transform(cs, lambda c: c.cast("int") + buckets // 2), F.transform(later(cs), lambda c, i: pair(cs[i], c)),
+    ))
 
 
 def repeated_words(words: Column, window: int) -> Column:
@@ -61,19 +69,28 @@ def repeated_words(words: Column, window: int) -> Column:
     return F.when(F.size(words) > window, bind(hashes, count)).otherwise(F.lit(0).cast("long"))
 
 
-def log_ratios(docs: DataFrame, trusted_col: str, text_col: str, buckets: int) -> DataFrame:
+def mark_trusted(coded: DataFrame, ids: DataFrame) -> DataFrame:
+    """``coded`` with ``trusted`` true where its id is in the first column of ``ids``.
+
+    Both sides grow with the corpus, so this is a sort-merge join at every size.
+    """
+    listed = ids.select(ids[ids.columns[0]].alias("id"), F.lit(True).alias("trusted")).dropna().distinct()
+    return coded.join(listed.hint("merge"), "id", "left")
+
+
+def log_ratios(coded: DataFrame, buckets: int) -> DataFrame:
     """One row, one column ``ratios``: for each bucket, the log of its count among
     the n-grams of the trusted texts over the count that its share among those of
-    all texts would give.
+    all texts would give. ``coded`` has the word codes of each text and whether it
+    is trusted.
 
     ``PRIOR`` is added to both counts, so rare n-grams say little. With no trusted
     texts all ratios are zero.
     """
-    grams = bind(word_hashes(docs[text_col].cast("string")), lambda hs: gram_buckets(hs, buckets))
-    counted = docs.select(docs[trusted_col].alias("trusted"), F.explode(grams).alias("bucket")).groupBy("bucket").agg(
+    counted = coded.select("trusted", F.explode(gram_buckets(F.col("codes"), buckets)).alias("bucket")).groupBy("bucket").agg(
         F.count("*").alias("raw"), F.count_if("trusted").alias("target"),
     )
-    every = docs.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
+    every = coded.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     counts = every.join(counted, "bucket", "left").fillna(0)
     table = F.array_sort(F.collect_list(F.struct("bucket", "raw", "target")))
     sums = counts.agg(table.alias("table"), F.sum("raw").alias("raws"), F.sum("target").alias("targets"))
@@ -84,19 +101,24 @@ def log_ratios(docs: DataFrame, trusted_col: str, text_col: str, buckets: int) -
 
 def judge_quality(
     docs: DataFrame, trusted_col: str = "trusted", text_col: str = "text", buckets: int = 1 << 16, threshold: float = -0.15,
-    min_words: int = 20, window: int = 8, max_repeated: float = 0.3, corpus: DataFrame | None = None,
+    min_words: int = 20, window: int = 8, max_repeated: float = 0.3, trusted_ids: DataFrame | None = None, id_col: str = "doc_id",
 ) -> DataFrame:
     """One row per document: record, n_words, word_chars, n_symbols, n_dup_lines,
     n_repeat_words, base_failed, score (mean log ratio of its n-grams), kept.
 
-    Rows of ``corpus`` (the documents themselves by default) where ``trusted_col`` is
-    true hold the texts to imitate. A document is kept
-    if it has ``min_words`` words, at most ``max_repeated`` of them inside
+    The texts to imitate are those whose ``id_col`` is in the first column of
+    ``trusted_ids`` or, without that table, whose ``trusted_col`` is true. Texts stay
+    where they are read: only two bytes a word meet the ids. A document is kept if it has ``min_words`` words, at most ``max_repeated`` of them inside
     repeated windows, and a score of at least ``threshold``. Null and empty texts
     have no words, score zero and are not kept. Repeated rows are judged alike.
     """
     # As a constant of fixed size, the ratios are never copied into a row.
-    found = log_ratios(docs if corpus is None else corpus, trusted_col, text_col, buckets).first()["ratios"]
+    codes = word_codes(word_hashes(docs[text_col].cast("string")), buckets).alias("codes")
+    if trusted_ids is None:
+        coded = docs.select(docs[trusted_col].alias("trusted"), codes)
+    else:
+        coded = mark_trusted(docs.select(docs[id_col].alias("id"), codes), trusted_ids)
+    found = log_ratios(coded, buckets).first()["ratios"]
     ratios = F.from_json(F.lit(json.dumps(found)), "array<double>")
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
@@ -107,7 +129,7 @@ def judge_quality(
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
         bind(word_hashes(text), lambda ws: F.struct(
-            F.size(ws).cast("long").alias("n_words"), repeated_words(ws, window).alias("n_repeat_words"), gram_buckets(ws, buckets).alias("grams"),
+            F.size(ws).cast("long").alias("n_words"), repeated_words(ws, window).alias("n_repeat_words"), gram_buckets(word_codes(ws, buckets), buckets).alias("grams"),
         )).alias("w"),
     )
     scored = measured.select("*", bind(F.col("w.grams"), mean).alias("score"))

@@ -176,3 +176,11 @@ def test_cut_keeps_the_white_space_of_what_stays():
     texts = pa.array([" a b\n c  d ", "", "x y"])
     starts = pa.array([[1], None, [0]], pa.list_(pa.int32()))
     assert [r["text"] for r in passages.cut(texts, starts, 2).to_pylist()] == [" a d ", "", ""]
+
+
+def test_trusted_ids_do_as_a_trusted_column(spark, docs):
+    ids = spark.createDataFrame([(7,), (8,), (None,), (13,), (13,)], "chosen long")
+    listed = quality.judge_quality(docs, trusted_ids=ids)
+    marked = quality.judge_quality(docs.withColumn("trusted", F.col("doc_id").isin(7, 8, 13)))
+    scores = lambda found: sorted((key(r), r.record.text or "", round(r.score, 12), r.kept) for r in found.collect())
+    assert scores(listed) == scores(marked) and any(r[2] for r in scores(listed))
