@@ -33,40 +33,46 @@ def words_of(text: Column) -> Column:
     return F.filter(F.split(text, SPACES), lambda w: w != "")
 
 
-def word_hashes(text: Column) -> Column:
-    return F.transform(words_of(text), lambda w: F.xxhash64(w))
+def joined_runs(runs: Column, apart: int) -> Column:
+    """Hashes of longer runs, each of two runs of an array that start ``apart`` from each other."""
+    later = F.slice(runs, 1 + apart, F.greatest(F.size(runs) - apart, F.lit(0)))
+    return F.transform(later, lambda h, i: F.xxhash64(F.get(runs, i), h))
 
 
-def word_codes(hashes: Column, buckets: int) -> Column:
-    """The bucket of each word, counted from the middle one so that it fits two
-    bytes; ``buckets`` is a power of two up to 65,536."""
-    return F.transform(hashes, lambda h: (h.bitwiseAND(F.lit(buckets - 1)) - buckets // 2).cast("smallint"))
+def with_grams(words: Column, use: Callable[[Column, Column], Column]) -> Column:
+    """``use(hashes of words, hashes of pairs of adjacent words)``."""
+    hashes = F.transform(words, lambda w: F.xxhash64(w))
+    return bind(hashes, lambda hs: bind(joined_runs(hs, 1), lambda pairs: use(hs, pairs)))
 
 
-def gram_buckets(codes: Column, buckets: int) -> Column:
-    """Buckets of a text's words and of its pairs of adjacent words, from the
-    codes of its words."""
-    later = lambda cs: F.slice(cs, 2, F.greatest(F.size(cs) - 1, F.lit(0)))
-    pair = lambda a, b: F.xxhash64(a, b).bitwiseAND(F.lit(buckets - 1)).cast("int")
-    return bind(codes, lambda cs: F.concat(
-        F.transform(cs, lambda c: c.cast("int") + buckets // 2), F.transform(later(cs), lambda c, i: pair(cs[i], c)),
-    ))
+def gram_codes(words: Column, buckets: int) -> Column:
+    """The bucket of each word and pair of adjacent words, as a signed number of two
+    bytes; ``buckets`` is a power of two from 2 to 65,536."""
+    code = lambda h: F.shiftright(h, 65 - buckets.bit_length()).cast("smallint")
+    return with_grams(words, lambda hs, pairs: F.concat(F.transform(hs, code), F.transform(pairs, code)))
 
 
-def repeated_words(words: Column, window: int) -> Column:
+def repeated_words(pairs: Column, window: int) -> Column:
     """Number of words inside windows of words that occur twice or more, from the
-    hashes of a text's words."""
-    hashes = F.transform(F.sequence(F.lit(1), F.size(words) - window + 1), lambda i: F.xxhash64(F.slice(words, i, window)))
+    hashes of a text's pairs of adjacent words; ``window`` is 2 or more."""
     repeats = lambda placed: F.filter(
         placed,
         lambda x, i: F.coalesce(x["h"] == F.get(placed, i - 1)["h"], F.lit(False)) | F.coalesce(x["h"] == F.get(placed, i + 1)["h"], F.lit(False)),
     )
     spans = lambda hs: F.transform(
-        bind(F.array_sort(F.transform(hs, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), repeats),
+        bind(F.sort_array(F.transform(hs, lambda h, i: F.struct(h.alias("h"), i.alias("i")))), repeats),
         lambda x: F.struct(x["i"].alias("start"), (x["i"] + window).alias("end")),
     )
-    count = lambda hs: F.when(F.size(F.array_distinct(hs)) < F.size(hs), covered(spans(hs))).otherwise(F.lit(0).cast("long"))
-    return F.when(F.size(words) > window, bind(hashes, count)).otherwise(F.lit(0).cast("long"))
+
+    def count(runs: Column, length: int) -> Column:
+        apart = min(length, window - length)
+        found = bind(joined_runs(runs, apart), lambda longer: count(longer, length + apart)) if apart else covered(spans(runs))
+        if 2 * length < window:
+            return found
+        # Windows can only repeat where the runs of half their length do.
+        return F.when(F.size(F.array_distinct(runs)) < F.size(runs), found).otherwise(F.lit(0).cast("long"))
+
+    return F.when(F.size(pairs) >= window, count(pairs, 2)).otherwise(F.lit(0).cast("long"))
 
 
 def mark_trusted(coded: DataFrame, ids: DataFrame) -> DataFrame:
@@ -81,15 +87,15 @@ def mark_trusted(coded: DataFrame, ids: DataFrame) -> DataFrame:
 def log_ratios(coded: DataFrame, buckets: int) -> DataFrame:
     """One row, one column ``ratios``: for each bucket, the log of its count among
     the n-grams of the trusted texts over the count that its share among those of
-    all texts would give. ``coded`` has the word codes of each text and whether it
-    is trusted.
+    all texts would give. ``coded`` has the codes of each text's n-grams and whether
+    it is trusted.
 
     ``PRIOR`` is added to both counts, so rare n-grams say little. With no trusted
     texts all ratios are zero.
     """
-    counted = coded.select("trusted", F.explode(gram_buckets(F.col("codes"), buckets)).alias("bucket")).groupBy("bucket").agg(
+    counted = coded.select("trusted", F.explode("codes").alias("code")).groupBy("code").agg(
         F.count("*").alias("raw"), F.count_if("trusted").alias("target"),
-    )
+    ).select(F.pmod(F.col("code").cast("int"), F.lit(buckets)).alias("bucket"), "raw", "target")
     every = coded.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
     counts = every.join(counted, "bucket", "left").fillna(0)
     table = F.array_sort(F.collect_list(F.struct("bucket", "raw", "target")))
@@ -108,12 +114,12 @@ def judge_quality(
 
     The texts to imitate are those whose ``id_col`` is in the first column of
     ``trusted_ids`` or, without that table, whose ``trusted_col`` is true. Texts stay
-    where they are read: only two bytes a word meet the ids. A document is kept if it has ``min_words`` words, at most ``max_repeated`` of them inside
+    where they are read: only two bytes for each n-gram meet the ids. A document is kept if it has ``min_words`` words, at most ``max_repeated`` of them inside
     repeated windows, and a score of at least ``threshold``. Null and empty texts
     have no words, score zero and are not kept. Repeated rows are judged alike.
     """
     # As a constant of fixed size, the ratios are never copied into a row.
-    codes = word_codes(word_hashes(docs[text_col].cast("string")), buckets).alias("codes")
+    codes = gram_codes(words_of(docs[text_col].cast("string")), buckets).alias("codes")
     if trusted_ids is None:
         coded = docs.select(docs[trusted_col].alias("trusted"), codes)
     else:
@@ -122,19 +128,19 @@ def judge_quality(
     ratios = F.from_json(F.lit(json.dumps(found)), "array<double>")
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
-    mean = lambda grams: F.when(F.size(grams) > 0, F.aggregate(grams, F.lit(0.0), lambda s, b: s + F.get(ratios, b)) / F.size(grams)).otherwise(0.0)
+    total = lambda hashes, start: F.aggregate(hashes, start, lambda s, h: s + F.get(ratios, F.shiftrightunsigned(h, 65 - buckets.bit_length()).cast("int")))
+    mean = lambda hs, pairs: F.when(F.size(hs) > 0, total(pairs, total(hs, F.lit(0.0))) / (F.size(hs) + F.size(pairs))).otherwise(0.0)
     measured = docs.select(
         F.struct(*[docs[c] for c in docs.columns]).alias("record"),
-        (F.length(text) - F.regexp_count(text, F.lit(r"[\x20\x09-\x0D]"))).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(r"[#*$%&|<>]")).cast("long").alias("n_symbols"),
         bind(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
-        bind(word_hashes(text), lambda ws: F.struct(
-            F.size(ws).cast("long").alias("n_words"), repeated_words(ws, window).alias("n_repeat_words"), gram_buckets(word_codes(ws, buckets), buckets).alias("grams"),
-        )).alias("w"),
+        bind(words_of(text), lambda ws: with_grams(ws, lambda hs, pairs: F.struct(
+            F.size(ws).cast("long").alias("n_words"), F.length(F.array_join(ws, "")).cast("long").alias("word_chars"),
+            repeated_words(pairs, window).alias("n_repeat_words"), mean(hs, pairs).alias("score"),
+        ))).alias("w"),
     )
-    scored = measured.select("*", bind(F.col("w.grams"), mean).alias("score"))
     failed = (F.col("w.n_words") < min_words) | (F.col("w.n_repeat_words") > max_repeated * F.col("w.n_words"))
-    return scored.select(
-        "record", "w.n_words", "word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
-        failed.alias("base_failed"), "score", (~failed & (F.col("score") >= threshold)).alias("kept"),
+    return measured.select(
+        "record", "w.n_words", "w.word_chars", "n_symbols", "n_dup_lines", "w.n_repeat_words",
+        failed.alias("base_failed"), "w.score", (~failed & (F.col("w.score") >= threshold)).alias("kept"),
     )
