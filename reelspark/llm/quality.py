@@ -93,7 +93,8 @@ def log_ratios(coded: DataFrame, buckets: int) -> DataFrame:
     ``PRIOR`` is added to both counts, so rare n-grams say little. With no trusted
     texts all ratios are zero.
     """
-    counted = coded.select("trusted", F.explode("codes").alias("code")).groupBy("code").agg(
+    # A plain explode adds a filter on the codes, which would compute them twice.
+    counted = coded.select("trusted", F.explode_outer("codes").alias("code")).groupBy("code").agg(
         F.count("*").alias("raw"), F.count_if("trusted").alias("target"),
     ).select(F.pmod(F.col("code").cast("int"), F.lit(buckets)).alias("bucket"), "raw", "target")
     every = coded.sparkSession.range(buckets).select(F.col("id").cast("int").alias("bucket"))
