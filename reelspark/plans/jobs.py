@@ -502,14 +502,12 @@ def scan_archive(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scan(spark: SparkSession, data_dir: str, member: str) -> DataFrame:
-    """The rows of a member of every archive; malformed lines are written to a
-    rejects table in the shared folder."""
+    """The rows of a member of every archive; they and the malformed lines are
+    written to the shared folder."""
     from reelspark.config import new_work_folder
     from reelspark.sources import archive
 
-    rows, rejects = archive.scan_member(tables.archive_lines(spark, data_dir), member)
-    rejects.write.parquet(new_work_folder(spark, "archive-rejects"))
-    return rows
+    return archive.scan_member(tables.archive_lines(spark, data_dir), member, new_work_folder(spark, "archive-lines"))[0]
 
 
 def scan_ratings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -90,8 +90,8 @@ def _blank_to_null(c: Column) -> Column:
     return F.when(c == "", F.lit(None).cast("string")).otherwise(c)
 
 
-def parse_ratings(member: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) of ``u.data`` lines: four tab-separated runs of digits."""
+def parse_ratings(member: DataFrame) -> DataFrame:
+    """``u.data`` lines as typed columns, and whether each is ``valid``: four tab-separated runs of digits."""
     parts = F.split(_text(F.col("line"), "ISO-8859-1"), "\t", -1)
     names = ["user_id", "movie_id", "rating", "ts"]
     typed = member.select(
@@ -103,13 +103,11 @@ def parse_ratings(member: DataFrame) -> tuple[DataFrame, DataFrame]:
     ok = F.col("_four") & F.col("_digits")
     for n in names:
         ok = ok & F.col(n).isNotNull()
-    rows = typed.where(ok).select("archive", "line_no", *names)
-    rejects = typed.where(~ok).select("archive", "member", "line_no", "line")
-    return rows, rejects
+    return typed.select("archive", "member", "line_no", "line", *names, F.coalesce(ok, F.lit(False)).alias("valid"))
 
 
-def parse_movies(member: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) of ``u.item`` lines: ISO-8859-1, pipe-separated, 24
+def parse_movies(member: DataFrame) -> DataFrame:
+    """``u.item`` lines as typed columns, and whether each is ``valid``: ISO-8859-1, pipe-separated, 24
     fields, integer id and flags. Short lines are padded with nulls, an empty
     field is null, and fields beyond the 24th are ignored."""
     parts = F.split(_text(F.col("line"), "ISO-8859-1"), r"\|", -1)
@@ -126,14 +124,12 @@ def parse_movies(member: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.array(*flag_checks).alias("_flags"),
     )
     ok = (F.col("_shape") & F.forall("_flags", lambda x: x) & F.col("movie_id").isNotNull())
-    rows = typed.where(ok).select("archive", "line_no", *MOVIE_FIELDS)
-    rejects = typed.where(~ok).select("archive", "member", "line_no", "line")
-    return rows, rejects
+    return typed.select("archive", "member", "line_no", "line", *MOVIE_FIELDS, F.coalesce(ok, F.lit(False)).alias("valid"))
 
 
-def parse_users(member: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(rows, rejects) of ``u.user`` lines: UTF-8, five pipe-separated
-    fields, integer id and age; text fields kept exactly, empty as null."""
+def parse_users(member: DataFrame) -> DataFrame:
+    """``u.user`` lines as typed columns, and whether each is ``valid``: UTF-8,
+    five pipe-separated fields, integer id and age; text fields kept exactly, empty as null."""
     parts = F.split(_text(F.col("line"), "UTF-8"), r"\|", -1)
     typed = member.select(
         "archive", "member", "line_no", "line",
@@ -145,16 +141,31 @@ def parse_users(member: DataFrame) -> tuple[DataFrame, DataFrame]:
         ((F.size(parts) == 5) & F.get(parts, 0).rlike(_INTEGER) & F.get(parts, 1).rlike(_INTEGER)).alias("_shape"),
     )
     ok = F.col("_shape") & F.col("user_id").isNotNull() & F.col("age").isNotNull()
-    rows = typed.where(ok).select("archive", "line_no", "user_id", "age", "gender", "occupation", "zip")
-    rejects = typed.where(~ok).select("archive", "member", "line_no", "line")
-    return rows, rejects
+    return typed.select("archive", "member", "line_no", "line", "user_id", "age", "gender", "occupation", "zip", F.coalesce(ok, F.lit(False)).alias("valid"))
 
 
-def scan_member(lines: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
+PARSERS = {"u.data": parse_ratings, "u.item": parse_movies, "u.user": parse_users}
+
+
+def split_parsed(parsed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """(rows, rejects) of parsed lines; rejects keep the line as it came."""
+    rows = parsed.where("valid").drop("member", "line", "valid")
+    return rows, parsed.where("NOT valid").select("archive", "member", "line_no", "line")
+
+
+def scan_member(lines: DataFrame, name: str, path: str | None = None) -> tuple[DataFrame, DataFrame]:
     """(rows, rejects) of member ``name`` (``u.data``, ``u.item`` or
-    ``u.user``) of every archive's dataset folder."""
-    parser = {"u.data": parse_ratings, "u.item": parse_movies, "u.user": parse_users}[name]
-    return parser(member_lines(lines, scan_archive(lines), name))
+    ``u.user``) of every archive's dataset folder.
+
+    With ``path``, a new folder, one pass that parses each line once writes both
+    there, and they are read back from it.
+    """
+    parsed = PARSERS[name](member_lines(lines, scan_archive(lines), name))
+    if path:
+        kept = parsed.withColumn("line", F.when(~F.col("valid"), F.col("line")))
+        kept.write.partitionBy("valid").parquet(path)
+        parsed = lines.sparkSession.read.schema(kept.schema).parquet(path)
+    return split_parsed(parsed)
 
 
 MANIFEST_SCHEMA = "archive STRING, load STRING"
@@ -214,8 +225,7 @@ def load_dataset(lines: DataFrame, output: str) -> DataFrame:
 
     rejects = []
     for name, table in (("u.data", "ratings"), ("u.item", "movies"), ("u.user", "users")):
-        parser = {"u.data": parse_ratings, "u.item": parse_movies, "u.user": parse_users}[name]
-        rows, bad = parser(members.where(F.col("name") == name).drop("name"))
+        rows, bad = split_parsed(PARSERS[name](members.where(F.col("name") == name)))
         rows.write.mode("error").parquet(f"{output}/{table}/load={load}")
         rejects.append(bad)
     all_rejects = rejects[0].unionByName(rejects[1]).unionByName(rejects[2])

@@ -56,6 +56,14 @@ def test_scan_archive_and_members(spark):
     assert sorted(r.line_no for r in bad_users.collect()) == [3, 4]
 
 
+def test_written_scans_equal_plain_ones(spark, scratch):
+    df = spark.createDataFrame(made_up_archives(), ARCHIVE_LINES_SCHEMA)
+    for name in ("u.data", "u.item", "u.user"):
+        for plain, written in zip(archive.scan_member(df, name), archive.scan_member(df, name, f"{scratch}/{name}")):
+            assert plain.columns == written.columns and plain.count()
+            assert sorted(map(repr, plain.collect())) == sorted(map(repr, written.collect()))
+
+
 def test_load_dataset_is_restartable(spark, scratch):
     df = spark.createDataFrame(made_up_archives(), ARCHIVE_LINES_SCHEMA)
     out = os.path.join(scratch, "dataset")
