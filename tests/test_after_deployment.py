@@ -234,6 +234,15 @@ def test_similar_movies_equal_brute_force(service, part):
     found = [tuple(r) for r in similar.similar_movies(ratings, movies, 4, part).collect()]
     assert len(found) == len(expected) and set(found) == expected
     assert similar.similar_movies(ratings.limit(0), movies).count() == 0
+    assert {tuple(r) for r in similar.similar_movies(ratings, movies, 4, part, pairs=7).collect()} == expected
+
+
+def test_similar_movies_shuffle_no_pairs(spark):
+    """40 users like the same 300 movies: 3.6 million pairs, of which only lists and results may be shuffled."""
+    ratings = spark.range(40 * 300).selectExpr("id % 40 AS user_id", "id div 40 AS movie_id", "5L AS rating", "id AS ts")
+    found = similar.similar_movies(ratings, ratings.select("movie_id").distinct())
+    assert found.count() == 3000 and found.where("similarity = 1 AND common_users = 40").count() == 3000
+    assert "FlatMapCoGroupsInArrow" in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_search_keeps_the_best_forest(spark, service, scratch):
