@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from reelspark.config import GENRE_VOCABULARY
 from reelspark.operators import runs
-from reelspark.plans import model_store, scoring, training
+from reelspark.plans import jobs, model_store, scoring, training
 from reelspark.sources import tables
 from reelspark.sources.tables import REQUESTS_SCHEMA
 from reelspark.streaming import scoring as streaming
@@ -121,6 +121,14 @@ def test_stream_equals_batch_and_restarts_without_repeats(spark, trained, scratc
     assert batch.select(*cols).exceptAll(streamed.select(*cols)).count() == 0
 
 
+@pytest.mark.parametrize("job", ["score_stream", "score_stream_refresh"])
+def test_stream_jobs_read_requests_kept_in_several_files(spark, data_root, scratch, job):
+    for name in ("ratings", "movies", "users", "runs"):
+        os.symlink(os.path.join(data_root, "sf0.001", f"{name}.parquet"), os.path.join(scratch, f"{name}.parquet"))
+    made_up_requests(spark, 0, 20).repartition(2).write.parquet(os.path.join(scratch, "requests.parquet"))
+    assert getattr(jobs, job)(spark, scratch).count() == 16
+
+
 def test_refresh_switches_version_between_batches(spark, trained, scratch):
     run_table = os.path.join(trained["work"], "runs")
     source = os.path.join(scratch, "incoming")
