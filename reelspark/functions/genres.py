@@ -43,18 +43,6 @@ def genre_indicators(tags: Column, as_double: bool = True) -> Column:
     ])
 
 
-def genre_flag_indicators(prefix: str = "") -> Column:
-    """Genre indicators taken straight from the 19 flag columns (flag equal to 1).
-
-    Equal to ``genre_indicators(split_tags(tags_string()))`` and cheaper, since
-    it skips building and splitting the tag string.
-    """
-    return F.array(*[
-        F.when(F.col(prefix + GENRE_COLUMN_OF[name]) == 1, F.lit(1.0)).otherwise(F.lit(0.0))
-        for name in GENRE_VOCABULARY
-    ])
-
-
 def genre_bits_from_flags(prefix: str = "") -> Column:
     """The genre flags equal to 1 packed into one BIGINT, bit i standing for
     vocabulary genre i: a compact, hashable form of the 19 indicators."""

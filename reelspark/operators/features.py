@@ -9,9 +9,10 @@ Fitting reads only what each statistic needs and brings only the fitted state
 * the vocabularies are the distinct values of the users table, bounded by the
   number of categories, not by the data.
 
-Encoding then happens on the two dimensions before the join (a movie vector of
-year and genres, a user vector of one-hot blocks), so the join only carries two
-short arrays per rating and the hot movie costs no extra encoding work.
+The joins carry only a few numbers for each movie and user: the year, the packed
+genres and the positions of the user's categories. They become the feature array
+after the joins, so a catalogue that is small as a table stays small when Spark
+sends it to every task.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 
 from reelspark.config import CATEGORY_COLUMNS, GENRE_VOCABULARY
 from reelspark.functions.dates import release_year
-from reelspark.functions.genres import genre_bits_from_flags, genre_flag_indicators, genre_indicators
+from reelspark.functions.genres import genre_bits_from_flags, genre_bits_to_indicators, genre_indicators
 from reelspark.operators.prepare import RATING_COLUMNS, engagement, joined_rows, movie_years
 
 
@@ -159,10 +160,14 @@ def category_position(value: Column, vocabulary: list) -> Column:
 def category_block(value: Column, vocabulary: list) -> Column:
     """One 0.0/1.0 entry per vocabulary value, 1.0 where ``value`` equals it
     (null equals the null category); an unseen value gives all zeros."""
-    k = len(vocabulary)
+    return position_block(category_position(value, vocabulary), len(vocabulary))
+
+
+def position_block(position: Column, k: int) -> Column:
+    """``k`` entries 0.0, but 1.0 at ``position``, from 0; none at position ``k``."""
     zeros = F.array_repeat(F.lit(0.0), k)
     # A window of k entries over zeros with a single one in the middle.
-    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), F.lit(k + 1) - category_position(value, vocabulary), F.lit(k))
+    return F.slice(F.concat(zeros, F.array(F.lit(1.0)), zeros), F.lit(k + 1) - position, F.lit(k))
 
 
 def user_vector(state: FeatureState) -> Column:
@@ -223,21 +228,6 @@ def load_state(spark, path: str) -> FeatureState:
     return FeatureState.from_json(spark.read.text(path).first()["value"])
 
 
-def movie_vector_table(movies: DataFrame, state: FeatureState) -> DataFrame:
-    """``(movie_id, release_year, movie_vector)``: the median-filled year and
-    the genre indicators, per movies row; rows whose year stays null drop."""
-    years = movies.select(
-        "movie_id",
-        F.coalesce(release_year(F.col("release_date")).cast("double"),
-                   F.lit(state.median_year).cast("double")).alias("release_year"),
-        genre_flag_indicators().alias("_genres"),
-    )
-    return years.where(F.col("release_year").isNotNull()).select(
-        "movie_id", "release_year",
-        F.concat(F.array(F.col("release_year")), F.col("_genres")).alias("movie_vector"),
-    )
-
-
 def movie_table(movies: DataFrame, state: FeatureState) -> DataFrame:
     """``(movie_id, release_year, genre_bits)`` per movies row: the
     median-filled year and the packed genre indicators; rows whose year stays
@@ -276,16 +266,16 @@ def build_training_table(ratings: DataFrame, movies: DataFrame, users: DataFrame
     (median-filled, unscaled), 19 genre indicators and the one-hot blocks.
     """
     state = state or fit_state(ratings, movies, users)
-    mv = movie_vector_table(movies, state).select("movie_id", "movie_vector")
-    # The one-hot blocks are computed once per users row, before the join.
-    uv = users.select("user_id", user_vector(state).alias("user_vector"))
+    places = {column: f"_{column}" for column, _ in CATEGORY_COLUMNS}
+    people = users.select("user_id", *[category_position(F.col(c), state.vocabulary(c)).alias(p) for c, p in places.items()])
+    features = F.concat(F.array("release_year"), genre_bits_to_indicators(F.col("genre_bits")),
+                        *[position_block(F.col(p), len(state.vocabulary(c))) for c, p in places.items()])
     table = (
         ratings.where(F.col("movie_id").isNotNull())
         .select(*RATING_COLUMNS)
-        .join(mv, "movie_id", "inner")
-        .join(uv, "user_id", "inner")
-        .select(*RATING_COLUMNS, F.concat("movie_vector", "user_vector").alias("features"),
-                engagement().alias("engagement"))
+        .join(movie_table(movies, state), "movie_id", "inner")
+        .join(people, "user_id", "inner")
+        .select(*RATING_COLUMNS, features.alias("features"), engagement().alias("engagement"))
     )
     return table, state
 

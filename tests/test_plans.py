@@ -3,6 +3,7 @@ and column pruning reach the Parquet scans."""
 
 import contextlib
 import io
+import re
 
 import pytest
 
@@ -55,3 +56,10 @@ def test_hot_movies_and_heavy_users_are_split(spark, sf001, step):
     finally:
         for key in settings:
             spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("name", ["build_training_table", "input_example"])
+def test_catalogues_are_sent_without_feature_arrays(spark, sf001, name):
+    plan = plan_of(getattr(jobs, name)(spark, sf001))
+    sent = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"BroadcastExchange\nInput[^:]*: (.*)", plan)]
+    assert {"movie_id", "release_year", "genre_bits"} in sent and {"user_id", "_gender", "_age", "_occupation"} in sent
