@@ -98,13 +98,10 @@ def prepare_split(ratings: DataFrame, movies: DataFrame, users: DataFrame, work:
     the split once, and fit the train-side scaler and the encoders."""
     spark = ratings.sparkSession
     state = feat.fit_state(ratings, movies, users)
-    # The split reads the joined rows twice (class histogram, then sides);
-    # they are kept in memory for that, and the split itself is written.
-    rows = feat.training_rows(ratings, movies, users, state).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        split = write_table(splits.stratified_split(rows, LABEL, test_share, seed), f"{work}/split")
-    finally:
-        rows.unpersist()
+    # The split reads the joined rows twice (class histogram, then sides). They are
+    # written for that, so a task never holds all rows of its part of the ratings.
+    rows = write_table(feat.training_rows(ratings, movies, users, state), f"{work}/rows")
+    split = write_table(splits.stratified_split(rows, LABEL, test_share, seed), f"{work}/split")
     state = with_scaler(state, split.where(F.col("side") == "train"))
     return PreparedSplit(split, state, model_store.feature_stages(spark, state))
 

@@ -35,6 +35,14 @@ def test_logistic_regression_beats_majority(spark, trained):
     assert rec["recall_score"] == pytest.approx(rec["accuracy"], abs=1e-12)
 
 
+def test_split_is_prepared_without_caching_rows(spark, trained, scratch, monkeypatch):
+    """A cached part of the ratings is held by one task as a whole."""
+    ratings, movies, users = (getattr(tables, t)(spark, trained["data_dir"]) for t in ("ratings", "movies", "users"))
+    monkeypatch.setattr(type(ratings), "persist", lambda *_: pytest.fail("rows were cached"))
+    prepared = training.prepare_split(ratings, movies, users, scratch)
+    assert prepared.table.count() == spark.read.parquet(os.path.join(trained["work"], "data", "split")).count()
+
+
 def test_run_table_records_the_run(spark, trained):
     table = runs.read_run_table(spark, os.path.join(trained["work"], "runs")).collect()
     assert len(table) == 1
