@@ -4,14 +4,14 @@ Splits need exact positions (the r-th row in some order), and Spark's
 ``row_number`` over a global or a per-label window runs in one task, while a
 window per user puts the heaviest user in one task. Instead:
 
-1. rows are first reduced to *distinct rows with a weight* (partial aggregation,
-   so even a group of copies holding a third of the data stays cheap);
-2. the distinct rows are range-partitioned and sorted by the order key (all
-   keys are distinct now, so the ranges balance), and the sorted table is
-   checkpointed to the shared checkpoint folder, which fixes its partitions
-   and cuts lineage;
-3. on the way into the checkpoint one pass over each sorted partition computes
-   the running weight inside it (Arrow batches, a vectorised cumulative sum);
+1. the keys are made distinct, so that ranges balance even if a third of the data
+   are copies: rows are either reduced to *distinct rows with a weight* (partial
+   aggregation), or copies are told apart by where they stand in the input;
+2. the rows are range-partitioned and sorted by the order key, and the sorted
+   table is written to the shared folder with the number of each row's range,
+   which cuts lineage;
+3. on the way there one pass over each sorted partition computes the running
+   weight inside it (Arrow batches, a vectorised cumulative sum);
    a small aggregate then gives each partition's total, and their prefix sums -
    one row per partition - are broadcast back as offsets.
 
@@ -32,7 +32,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reelspark.config import shared_folder
+from reelspark.config import new_work_folder
 
 WEIGHT = "_w"
 FIRST_RANK = "_lo"
@@ -45,9 +45,10 @@ def weighted_distinct(df: DataFrame, columns: list[str]) -> DataFrame:
     return df.groupBy(*columns).agg(F.count("*").alias(WEIGHT))
 
 
-def _running_weight(weight: str, within: str | None):
+def _running_weight(weight: str | None, within: str | None):
     """Per-partition exclusive running sum of ``weight`` (``_before``) and its
     value at the first row of the current ``within`` group (``_group_before``).
+    Without ``weight`` every row weighs 1.
 
     Defined as a closure so that it is shipped by value to the Python workers.
     """
@@ -60,7 +61,7 @@ def _running_weight(weight: str, within: str | None):
         for batch in batches:
             if not batch.num_rows:
                 continue
-            w = batch.column(weight).to_numpy(zero_copy_only=False).astype(np.int64)
+            w = batch.column(weight).to_numpy(zero_copy_only=False).astype(np.int64) if weight else np.ones(batch.num_rows, np.int64)
             before = carried + np.cumsum(w) - w
             carried += int(w.sum())
             starts = np.zeros(len(w), np.int64)
@@ -78,7 +79,7 @@ def _running_weight(weight: str, within: str | None):
     return run
 
 
-def exact_rank(df: DataFrame, order: list[Column], weight: str = WEIGHT, rank: str = FIRST_RANK,
+def exact_rank(df: DataFrame, order: list[Column], weight: str | None = WEIGHT, rank: str = FIRST_RANK,
                total: str = "_n", within: str | None = None) -> DataFrame:
     """Add ``rank`` (rank of the first copy, from 1) and ``total`` (all weight).
 
@@ -86,22 +87,24 @@ def exact_rank(df: DataFrame, order: list[Column], weight: str = WEIGHT, rank: s
     ``weight`` column; every other column passes through unchanged. With
     ``within``, the integer column that leads the order (nulls first), ``rank``
     restarts at 1 in each of its values.
+
+    With ``weight`` None every row counts 1 and rows may be equal, if they are so in
+    all columns; ``df`` must then be read from files, where rows keep their places.
     """
     spark = df.sparkSession
-    shared_folder(spark)
-    # Fresh column identities before the checkpoint: the checkpointed relation
-    # keeps the identities of its input, and plans that also read that input
-    # (unions of settled and ranked rows) must not see the same identity twice.
-    fresh = df.select(*[F.col(c).alias(c) for c in df.columns])
+    if weight is None:
+        df, order = df.withColumn("_place", F.monotonically_increasing_id()), [*order, F.col("_place")]
     # Ranges are numbered in key order, and so are the tasks that sort them.
-    numbered = fresh.orderBy(*order).withColumn("_pid", F.spark_partition_id())
+    numbered = df.orderBy(*order).drop("_place").withColumn("_pid", F.spark_partition_id())
     schema = T.StructType(numbered.schema.fields + [
         T.StructField("_before", T.LongType(), False), T.StructField("_group_before", T.LongType(), False)])
-    ranked = numbered.mapInArrow(_running_weight(weight, within), schema).checkpoint(eager=True)
+    path = new_work_folder(spark, "ranked")
+    numbered.mapInArrow(_running_weight(weight, within), schema).write.parquet(path)
+    ranked = spark.read.schema(schema).parquet(path)
 
     group = F.struct(F.col(within) if within else F.lit(0))
     totals = ranked.groupBy("_pid").agg(
-        F.sum(weight).alias("_pw"), F.min(group).alias("_first"),
+        F.sum(weight or F.lit(1)).alias("_pw"), F.min(group).alias("_first"),
         F.max(F.struct(group.alias("group"), "_group_before")).alias("_last"))
     by_range = Window.orderBy("_pid")
     earlier = by_range.rowsBetween(Window.unboundedPreceding, -1)
@@ -124,7 +127,7 @@ def exact_rank(df: DataFrame, order: list[Column], weight: str = WEIGHT, rank: s
     group_before = F.when(F.col("_group_before") == 0, F.col("_first_before")).otherwise(
         F.col("_off") + F.col("_group_before"))
     start = group_before if within else F.lit(0)
-    # One offsets row per partition of the checkpoint: its size is bounded by
+    # One offsets row per range: its size is bounded by
     # the partition count, never by the data.
     return (
         ranked.join(F.broadcast(offsets), "_pid", "inner")

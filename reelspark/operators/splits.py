@@ -270,50 +270,33 @@ def fold_complement(folds: DataFrame, i: int) -> DataFrame:
     return folds.where(F.col("fold") != i)
 
 
+def user_ranks(ratings: DataFrame) -> DataFrame:
+    """Each rating, read from files, with its ``user_rank``: its place among the
+    user's ratings by ts, movie and rating, nulls first."""
+    order = _rating_order(["user_id", "ts", "movie_id", "rating"])
+    ranked = exact_rank(ratings.select(*RATING_COLUMNS), order, weight=None, rank="user_rank", within="user_id")
+    return ranked.select(*RATING_COLUMNS, "user_rank")
+
+
 def per_user_holdout(ratings: DataFrame, start: int = 1, stop: int = 10, max_test: int = 0) -> DataFrame:
     """Each rating with ``user_rank`` (per user, by ts, movie, rating, nulls
     first) and ``side``: ranks start..stop are test, capped overall at the
     first ``max_test`` candidates by ts, user, movie, rating when positive."""
-    grouped = weighted_distinct(ratings.select(*RATING_COLUMNS), RATING_COLUMNS)
-    ranked = exact_rank(grouped, _rating_order(["user_id", "ts", "movie_id", "rating"]), rank="_ulo", within="user_id")
-    w = F.col(WEIGHT)
-    local = (
-        ranked
-        .withColumn("_a", F.greatest(F.col("_ulo"), F.lit(start)))
-        .withColumn("_cw", F.greatest(F.least(F.col("_ulo") + w - 1, F.lit(stop)) - F.col("_a") + 1, F.lit(0)))
-        .drop("_n")
-    )
-    if max_test > 0:
-        candidates = local.where(F.col("_cw") > 0)
-        capped = exact_rank(candidates, _rating_order(["ts", "user_id", "movie_id", "rating"]),
-                            weight="_cw", rank="_clo", total="_cn")
-        capped = capped.withColumn(
-            "_test", F.greatest(F.lit(0), F.least(F.col("_cw"), F.lit(max_test) - F.col("_clo") + 1))
-        ).drop("_clo", "_cn")
-        others = local.where(F.col("_cw") <= 0).withColumn("_test", F.lit(0).cast("bigint"))
-        local = capped.unionByName(others)
-    else:
-        local = local.withColumn("_test", F.col("_cw"))
-    rows = expand_copies(local)
-    user_rank = F.col("_ulo") + F.col(COPY_INDEX)
-    is_test = (user_rank >= F.col("_a")) & (user_rank < F.col("_a") + F.col("_test"))
-    return rows.select(
-        *RATING_COLUMNS, user_rank.cast("bigint").alias("user_rank"),
-        F.when(is_test, "test").otherwise("train").alias("side"),
-    )
+    ranked = user_ranks(ratings)
+    candidate = F.col("user_rank").between(start, stop)
+    if max_test <= 0:
+        return ranked.withColumn("side", F.when(candidate, "test").otherwise("train"))
+    order = [*_rating_order(["ts", "user_id", "movie_id", "rating"]), F.col("user_rank")]
+    capped = exact_rank(ranked.where(candidate).withColumn(WEIGHT, F.lit(1)), order)
+    tested = capped.select(*ranked.columns, F.when(F.col(FIRST_RANK) <= max_test, "test").otherwise("train").alias("side"))
+    return tested.unionByName(ranked.where(~candidate).withColumn("side", F.lit("train")))
 
 
 def holdout_summary(ratings: DataFrame) -> DataFrame:
     """Per user: rating rows and how many of them each standard per-user holdout
     (1st to 10th and 11th to 20th rating) tests on, counted in the holdouts."""
-    count = lambda c: F.sum(c).cast("bigint")
-    tested = None
-    for name, (start, stop) in HOLDOUTS.items():
-        is_test = (F.col("side") == "test").cast("int")
-        own = per_user_holdout(ratings, start, stop).select(
-            "user_id", F.lit(int(tested is None)).alias("rows"), *[(is_test if n == name else F.lit(0)).alias(f"{n}_test_rows") for n in HOLDOUTS])
-        tested = own if tested is None else tested.unionByName(own)
-    return tested.groupBy("user_id").agg(count("rows").alias("rows"), *[count(f"{n}_test_rows").alias(f"{n}_test_rows") for n in HOLDOUTS])
+    tested = [F.count_if(F.col("user_rank").between(*ranks)).alias(f"{name}_test_rows") for name, ranks in HOLDOUTS.items()]
+    return user_ranks(ratings).groupBy("user_id").agg(F.count("*").alias("rows"), *tested)
 
 
 def sort_split(split: DataFrame) -> DataFrame:

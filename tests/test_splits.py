@@ -141,3 +141,11 @@ def test_kfold_boundaries_between_buckets(spark):
     df = spark.createDataFrame(rows, RATINGS_SCHEMA)
     got = sorted((r.ts, r.fold) for r in splits.kfold_split(df).collect())
     assert got == [(t, t // 2 + 1) for t in range(10)]
+
+
+def test_holdouts_rank_ratings_without_counting_copies_first(spark, monkeypatch):
+    monkeypatch.setattr(splits, "weighted_distinct", None)
+    df = spark.createDataFrame([(1, 2, 3, 4)] * 12 + [(1, 2, 3, 5), (2, 2, 3, 4)], "user_id bigint, movie_id bigint, rating bigint, ts bigint")
+    out = splits.per_user_holdout(df).collect()
+    assert sorted(r.user_rank for r in out if r.user_id == 1) == list(range(1, 14))
+    assert sum(r.side == "test" for r in out) == 11
