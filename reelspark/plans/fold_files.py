@@ -2,9 +2,10 @@
 
 Five time-ordered folds give ``u1.base``/``u1.test`` .. ``u5.base``/``u5.test``
 and two per-user holdouts (each user's 1st-10th and 11th-20th ratings) give
-``ua`` and ``ub``. Folds and holdouts are computed once, sorted by user, then
-movie, and checkpointed; every output is a filter of one of those sorted
-tables, so its part files follow that order without another sort. A rerun
+``ua`` and ``ub``. Each rating gets its rank among the user's ratings and its fold
+once, and one table with both is sorted by user, then movie, and checkpointed;
+every output is a filter of it, so its part files follow that order without
+another sort. A rerun
 into the same folder finds identical splits and keeps them, so the content is
 the same after every run.
 """
@@ -16,10 +17,7 @@ from pyspark.sql import functions as F
 
 from reelspark.operators import splits
 from reelspark.operators.prepare import RATING_COLUMNS
-from reelspark.sources.storage import write_current
-
-SORT_ORDER = [F.col("user_id").asc(), F.col("movie_id").asc_nulls_first(),
-              F.col("ts").asc(), F.col("rating").asc_nulls_first()]
+from reelspark.sources.storage import fingerprints, united, write_current
 
 
 def sorted_once(df: DataFrame) -> DataFrame:
@@ -27,34 +25,30 @@ def sorted_once(df: DataFrame) -> DataFrame:
     checkpointed: any filter of it keeps that order partition by partition,
     so the outputs that share it need no sort of their own."""
     return df.select(*RATING_COLUMNS, *[c for c in df.columns if c not in RATING_COLUMNS]) \
-        .orderBy(*SORT_ORDER).checkpoint(eager=True)
-
-
-def write_sorted(ordered: DataFrame, condition, path: str) -> None:
-    """Make the rows of the sorted table ``ordered`` that meet ``condition`` the
-    current ones at ``path``."""
-    write_current(ordered.where(condition).select(*RATING_COLUMNS), path)
+        .orderBy(*[F.col(c).asc_nulls_first() for c in ("user_id", "movie_id", "ts", "rating")]).checkpoint(eager=True)
 
 
 def make_fold_files(ratings: DataFrame, output: str, k: int = 5) -> DataFrame:
     """Write the fourteen split folders under ``output``; return ``(name, rows)``.
 
-    Three sorts in all: the fold table and each holdout table are sorted once,
-    and every output is a filter of one of them.
+    One pass over the sorted table takes the fingerprints of all outputs, from those
+    of the rows that share their fold and holdout.
     """
     spark = ratings.sparkSession
-    folds = sorted_once(splits.kfold_split(ratings, k))
-    fold_sizes = {r["fold"]: r["count"] for r in folds.groupBy("fold").count().collect()}
-    n = sum(fold_sizes.values())
-    report = []
-    for i in range(1, k + 1):
-        write_sorted(folds, F.col("fold") != i, f"{output}/u{i}.base")
-        write_sorted(folds, F.col("fold") == i, f"{output}/u{i}.test")
-        report += [(f"u{i}.base", n - fold_sizes.get(i, 0)), (f"u{i}.test", fold_sizes.get(i, 0))]
+    rank = F.col("user_rank")
+    held = F.lit("")
     for name, (start, stop) in splits.HOLDOUTS.items():
-        holdout = sorted_once(splits.per_user_holdout(ratings, start, stop, 0))
-        sides = {r["side"]: r["count"] for r in holdout.groupBy("side").count().collect()}
-        write_sorted(holdout, F.col("side") == "train", f"{output}/{name}.base")
-        write_sorted(holdout, F.col("side") == "test", f"{output}/{name}.test")
-        report += [(f"{name}.base", sides.get("train", 0)), (f"{name}.test", sides.get("test", 0))]
+        held = F.when(rank.between(start, stop), name).otherwise(held)
+    ranked = splits.user_ranks(ratings).select(*RATING_COLUMNS, held.alias("held"))
+    ordered = sorted_once(splits.kfold_assign(ranked, ["ts", "user_id", "movie_id", "rating"], k))
+    parts = fingerprints(ordered, RATING_COLUMNS, [F.col("fold"), F.col("held")])
+    tests = [(f"u{i}", "fold", i) for i in range(1, k + 1)] + [(name, "held", name) for name in splits.HOLDOUTS]
+    report = []
+    for name, column, value in tests:
+        for side in ("base", "test"):
+            inside = F.col(column) == value
+            own = united([part for key, part in parts.items() if (key[column == "held"] == value) == (side == "test")])
+            rows = ordered.where(inside if side == "test" else ~inside).select(*RATING_COLUMNS)
+            write_current(rows, f"{output}/{name}.{side}", own)
+            report.append((f"{name}.{side}", own[0]))
     return spark.createDataFrame(report, "name string, rows bigint")

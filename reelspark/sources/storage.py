@@ -14,20 +14,33 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 
-def fingerprint(df: DataFrame) -> tuple:
-    """(rows, hash sum, second hash sum) of a table as a multiset of rows."""
+def _sums(columns: list[str]) -> list[Column]:
     parts = []
-    for c in df.columns:
+    for c in columns:
         parts += [F.col(c), F.col(c).isNull()]
-    h1 = F.xxhash64(F.lit(1), *parts).cast("decimal(38,0)")
-    h2 = F.xxhash64(F.lit(2), *parts).cast("decimal(38,0)")
-    row = df.agg(F.count("*").alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2")).first()
-    return row["n"], row["s1"], row["s2"]
+    hashes = [F.xxhash64(F.lit(seed), *parts).cast("decimal(38,0)") for seed in (1, 2)]
+    return [F.count("*").alias("n"), *[F.sum(h).alias(f"s{i}") for i, h in enumerate(hashes, 1)]]
+
+
+def fingerprint(df: DataFrame) -> tuple:
+    """(rows, hash sum, second hash sum) of a table as a multiset of rows."""
+    return tuple(df.agg(*_sums(df.columns)).first())
+
+
+def fingerprints(df: DataFrame, columns: list[str], by: list[Column]) -> dict[tuple, tuple]:
+    """The fingerprint of ``columns`` for the rows of each value of ``by``."""
+    keys = [key.alias(f"k{i}") for i, key in enumerate(by)]
+    return {tuple(r)[: len(by)]: tuple(r)[len(by) :] for r in df.groupBy(*keys).agg(*_sums(columns)).collect()}
+
+
+def united(parts: list[tuple]) -> tuple:
+    """The fingerprint of the rows of several tables together."""
+    return tuple(sum(x) for x in zip(*parts)) if parts else (0, None, None)
 
 
 def current_version(spark: SparkSession, path: str) -> str | None:
@@ -45,11 +58,12 @@ def read_current(spark: SparkSession, path: str, schema) -> DataFrame | None:
     return version and spark.read.schema(schema).parquet(f"{path}/version={version}")
 
 
-def write_current(df: DataFrame, path: str) -> DataFrame:
+def write_current(df: DataFrame, path: str, source: tuple | None = None) -> DataFrame:
     """Make the rows of ``df`` the current ones at ``path`` and read them back; fails
-    if they came back different. An interrupted write is never seen."""
+    if they came back different. An interrupted write is never seen. ``source`` is the
+    fingerprint of ``df``, if it is known already."""
     spark = df.sparkSession
-    source = fingerprint(df)
+    source = source or fingerprint(df)
     existing = read_current(spark, path, df.schema)
     if existing is not None and fingerprint(existing) == source:
         return existing

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from reelspark.operators import ranking, splits
+from reelspark.plans import fold_files
 from reelspark.sources.tables import RATINGS_SCHEMA
 
 
@@ -143,6 +144,17 @@ def test_kfold_boundaries_between_buckets(spark):
     assert got == [(t, t // 2 + 1) for t in range(10)]
 
 
+def test_fold_files_rank_each_users_ratings_once(spark, scratch, monkeypatch):
+    ranked, exact_rank = [], splits.exact_rank
+    monkeypatch.setattr(splits, "exact_rank", lambda *a, **k: ranked.append(k.get("within")) or exact_rank(*a, **k))
+    rows = [(u, m, m % 5 + 1, 100 * m + u) for u in range(3) for m in range(25)] + [(1, 3, 4, 301)] * 4
+    df = spark.createDataFrame(rows, "user_id bigint, movie_id bigint, rating bigint, ts bigint")
+    sizes = {r.name: r.rows for r in fold_files.make_fold_files(df, f"{scratch}/splits").collect()}
+    assert ranked.count("user_id") == 1
+    assert sizes["ua.test"] == sizes["ub.test"] == 30 and sizes["ua.base"] == len(rows) - 30
+    assert all(sizes[f"{n}.base"] + sizes[f"{n}.test"] == len(rows) for n in ("u1", "u2", "u3", "u4", "u5", "ua", "ub"))
+
+
 def test_holdouts_rank_ratings_without_counting_copies_first(spark, monkeypatch):
     monkeypatch.setattr(splits, "weighted_distinct", None)
     df = spark.createDataFrame([(1, 2, 3, 4)] * 12 + [(1, 2, 3, 5), (2, 2, 3, 4)], "user_id bigint, movie_id bigint, rating bigint, ts bigint")
