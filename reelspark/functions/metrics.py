@@ -13,14 +13,15 @@ from pyspark.sql import functions as F
 COUNT_COLUMNS = ["n00", "n01", "n10", "n11"]
 
 
-def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "prediction") -> DataFrame:
-    """One row ``n00, n01, n10, n11``: rows per (actual, predicted) class."""
-    lab, pred = F.col(label), F.col(prediction)
+def confusion_counts(df: DataFrame, label: str = "label", prediction: str = "prediction", rows: str | None = None) -> DataFrame:
+    """One row ``n00, n01, n10, n11``: rows per (actual, predicted) class. ``rows``
+    names a column with the number of rows that each one stands for."""
+    lab, pred, number = F.col(label), F.col(prediction), F.col(rows) if rows else F.lit(1)
     cells = []
     for a in (0, 1):
         for p in (0, 1):
             hit = (lab == a) & (pred == p)
-            cells.append(F.coalesce(F.sum(F.when(hit, 1).otherwise(0)), F.lit(0)).cast("bigint").alias(f"n{a}{p}"))
+            cells.append(F.coalesce(F.sum(F.when(hit, number).otherwise(0)), F.lit(0)).cast("bigint").alias(f"n{a}{p}"))
     return df.agg(*cells)
 
 

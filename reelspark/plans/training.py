@@ -5,7 +5,10 @@ written to the shared folder, so each fit reads a fixed table and a lost
 executor recomputes nothing upstream. The year feature is standardized with
 the mean and population deviation of the train side; fitting is MLlib's
 distributed L-BFGS (logistic regression) or tree induction (random forest);
-evaluation is one aggregate of confusion counts. Only fitted state and metric
+evaluation is one aggregate of confusion counts. A regression learns the same
+from equal rows as from one row with their number as its weight, so it is fitted
+on the distinct rows of features and label: all features are categories or years,
+and the more ratings there are, the more of them are alike. Only fitted state and metric
 rows reach the driver.
 """
 
@@ -19,7 +22,7 @@ from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelspark.config import (
@@ -33,6 +36,12 @@ from reelspark.plans import model_store
 
 LABEL = "engagement"
 
+# What the encoders read of a training row.
+FEATURES = ["release_year", "genre_bits", "gender", "age", "occupation"]
+
+# How many equal training rows a row stands for, in tables that count them.
+ROWS = "rows"
+
 # Partitions of the rows that a model is fitted on.
 MIN_PARTITIONS = 8
 ROWS_PER_PARTITION = 250_000
@@ -85,6 +94,17 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def rows_of(df: DataFrame) -> Column:
+    """How many training rows a row of ``df`` stands for."""
+    return F.col(ROWS) if ROWS in df.columns else F.lit(1)
+
+
+def counted(df: DataFrame, *by: str) -> DataFrame:
+    """The distinct features and labels (and ``by``) of training rows, with the number
+    of their rows."""
+    return df.groupBy(*by, *FEATURES, LABEL).agg(F.sum(rows_of(df)).alias(ROWS))
+
+
 def with_scaler(state: feat.FeatureState, train: DataFrame) -> feat.FeatureState:
     """A copy of ``state`` with the year mean and scale of ``train``."""
     fitted = feat.FeatureState(**dict(state.__dict__))
@@ -116,7 +136,7 @@ def make_estimator(model_type: str, params: dict, n_train: int):
     if model_type == LOGISTIC_REGRESSION:
         c = float(params.get("C", 1.0))
         return LogisticRegression(
-            featuresCol=model_store.MODEL_FEATURES, labelCol="label", family="binomial",
+            featuresCol=model_store.MODEL_FEATURES, labelCol="label", weightCol=ROWS, family="binomial",
             maxIter=int(params.get("max_iter", 1000)), regParam=1.0 / (c * max(n_train, 1)),
             elasticNetParam=0.0, standardization=False, fitIntercept=True,
         )
@@ -131,12 +151,13 @@ def make_estimator(model_type: str, params: dict, n_train: int):
 
 
 def predictions(model, df: DataFrame, encoders: list) -> DataFrame:
-    """Label, class-1 probability and predicted class (probability > 0.5)."""
+    """Label, class-1 probability and predicted class (probability > 0.5), and how many
+    rows each one stands for."""
     scored = model.transform(model_input(df, encoders))
     p1 = vector_to_array(F.col("probability"))[1]
     return scored.select(
         F.col(LABEL).alias("label"), p1.alias("probability"),
-        F.when(p1 > 0.5, 1).otherwise(0).cast("bigint").alias("prediction"),
+        F.when(p1 > 0.5, 1).otherwise(0).cast("bigint").alias("prediction"), rows_of(df).alias(ROWS),
     )
 
 
@@ -150,18 +171,23 @@ def fit_and_evaluate(prepared: PreparedSplit, model_type: str, params: dict | No
     # MLlib draws its bootstrap samples by partition and place. Rows are dealt by
     # their content and sorted, into partitions that depend on their number alone,
     # so a rerun fits the same model whatever the cluster or the files.
-    columns = [c for c in prepared.table.columns if c != "side"]
-    n_train = prepared.train.count()
+    n_train = prepared.train.agg(F.coalesce(F.sum(rows_of(prepared.table)), F.lit(0))).first()[0]
     partitions = max(MIN_PARTITIONS, -(-n_train // ROWS_PER_PARTITION))
-    dealt = prepared.train.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)
-    train = model_input(dealt, prepared.encoders).select(model_store.MODEL_FEATURES, "label")
-    train = train.persist(StorageLevel.MEMORY_AND_DISK)
+    if model_type == LOGISTIC_REGRESSION:
+        # Equal rows meet by the same shuffle. The regression keeps blocks of its own in memory.
+        rows, level = counted(prepared.train.repartition(partitions, *FEATURES, LABEL)), StorageLevel.DISK_ONLY
+        dealt = rows.sortWithinPartitions(*FEATURES, LABEL)
+    else:
+        columns, level = [c for c in prepared.table.columns if c != "side"], StorageLevel.MEMORY_AND_DISK
+        dealt = prepared.train.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)
+    train = model_input(dealt, prepared.encoders)
+    train = train.select(*[c for c in (model_store.MODEL_FEATURES, "label", ROWS) if c in train.columns]).persist(level)
     try:
         model = make_estimator(model_type, resolved, n_train).fit(train)
     finally:
         train.unpersist()
     scored = predictions(model, prepared.test, prepared.encoders)
-    counts = confusion_counts(scored)
+    counts = confusion_counts(scored, rows=ROWS)
     scored_row = counts.select(F.expr("n00 + n01 + n10 + n11").alias("n"), *metric_columns()).first().asDict()
     scored_rows, metrics_row = scored_row.pop("n"), scored_row
     n_test = scored_rows
@@ -285,11 +311,13 @@ def time_folds(ratings: DataFrame, movies: DataFrame, users: DataFrame, work: st
     return write_table(splits.kfold_assign(rows, ["ts", "user_id", "movie_id", "rating"], k), f"{work}/folds"), state
 
 
-def fold_split(folds: DataFrame, state: feat.FeatureState, train: list[int], test: int) -> PreparedSplit:
+def fold_split(folds: DataFrame, state: feat.FeatureState, train: list[int], test: int,
+               distinct: DataFrame | None = None) -> PreparedSplit:
     """Train on some folds and test on another; the year is standardized on the
-    training rows."""
+    training rows. ``distinct`` are the counted rows of each fold, for models that
+    learn the same from them."""
     fitted = with_scaler(state, folds.where(F.col("fold").isin(train)))
-    sides = folds.where(F.col("fold").isin([*train, test])).withColumn("side", F.when(F.col("fold") == test, "test").otherwise("train"))
+    sides = (distinct or folds).where(F.col("fold").isin([*train, test])).withColumn("side", F.when(F.col("fold") == test, "test").otherwise("train"))
     return PreparedSplit(sides, fitted, model_store.feature_stages(folds.sparkSession, fitted))
 
 
@@ -300,10 +328,11 @@ def cross_validate(ratings: DataFrame, movies: DataFrame, users: DataFrame, work
     evaluated on it."""
     spark = ratings.sparkSession
     folds, state = time_folds(ratings, movies, users, work, k)
+    distinct = write_table(counted(folds, "fold"), f"{work}/distinct")
     resolved = resolve_params(LOGISTIC_REGRESSION, params)
     results = []
     for i in range(1, k + 1):
-        split = fold_split(folds, state, [j for j in range(1, k + 1) if j != i], i)
+        split = fold_split(folds, state, [j for j in range(1, k + 1) if j != i], i, distinct)
         trained = fit_and_evaluate(split, LOGISTIC_REGRESSION, resolved)
         m = trained.metrics
         results.append((i, trained.n_train, trained.n_test, m["accuracy"], m["f1_score"], m["precision"],

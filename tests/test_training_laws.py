@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from reelspark.config import MODEL_NAME, RANDOM_FOREST
+from reelspark.config import LOGISTIC_REGRESSION, MODEL_NAME, RANDOM_FOREST
 from reelspark.operators import runs
 from reelspark.plans import jobs, training
 from reelspark.sources import tables
@@ -31,3 +31,25 @@ def test_the_winner_continues_the_version_numbers(spark, sf0001):
     earlier = runs.model_versions(tables.runs(spark, sf0001)).where(F.col("model_name") == MODEL_NAME).count()
     versions = {int(r.model_version) for r in jobs.score_with_winner(spark, sf0001).select("model_version").distinct().collect()}
     assert len(versions) == 1 and versions < {earlier + 1, earlier + 2}
+
+
+def test_regression_is_fitted_on_distinct_rows(spark, sf0001, scratch, monkeypatch):
+    seen, make = [], training.make_estimator
+
+    class Watched:
+        def __init__(self, estimator):
+            self.estimator = estimator
+
+        def fit(self, rows):
+            seen.append((rows.count(), rows.agg({training.ROWS: "sum"}).first()[0]))
+            return self.estimator.fit(rows)
+
+    monkeypatch.setattr(training, "make_estimator", lambda *a: Watched(make(*a)))
+    ratings = tables.ratings(spark, sf0001)
+    copies = ratings.unionByName(ratings).unionByName(ratings)
+    prepared = training.prepare_split(copies, tables.movies(spark, sf0001), tables.users(spark, sf0001), f"{scratch}/data")
+    trained = training.fit_and_evaluate(prepared, LOGISTIC_REGRESSION)
+    (distinct, rows), = seen
+    assert rows == trained.n_train == prepared.train.count()
+    assert distinct == prepared.train.select(*training.FEATURES, training.LABEL).distinct().count() < rows / 2
+    assert trained.n_test == prepared.test.count()
