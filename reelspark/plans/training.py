@@ -355,14 +355,15 @@ def promote_model(ratings: DataFrame, movies: DataFrame, users: DataFrame, work:
     """
     spark = ratings.sparkSession
     folds, state = time_folds(ratings, movies, users, f"{work}/data")
+    distinct = write_table(counted(folds, "fold"), f"{work}/data/distinct")
     fitted: list[TrainedModel] = []
     for last in (3, 4):
         started = dt.datetime.now(dt.timezone.utc)
-        split = fold_split(folds, state, list(range(1, last + 1)), 5)
+        split = fold_split(folds, state, list(range(1, last + 1)), 5, distinct)
         trained = fit_and_evaluate(split, LOGISTIC_REGRESSION, params)
         promoted = not fitted or trained.metrics["f1_score"] > fitted[0].metrics["f1_score"]
         log_and_save(spark, trained, f"{work}/models", run_table or f"{work}/runs", "0", started, trained.params["random_state"],
-                     input_example(split.train.drop("side", "fold")), promoted)
+                     input_example(folds.where(F.col("fold") <= last).drop("fold")), promoted)
         fitted.append(trained)
     served, candidate = fitted
     return spark.createDataFrame(
