@@ -57,13 +57,18 @@ def pack_rows(to: np.ndarray, doc: np.ndarray, start: np.ndarray, ids: np.ndarra
     return rows
 
 
+def buffers(group: pa.Table) -> Iterator[tuple]:
+    """(ids, crcs, counts, gaps, hashes) of each packed row, as views of the table's memory."""
+    return zip(*((value.as_buffer() for value in group[c]) for c in PACKED[1:]))
+
+
 def unpack_rows(group: pa.Table) -> list[tuple]:
     """(ids, crcs, starts, hashes or None) of the windows of each packed row."""
     found = []
-    for ids, crcs, counts, gaps, hashes in zip(*(group[c].to_pylist() for c in ("ids", "crcs", "counts", "gaps", "hashes"))):
+    for ids, crcs, counts, gaps, hashes in buffers(group):
         counts = np.frombuffer(counts, np.int32)
         places = [np.repeat(np.frombuffer(x, np.int64), counts) for x in (ids, crcs)]
-        found.append((*places, unpack_places(counts, gaps), np.frombuffer(hashes, np.uint64) if hashes else None))
+        found.append((*places, unpack_places(counts, gaps), np.frombuffer(hashes, np.uint64) if len(hashes) else None))
     return found
 
 
@@ -134,24 +139,22 @@ def repeated_windows(rows: list[tuple]) -> Iterator[tuple]:
     """(ids, crcs, starts, hashes) of the windows, of packed rows that carry hashes,
     whose hash occurs twice or more.
 
-    Hashes alone are compared first, and places unpacked only of what repeats: most
-    windows don't, and their places would take several times the room.
+    Hashes alone are sorted first, in place, and places unpacked only of what repeats:
+    most windows don't, and their places would take several times the room.
     """
     hashes = np.concatenate([np.frombuffer(row[4], np.uint64) for row in rows])
-    order = np.argsort(hashes)
-    hashes = hashes[order]
-    same = hashes[1:] == hashes[:-1]
-    many = np.zeros(len(hashes), bool)
-    many[order[np.append(same, False) | np.insert(same, 0, False)]] = True
-    del hashes, order, same
-    upto = 0
+    hashes.sort()
+    many = np.unique(hashes[1:][hashes[1:] == hashes[:-1]])
+    del hashes
+    if not len(many):
+        return
     for ids, crcs, counts, gaps, own in rows:
-        at = np.flatnonzero(many[upto : upto + len(own) // 8])
-        upto += len(own) // 8
+        own = np.frombuffer(own, np.uint64)
+        at = np.flatnonzero(many[np.minimum(np.searchsorted(many, own), len(many) - 1)] == own)
         if len(at):
             counts = np.frombuffer(counts, np.int32)
             doc = np.searchsorted(np.cumsum(counts), at, "right")
-            yield np.frombuffer(ids, np.int64)[doc], np.frombuffer(crcs, np.int64)[doc], unpack_places(counts, gaps)[at], np.frombuffer(own, np.uint64)[at]
+            yield np.frombuffer(ids, np.int64)[doc], np.frombuffer(crcs, np.int64)[doc], unpack_places(counts, gaps)[at], own[at]
 
 
 def bucket_settler(buckets: int):
@@ -159,8 +162,7 @@ def bucket_settler(buckets: int):
         """For the windows of one bucket: all occurrences but the first, packed by
         buckets of documents."""
         settled = [found[:3] for found in unpack_rows(group.filter(pc.equal(pc.binary_length(group["hashes"]), 0)))]
-        met = [row for row in zip(*(group[c].to_pylist() for c in PACKED[1:])) if row[4]]
-        del group
+        met = [row for row in buffers(group) if len(row[4])]
         if many := list(repeated_windows(met)) if met else []:
             ids, crcs, starts, hashes = (np.concatenate(x) for x in zip(*many))
             order, repeated = later(hashes, number(ids, crcs, starts))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -172,6 +173,25 @@ def test_buckets_of_repeats_fill_evenly(tasks, flushes):
     assert max(filled.values()) <= 2 + 1.5 * tasks * flushes / 200
 
 
+def test_settling_a_bucket_takes_little_memory():
+    n = 400_000
+    hashes = np.random.default_rng(1).permutation(np.arange(1, n + 1, dtype=np.uint64) * np.uint64(2**40))
+    hashes[-1] = hashes[0]
+    doc, start = np.divmod(np.arange(n), 100)
+    ids = np.arange(n // 100)
+    rows = [row for part in np.split(np.arange(n), 40) for row in passages.pack_rows(np.zeros(len(part), np.int64), doc[part], start[part], ids, ids, hashes[part])]
+    group = pa.table(passages.packed(rows), passages.PACKED)
+    settle = passages.bucket_settler(1)
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    found = settle(group)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert [tuple(map(list, row[:3])) for row in passages.unpack_rows(found)] == [([n // 100 - 1], [n // 100 - 1], [99])]
+    assert peak / n < 16
+    assert pa.total_allocated_bytes() - before < n
+
+
 def test_cut_keeps_the_white_space_of_what_stays():
     texts = pa.array([" a b\n c  d ", "", "x y"])
     starts = pa.array([[1], None, [0]], pa.list_(pa.int32()))
