@@ -11,8 +11,7 @@ Fitting reads only what each statistic needs and brings only the fitted state
 
 The joins carry only a few numbers for each movie and user: the year, the packed
 genres and the positions of the user's categories. They become the feature array
-after the joins, so a catalogue that is small as a table stays small when Spark
-sends it to every task.
+after the joins, so shuffled ratings and hashed catalogues stay small.
 """
 
 from __future__ import annotations
@@ -26,7 +25,7 @@ from pyspark.sql import functions as F
 from reelspark.config import CATEGORY_COLUMNS, GENRE_VOCABULARY
 from reelspark.functions.dates import release_year
 from reelspark.functions.genres import genre_bits_from_flags, genre_bits_to_indicators, genre_indicators
-from reelspark.operators.prepare import RATING_COLUMNS, engagement, joined_rows, movie_years
+from reelspark.operators.prepare import RATING_COLUMNS, catalogue, engagement, joined_rows, movie_years
 
 
 @dataclass
@@ -73,14 +72,14 @@ def movie_join_weights(ratings: DataFrame, users: DataFrame) -> DataFrame:
     reaching one task with all its rows."""
     return (
         ratings.where(F.col("movie_id").isNotNull()).select("user_id", "movie_id")
-        .join(users.select("user_id"), "user_id", "inner")
+        .join(catalogue(users.select("user_id")), "user_id", "inner")
         .groupBy("movie_id").agg(F.count("*").alias("w"))
     )
 
 
 def weighted_years(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
     """``(movie_id, release_year, w)`` per movies row that has joined ratings."""
-    return movie_years(movies).join(movie_join_weights(ratings, users), "movie_id", "inner")
+    return catalogue(movie_years(movies)).join(movie_join_weights(ratings, users), "movie_id", "inner")
 
 
 def impute_median(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> DataFrame:
@@ -251,8 +250,8 @@ def training_rows(ratings: DataFrame, movies: DataFrame, users: DataFrame,
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .select(*RATING_COLUMNS)
-        .join(movie_table(movies, state), "movie_id", "inner")
-        .join(uv, "user_id", "inner")
+        .join(catalogue(movie_table(movies, state)), "movie_id", "inner")
+        .join(catalogue(uv), "user_id", "inner")
         .select(*RATING_COLUMNS, engagement().alias("engagement"), "release_year", "genre_bits",
                 "gender", "age", "occupation")
     )
@@ -273,8 +272,8 @@ def build_training_table(ratings: DataFrame, movies: DataFrame, users: DataFrame
     table = (
         ratings.where(F.col("movie_id").isNotNull())
         .select(*RATING_COLUMNS)
-        .join(movie_table(movies, state), "movie_id", "inner")
-        .join(people, "user_id", "inner")
+        .join(catalogue(movie_table(movies, state)), "movie_id", "inner")
+        .join(catalogue(people), "user_id", "inner")
         .select(*RATING_COLUMNS, features.alias("features"), engagement().alias("engagement"))
     )
     return table, state

@@ -1,11 +1,8 @@
 """Labelling, catalogue derivations and the three equi-joins of training data.
 
-Joins are plain equi-joins without hints: the movie and user catalogues are
-dimensions that Spark broadcasts while their measured size stays under
-``spark.sql.autoBroadcastJoinThreshold`` (re-checked at runtime by adaptive
-execution) and sort-merge joins beyond it, where adaptive skew handling splits
-the partition of the hot movie. Duplicate catalogue keys multiply rows and
-null keys match nothing, exactly as SQL equi-joins do.
+Joins are equi-joins that hash the catalogue (see ``catalogue``). Adaptive skew
+handling splits the partition of the hot movie. Duplicate catalogue keys multiply
+rows and null keys match nothing, exactly as SQL equi-joins do.
 """
 
 from __future__ import annotations
@@ -31,10 +28,21 @@ def label_engagement(ratings: DataFrame, threshold: int = ENGAGEMENT_THRESHOLD)
     return ratings.select(*RATING_COLUMNS, engagement("rating", threshold).alias("engagement"))
 
 
+def catalogue(df: DataFrame) -> DataFrame:
+    """The movies' or users' side of a join with ratings.
+
+    Each task hashes its share of the catalogue and streams the ratings past it.
+    Ratings are never sorted, which takes memory for all of a task's ratings, and no
+    process holds the whole catalogue, which a broadcast needs: compressed files make
+    a catalogue look many times smaller than it is in memory.
+    """
+    return df.hint("shuffle_hash")
+
+
 def join_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings with the title and genre flags of their movie (inner join)."""
     dim = movies.select("movie_id", "title", *GENRE_FLAG_COLUMNS)
-    return ratings.select(*RATING_COLUMNS).join(dim, "movie_id", "inner").select(
+    return ratings.select(*RATING_COLUMNS).join(catalogue(dim), "movie_id", "inner").select(
         *RATING_COLUMNS, "title", *GENRE_FLAG_COLUMNS
     )
 
@@ -42,7 +50,7 @@ def join_movies(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 def join_users(ratings: DataFrame, users: DataFrame) -> DataFrame:
     """Ratings with their rater's demographics (inner join), values unchanged."""
     dim = users.select("user_id", *USER_COLUMNS)
-    return ratings.select(*RATING_COLUMNS).join(dim, "user_id", "inner").select(
+    return ratings.select(*RATING_COLUMNS).join(catalogue(dim), "user_id", "inner").select(
         *RATING_COLUMNS, *USER_COLUMNS
     )
 
@@ -55,7 +63,7 @@ def movie_years(movies: DataFrame) -> DataFrame:
 def join_release_year(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Ratings with their movie's release year (left join: no rating is lost)."""
     years = movie_years(movies)
-    return ratings.select(*RATING_COLUMNS).join(years, "movie_id", "left").select(
+    return ratings.select(*RATING_COLUMNS).join(catalogue(years), "movie_id", "left").select(
         *RATING_COLUMNS, "release_year"
     )
 
@@ -99,8 +107,8 @@ def joined_rows(ratings: DataFrame, movies: DataFrame, users: DataFrame) -> Data
     return (
         ratings.where(F.col("movie_id").isNotNull())
         .select(*RATING_COLUMNS, engagement().alias("engagement"))
-        .join(years, "movie_id", "inner")
-        .join(users.select("user_id"), "user_id", "inner")
+        .join(catalogue(years), "movie_id", "inner")
+        .join(catalogue(users.select("user_id")), "user_id", "inner")
         .select(*RATING_COLUMNS, "engagement", "release_year")
     )
 

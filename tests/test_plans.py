@@ -61,5 +61,11 @@ def test_hot_movies_and_heavy_users_are_split(spark, sf001, step):
 @pytest.mark.parametrize("name", ["build_training_table", "input_example"])
 def test_catalogues_are_sent_without_feature_arrays(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
-    sent = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"BroadcastExchange\nInput[^:]*: (.*)", plan)]
+    sent = [set(re.findall(r"(\w+)#", columns)) for columns in re.findall(r"Exchange\nInput[^:]*: (.*)", plan)]
     assert {"movie_id", "release_year", "genre_bits"} in sent and {"user_id", "_gender", "_age", "_occupation"} in sent
+
+
+@pytest.mark.parametrize("name", ["join_movies", "join_users", "join_release_year", "build_training_table"])
+def test_ratings_are_joined_without_sorting_them_or_sending_whole_catalogues(spark, sf001, name):
+    plan = plan_of(getattr(jobs, name)(spark, sf001))
+    assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "Broadcast" not in plan
