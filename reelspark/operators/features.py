@@ -356,15 +356,18 @@ def standardize(movies: DataFrame, state: FeatureState) -> DataFrame:
 
 
 def input_example(table: DataFrame) -> DataFrame:
-    """The first training row by ts, user, movie, rating (nulls first), then
-    features; a per-task top-1 merged once, no global sort."""
-    first = table.orderBy(
-        F.col("ts").asc_nulls_first(), F.col("user_id").asc_nulls_first(),
-        F.col("movie_id").asc_nulls_first(), F.col("rating").asc_nulls_first(),
-        F.col("features").asc_nulls_first(),
-    ).limit(1)
-    return first.select("user_id", "movie_id", "ts", "features",
-                        F.size("features").cast("bigint").alias("feature_count"))
+    """The first training row by ts, user, movie, rating (nulls first), then features.
+
+    The first values of the four columns are looked up alone, so feature arrays are
+    built only for the rows that have them.
+    """
+    keys = ["ts", "user_id", "movie_id", "rating"]
+    first = table.select(*keys).orderBy(*[F.col(c).asc_nulls_first() for c in keys]).first()
+    tied = table.where(F.lit(False)) if first is None else table
+    for c in keys if first else []:
+        tied = tied.where(F.col(c).eqNullSafe(F.lit(first[c])))
+    return tied.orderBy(F.col("features").asc_nulls_first()).limit(1).select(
+        "user_id", "movie_id", "ts", "features", F.size("features").cast("bigint").alias("feature_count"))
 
 
 def request_features(state: FeatureState, year: Column, genres: Column) -> Column:

@@ -69,3 +69,16 @@ def test_catalogues_are_sent_without_feature_arrays(spark, sf001, name):
 def test_ratings_are_joined_without_sorting_them_or_sending_whole_catalogues(spark, sf001, name):
     plan = plan_of(getattr(jobs, name)(spark, sf001))
     assert "ShuffledHashJoin" in plan and "SortMergeJoin" not in plan and "Broadcast" not in plan
+
+
+def test_feature_arrays_are_built_only_for_the_first_ratings(spark, sf001):
+    assert re.search(r"PushedFilters: .*EqualNullSafe\(ts,", plan_of(jobs.input_example(spark, sf001)))
+
+
+def test_the_input_example_puts_nulls_first_and_then_compares_features(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, 4, 5, [0.0]), (2, 1, None, None, [3.0, 0.0]), (2, 1, None, None, [1.0, 9.0]), (2, 1, 3, None, [0.0])],
+        "user_id bigint, movie_id bigint, rating bigint, ts bigint, features array<double>")
+    found = features.input_example(rows).collect()
+    assert [tuple(r) for r in found] == [(2, 1, None, [1.0, 9.0], 2)]
+    assert features.input_example(rows.where("user_id = 3")).collect() == []
