@@ -186,7 +186,8 @@ def fit_and_evaluate(prepared: PreparedSplit, model_type: str, params: dict | No
         model = make_estimator(model_type, resolved, n_train).fit(train)
     finally:
         train.unpersist()
-    scored = predictions(model, prepared.test, prepared.encoders)
+    # Equal rows get equal predictions.
+    scored = predictions(model, counted(prepared.test), prepared.encoders)
     counts = confusion_counts(scored, rows=ROWS)
     scored_row = counts.select(F.expr("n00 + n01 + n10 + n11").alias("n"), *metric_columns()).first().asDict()
     scored_rows, metrics_row = scored_row.pop("n"), scored_row

@@ -53,3 +53,19 @@ def test_regression_is_fitted_on_distinct_rows(spark, sf0001, scratch, monkeypat
     assert rows == trained.n_train == prepared.train.count()
     assert distinct == prepared.train.select(*training.FEATURES, training.LABEL).distinct().count() < rows / 2
     assert trained.n_test == prepared.test.count()
+
+
+def test_equal_test_rows_are_predicted_once(spark, sf0001, scratch, monkeypatch):
+    seen, predict = [], training.predictions
+
+    def watched(model, rows, encoders):
+        seen.append(rows.count())
+        return predict(model, rows, encoders)
+
+    ratings = tables.ratings(spark, sf0001)
+    copies = ratings.unionByName(ratings).unionByName(ratings)
+    prepared = training.prepare_split(copies, tables.movies(spark, sf0001), tables.users(spark, sf0001), f"{scratch}/data")
+    monkeypatch.setattr(training, "predictions", watched)
+    trained = training.fit_and_evaluate(prepared, LOGISTIC_REGRESSION)
+    assert seen == [prepared.test.select(*training.FEATURES, training.LABEL).distinct().count()]
+    assert trained.n_test == prepared.test.count() > seen[0]
