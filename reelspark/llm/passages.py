@@ -252,4 +252,6 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     def rest(text: pa.Array, starts: pa.Array) -> pa.Array:
         return cut(text, starts, window)
 
+    # A filter on what is left would otherwise run the function a second time, in Python workers of its own.
+    rest = rest.asNondeterministic()
     return rows.join(removed, KEY, "left").select("record", rest("text", "starts").alias("rest")).select("record", "rest.*")

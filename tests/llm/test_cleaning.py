@@ -160,6 +160,11 @@ def test_no_documents(spark):
     assert [r.n_hit for r in decontamination.find_contamination(odd_documents(spark), items.limit(0)).collect()] == [0] * 24
 
 
+def test_texts_are_cut_once_when_the_result_is_filtered(docs):
+    left = passages.remove_repeated_passages(docs).where("n_removed < n_words").select("record", "text")
+    assert left._jdf.queryExecution().optimizedPlan().toString().count("ArrowEvalPython") == 1
+
+
 def test_repeats_within_tasks_meet_in_many_buckets(spark):
     text = " ".join(f"w{i}" for i in range(30))
     rows = spark.range(0, 64, 1, 8).select("id", F.col("id").alias("crc"), F.lit(text).alias("text"))
