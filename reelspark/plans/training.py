@@ -42,7 +42,7 @@ FEATURES = ["release_year", "genre_bits", "gender", "age", "occupation"]
 # How many equal training rows a row stands for, in tables that count them.
 ROWS = "rows"
 
-# Partitions of the rows that a model is fitted on.
+# Partitions of the rows that a model is fitted on, and of rows that are counted.
 MIN_PARTITIONS = 8
 ROWS_PER_PARTITION = 250_000
 
@@ -99,10 +99,21 @@ def rows_of(df: DataFrame) -> Column:
     return F.col(ROWS) if ROWS in df.columns else F.lit(1)
 
 
-def counted(df: DataFrame, *by: str) -> DataFrame:
-    """The distinct features and labels (and ``by``) of training rows, with the number
-    of their rows."""
-    return df.groupBy(*by, *FEATURES, LABEL).agg(F.sum(rows_of(df)).alias(ROWS))
+def partitions_of(rows: int) -> int:
+    """Into how many partitions ``rows`` training rows are dealt, so that a task's share
+    doesn't grow with them."""
+    return max(MIN_PARTITIONS, -(-rows // ROWS_PER_PARTITION))
+
+
+def counted(df: DataFrame, rows: int, *by: str) -> DataFrame:
+    """The distinct features and labels (and ``by``) of the ``rows`` training rows in
+    ``df``, with the number of their rows.
+
+    Equal rows are dealt to one task before they are counted, since a task that counts
+    what it happens to read keeps the distinct rows of a whole file split in memory.
+    """
+    keys = [*by, *FEATURES, LABEL]
+    return df.repartition(partitions_of(rows), *keys).groupBy(*keys).agg(F.sum(rows_of(df)).alias(ROWS))
 
 
 def with_scaler(state: feat.FeatureState, train: DataFrame) -> feat.FeatureState:
@@ -171,15 +182,14 @@ def fit_and_evaluate(prepared: PreparedSplit, model_type: str, params: dict | No
     # MLlib draws its bootstrap samples by partition and place. Rows are dealt by
     # their content and sorted, into partitions that depend on their number alone,
     # so a rerun fits the same model whatever the cluster or the files.
-    n_train = prepared.train.agg(F.coalesce(F.sum(rows_of(prepared.table)), F.lit(0))).first()[0]
-    partitions = max(MIN_PARTITIONS, -(-n_train // ROWS_PER_PARTITION))
+    sides = dict(prepared.table.groupBy("side").agg(F.sum(rows_of(prepared.table))).collect())
+    n_train = sides.get("train", 0)
     if model_type == LOGISTIC_REGRESSION:
-        # Equal rows meet by the same shuffle. The regression keeps blocks of its own in memory.
-        rows, level = counted(prepared.train.repartition(partitions, *FEATURES, LABEL)), StorageLevel.DISK_ONLY
-        dealt = rows.sortWithinPartitions(*FEATURES, LABEL)
+        # The regression keeps blocks of its own in memory.
+        dealt, level = counted(prepared.train, n_train).sortWithinPartitions(*FEATURES, LABEL), StorageLevel.DISK_ONLY
     else:
         columns, level = [c for c in prepared.table.columns if c != "side"], StorageLevel.MEMORY_AND_DISK
-        dealt = prepared.train.repartition(partitions, F.xxhash64(*columns)).sortWithinPartitions(*columns)
+        dealt = prepared.train.repartition(partitions_of(n_train), F.xxhash64(*columns)).sortWithinPartitions(*columns)
     train = model_input(dealt, prepared.encoders)
     train = train.select(*[c for c in (model_store.MODEL_FEATURES, "label", ROWS) if c in train.columns]).persist(level)
     try:
@@ -187,7 +197,7 @@ def fit_and_evaluate(prepared: PreparedSplit, model_type: str, params: dict | No
     finally:
         train.unpersist()
     # Equal rows get equal predictions.
-    scored = predictions(model, counted(prepared.test), prepared.encoders)
+    scored = predictions(model, counted(prepared.test, sides.get("test", 0)), prepared.encoders)
     counts = confusion_counts(scored, rows=ROWS)
     scored_row = counts.select(F.expr("n00 + n01 + n10 + n11").alias("n"), *metric_columns()).first().asDict()
     scored_rows, metrics_row = scored_row.pop("n"), scored_row
@@ -329,7 +339,7 @@ def cross_validate(ratings: DataFrame, movies: DataFrame, users: DataFrame, work
     evaluated on it."""
     spark = ratings.sparkSession
     folds, state = time_folds(ratings, movies, users, work, k)
-    distinct = write_table(counted(folds, "fold"), f"{work}/distinct")
+    distinct = write_table(counted(folds, folds.count(), "fold"), f"{work}/distinct")
     resolved = resolve_params(LOGISTIC_REGRESSION, params)
     results = []
     for i in range(1, k + 1):
@@ -356,7 +366,7 @@ def promote_model(ratings: DataFrame, movies: DataFrame, users: DataFrame, work:
     """
     spark = ratings.sparkSession
     folds, state = time_folds(ratings, movies, users, f"{work}/data")
-    distinct = write_table(counted(folds, "fold"), f"{work}/data/distinct")
+    distinct = write_table(counted(folds, folds.count(), "fold"), f"{work}/data/distinct")
     fitted: list[TrainedModel] = []
     for last in (3, 4):
         started = dt.datetime.now(dt.timezone.utc)

@@ -1,5 +1,7 @@
 """What holds for every trained and served model."""
 
+from collections import Counter
+
 from pyspark.sql import functions as F
 
 from reelspark.config import LOGISTIC_REGRESSION, MODEL_NAME, RANDOM_FOREST
@@ -69,3 +71,13 @@ def test_equal_test_rows_are_predicted_once(spark, sf0001, scratch, monkeypatch)
     trained = training.fit_and_evaluate(prepared, LOGISTIC_REGRESSION)
     assert seen == [prepared.test.select(*training.FEATURES, training.LABEL).distinct().count()]
     assert trained.n_test == prepared.test.count() > seen[0]
+
+
+def test_more_rows_are_counted_by_more_tasks(spark, monkeypatch):
+    """A task's share of the distinct rows stays small, however few files they are read from."""
+    monkeypatch.setattr(training, "ROWS_PER_PARTITION", 100)
+    rows = spark.range(0, 4000, 1, 1).selectExpr(
+        "id % 2000 AS release_year", *[f"id % 2 AS {c}" for c in ("genre_bits", "gender", "age", "occupation", "engagement")])
+    counted = training.counted(rows, 4000).withColumn("task", F.spark_partition_id()).collect()
+    assert len(counted) == 2000 and {r.rows for r in counted} == {2}
+    assert max(Counter(r.task for r in counted).values()) <= 100
